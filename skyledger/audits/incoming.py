@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.conversion import convert
 from skyledger.operators.constraints import breaks, first_broken, unique_clashes
 from skyledger.schema.spec import ColumnSpec, RangeCheck, TableSpec
-from skyledger.writes.statements import by_target, is_omitted, literal, or_default, resolve_names
+from skyledger.writes.statements import (
+    by_target,
+    is_omitted,
+    literal,
+    or_default,
+    resolve_names,
+    targets_any,
+)
 
 
 def missing_values(log: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -112,4 +119,4 @@ def preview_defaults(log: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 
 def _well_formed(log: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    return resolve_names(log, specs).where("well_formed")
+    return resolve_names(log.where(targets_any(specs)), specs).where("well_formed")

@@ -35,15 +35,15 @@ def convert(source: Column, source_type: str, target: ColumnSpec) -> Converted:
         return Converted(source, F.lit(None).cast("string"))
 
     family = target.type.partition("(")[0]
-    misfit = OVERFLOW if family in NUMBER_FORMS else UNREADABLE
+    misfit = F.lit(OVERFLOW if family in NUMBER_FORMS else UNREADABLE)
     form = (NUMBER_FORMS | TIME_FORMS).get(family)
     if source_type != "string" or form is None:
         value = source.try_cast(target.type)
-        return Converted(value, F.when(source.isNotNull() & value.isNull(), misfit))
-
-    readable = source.rlike(rf"\A *{form} *\z")
-    value = F.when(readable, F.trim(source).try_cast(target.type))
-    return Converted(value, F.when(~readable, UNREADABLE).when(readable & value.isNull(), misfit))
+    else:
+        readable = source.rlike(rf"\A *{form} *\z")
+        value = F.when(readable, F.trim(source).try_cast(target.type))
+        misfit = F.when(readable, misfit).otherwise(UNREADABLE)
+    return Converted(value, F.when(value.isNull() & source.isNotNull(), misfit))
 
 
 def _limit_text(text: Column, limit: int) -> Converted:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column) -> Column:
     """Lower A to Z and nothing else; `lower` would also turn the Kelvin sign into a k."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(text.rlike("[A-Z]"), lowered).otherwise(text)
 
 
 def is_spelling_of(text: Column, word: str) -> Column:

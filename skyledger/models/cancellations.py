@@ -11,32 +11,49 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.bookings import is_cancelled
 from skyledger.models.features import carrier, clamp, hours_between, with_features
+from skyledger.sources.scratch import materialize
+
+# Larger values are taken as these, so that a mistyped date or quantity cannot sway the fit.
+MAX_DAYS_AHEAD = 365
+MAX_PARTY_SIZE = 20
 
 
 def score_cancellations(orders: DataFrame, flights: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from orders dated before `cutoff`, and give each later one its `cancel_probability`.
 
-    A logistic regression on the airline, how early the booking was made, and the party's size.
+    A logistic regression on the airline, how many days ahead the booking was made, and the party's
+    size. Orders that agree in all three are counted first, so the fit iterates over a small
+    weighted table however many orders there are.
     """
-    days_ahead = clamp(hours_between("order_date", "departure_time") / 24, 0, 365)
+    days_ahead = F.floor(hours_between("order_date", "departure_time") / 24)
+    described = orders.join(flights, "flight_id").withColumns(
+        {
+            "carrier": carrier(),
+            "days_ahead": clamp(days_ahead, 0, MAX_DAYS_AHEAD),
+            "party_size": clamp(F.col("ticket_quantity"), 1, MAX_PARTY_SIZE),
+            "cancelled": is_cancelled(),
+        }
+    )
     features = {
-        "airline": carrier(),
-        "log_days_ahead": F.log1p(days_ahead),
-        "root_days_ahead": F.sqrt(days_ahead),
-        "party_size": clamp(F.col("ticket_quantity"), 1, 20),
+        "carrier": F.col("carrier"),
+        "log_days_ahead": F.log1p("days_ahead"),
+        "root_days_ahead": F.sqrt("days_ahead"),
+        "party_size": F.col("party_size"),
     }
-    booked = orders.join(flights, "flight_id").withColumn("cancelled", is_cancelled())
     is_past = F.col("order_date") < cutoff
-    past = booked.where(is_past).withColumn("label", F.col("cancelled").cast("double"))
-    scored = booked.where(~is_past)
-
-    seen, cancelled = past.agg(F.count("*"), F.count_if("cancelled")).first()
-    if 0 < cancelled < seen:
-        learner = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
+    label = F.col("cancelled").cast("double").alias("label")
+    past = materialize(
+        described.where(is_past).groupBy("carrier", "days_ahead", "party_size", label).count()
+    )
+    scored = described.where(~is_past)
+
+    (share,) = past.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()
+    if share in (None, 0, 1):
+        # Without both outcomes on record there is nothing to tell apart.
+        probability = F.lit(0.5 if share is None else share)
+    else:
+        learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
         model = learner.fit(with_features(past, features))
         scored = model.transform(with_features(scored, features))
         probability = vector_to_array("probability")[1]
-    else:
-        # With only one outcome on record there is nothing to tell apart.
-        probability = F.lit((cancelled + 1) / (seen + 2))
     return scored.select("order_id", "cancelled", probability.alias("cancel_probability"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import ascii_lower
 from skyledger.models.features import clamp
 from skyledger.schema.tables import RATING_RANGE
+from skyledger.sources.scratch import materialize
 
 HASHED_TERMS = 2**16
 WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -26,12 +27,14 @@ def ratings_from_text(feedback: DataFrame, cutoff: datetime) -> DataFrame:
     written = feedback.where(F.trim("comments") != "")
     is_past = F.col("feedback_date") < cutoff
     rated = written.where(is_past & F.col("rating").between(low, high))
+    # The fit reads its input several times, and splitting the texts is the dear part.
+    examples = materialize(_with_term_shares(rated).select("features", "rating"))
     scored = written.where(~is_past)
-    if rated.isEmpty():
+    if examples.isEmpty():
         estimate = F.lit((low + high) / 2)
     else:
         learner = LinearRegression(labelCol="rating", regParam=0.1, maxIter=30, tol=1e-3)
-        scored = learner.fit(_with_term_shares(rated)).transform(_with_term_shares(scored))
+        scored = learner.fit(examples).transform(_with_term_shares(scored))
         estimate = clamp(F.col("prediction"), low, high)
     return scored.select("feedback_id", "rating", estimate.alias("predicted_rating"))
 

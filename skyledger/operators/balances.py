@@ -72,10 +72,9 @@ def run_balances(
     that aren't `active`, or have no key, pass through without being accepted.
     """
     (key,) = slicing.keys
-    steps = changes.withColumns(
+    steps = slicing.assign(changes).withColumns(
         {
             "_key": F.col(key).cast("bigint"),
-            "_slice": slicing.slice_number,
             "_start": opening.cast("bigint"),
             "_amount": amount.cast("bigint"),
             "_active": F.lit(active) & F.col(key).isNotNull(),

@@ -47,11 +47,11 @@ def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 
 
 def with_parent_flag(
-    children: DataFrame, column: str, parents: DataFrame, name: str, flag: Column | bool = True
+    children: DataFrame, key: Column, parents: DataFrame, name: str, flag: Column | bool = True
 ) -> DataFrame:
     """Add a flag of the parent whose first column equals the foreign key; null if there is none."""
-    flags = parents.select(F.col(parents.columns[0]).alias(column), F.lit(flag).alias(name))
-    return children.join(flags, column, "left")
+    flags = parents.select(F.col(parents.columns[0]).alias("_parent_key"), F.lit(flag).alias(name))
+    return children.join(flags, key == F.col("_parent_key"), "left").drop("_parent_key")
 
 
 def unique_clashes(stored: DataFrame, incoming: DataFrame, column: str, order: str) -> DataFrame:

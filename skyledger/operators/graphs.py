@@ -20,31 +20,28 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     followed by another known path. So only the paths of exactly n legs are extended.
     """
     proper = F.col("src") != F.col("dst")
-    direct = links.where(proper).select("src", "dst", F.col("length").cast("bigint"))
-    best = materialize(_shortest(direct.withColumn("legs", F.lit(1))))
+    count, longest = links.agg(F.count("*"), F.zeroifnull(F.max("length"))).first()
+    # A path costs length * unit + legs. One number is aggregated by hashing; a pair needs a sort.
+    unit = 2 * count + 1
+    cost, cost_type = F.col("cost"), "bigint" if unit**2 * longest < 2**62 else "decimal(38,0)"
+    legs = cost % unit
+
+    def cheapest(paths: DataFrame) -> DataFrame:
+        return materialize(paths.where(proper).groupBy("src", "dst").agg(F.min(cost).alias("cost")))
+
+    best = cheapest(links.withColumn("cost", F.col("length").cast(cost_type) * unit + 1))
     partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settled = 1
-    while not (heads := best.where(F.col("legs") == settled)).isEmpty():
+    while not best.where(legs == settled).isEmpty():
         stride = (settled + 1) // 2
-        tails = best.where(F.col("legs") <= stride).toDF("via", "dst", "more_length", "more_legs")
-        # The join multiplies its input, so spread that before Spark sizes the tasks by it.
-        spread = heads.withColumnRenamed("dst", "via").repartition(partitions, "src")
-        extended = spread.join(tails, "via").select(
-            "src",
-            "dst",
-            (F.col("length") + F.col("more_length")).alias("length"),
-            (F.col("legs") + F.col("more_legs")).alias("legs"),
-        )
-        best = materialize(_shortest(best.unionByName(extended.where(proper))))
+        # The join multiplies its input, so that is spread before Spark sizes the tasks by it.
+        known = best.repartition(partitions, "src")
+        tails = best.where(legs <= stride).toDF("dst", "onward", "more")
+        extended = known.where(legs == settled).join(tails, "dst")
+        best = cheapest(known.union(extended.select("src", "onward", cost + F.col("more"))))
         settled += stride
-    return best
-
-
-def _shortest(paths: DataFrame) -> DataFrame:
-    # Plain numbers are aggregated by hashing; only the few rows left need the sort for a struct.
-    by_legs = paths.groupBy("src", "dst", "legs").agg(F.min("length").alias("length"))
-    best = by_legs.groupBy("src", "dst").agg(F.min(F.struct("length", "legs")).alias("best"))
-    return best.select("src", "dst", "best.*")
+    length = F.call_function("div", cost, F.lit(unit))
+    return best.select("src", "dst", length.alias("length"), legs.cast("int").alias("legs"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

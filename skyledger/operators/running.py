@@ -54,9 +54,11 @@ def least(value: Column, span: Span = Span.THROUGH) -> Measure:
 
 def running(rows: DataFrame, slicing: Slicing, **measures: Measure) -> DataFrame:
     """Add one column per measure. Rows of large groups are computed twice, all others once."""
-    sliced = rows.withColumn("_slice", slicing.slice_number)
+    sliced = slicing.assign(rows)
     within = Window.partitionBy(*slicing.keys, "_slice")
-    windowed = sliced.withColumns(
+    # Without keys the slices are all there is, and hashing so few values would spread them badly.
+    spread = sliced if slicing.keys else sliced.repartitionById(len(slicing.cuts), "_slice")
+    windowed = spread.withColumns(
         {
             name: measure.aggregate(measure.value).over(_frame(within, slicing.order, measure.span))
             for name, measure in measures.items()

@@ -81,11 +81,10 @@ class Slicing:
         """Whether a row belongs to one of the large groups."""
         return self.group_hash.isin(self._cut_groups)
 
-    @property
-    def slice_number(self) -> Column:
-        """A row's slice, which never decreases along the order of its group."""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, a number that never decreases along the order of a group."""
         if not self.cuts:
-            return F.lit(0)
+            return rows.withColumn("_slice", F.lit(0))
         fields = [f"part{at}" for at in range(len(self.cuts[0]))]
         # Parsed once at planning time into a constant array, however many cuts there are.
         cuts = F.from_json(
@@ -95,13 +94,15 @@ class Slicing:
         parts = zip((self.group_hash, *self.order), fields)
         point = F.struct(*(part.cast("bigint").alias(name) for part, name in parts))
 
-        def advance(passed: Column, stride: Column) -> Column:
-            ahead = passed + stride
-            return F.when(F.try_element_at(cuts, ahead) <= point, ahead).otherwise(passed)
-
-        halving_strides = [2**bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        cuts_passed = F.aggregate(F.lit(halving_strides), F.lit(0), advance)
-        return F.when(self.is_cut, cuts_passed).otherwise(0)
+        # A binary search for the number of cuts passed. One projection per step keeps it in
+        # generated code, which a higher-order function would leave.
+        rows = rows.withColumns({"_point": F.when(self.is_cut, point), "_slice": F.lit(0)})
+        passed, place = F.col("_slice"), F.col("_point")
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            ahead = passed + 2**bit
+            step = F.when(place >= F.try_element_at(cuts, ahead), ahead).otherwise(passed)
+            rows = rows.withColumn("_slice", step)
+        return rows.drop("_point")
 
     @property
     def _cut_groups(self) -> list[int]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.conversion import convert
+from skyledger.functions.text import quote
 from skyledger.operators.conform import conform
 from skyledger.operators.constraints import any_of, breaks, first_broken, with_parent_flag
 from skyledger.operators.merge import diff_rows, latest_per_key, merge_columns
@@ -34,7 +35,7 @@ def refused_spec(spec: TableSpec, job: str) -> TableSpec:
 def migrate_copy(draft: Draft, copy: DataFrame, spec: TableSpec) -> None:
     """Rewrite the copy in the declared types, setting aside rows with a value that doesn't fit."""
     misfit = F.col("misfits").isNotNull()
-    converted = _converted(copy, spec).withColumns(
+    converted = conform(copy, spec, _origin(copy)).withColumns(
         {"reason": F.when(misfit, "type"), "original": _original_if(misfit)}
     )
     refused = refused_spec(spec, "migration")
@@ -52,17 +53,20 @@ def merge_copy(draft: Draft, copy: DataFrame, table: str) -> None:
     if spec.unique:
         raise ValueError(f"merging by key cannot keep {table}.{spec.unique} unique")
 
-    converted, dangling = _converted(copy, spec), []
-    for column in spec.foreign_keys:
+    # Parents are looked up before converting, so rows cross the shuffles in one form only.
+    flagged, dangling = copy, []
+    for column in (column for column in spec.foreign_keys if column.name in copy.columns):
+        key = convert(F.col(column.name), dict(copy.dtypes)[column.name], column).value
         flag = f"_has_{column.name}"
-        converted = with_parent_flag(converted, column.name, stored.read(column.parent), flag)
-        dangling.append(F.col(column.name).isNotNull() & F.col(flag).isNull())
+        flagged = with_parent_flag(flagged, key, stored.read(column.parent), flag)
+        dangling.append(key.isNotNull() & F.col(flag).isNull())
+    converted = conform(flagged, spec, [*_origin(copy), any_of(dangling).alias("dangles")])
     reason = first_broken(
         {
             "type": F.col("misfits").isNotNull(),
             "not_null": any_of([F.col(c.name).isNull() for c in spec.columns if c.required]),
             "check": any_of([breaks(check) for check in spec.checks]),
-            "foreign_key": any_of(dangling),
+            "foreign_key": F.col("dangles"),
         }
     )
     decided = materialize(
@@ -96,8 +100,8 @@ def _reading(value: Column, is_readable: Column) -> Column:
     return F.struct(value.alias("value"), is_readable.alias("is_readable"))
 
 
-def _converted(copy: DataFrame, spec: TableSpec) -> DataFrame:
-    return conform(copy, spec, keep=[ROW_NO.name, F.struct("*").alias("original")])
+def _origin(copy: DataFrame) -> list[Column]:
+    return [F.col(ROW_NO.name), F.struct(*map(quote, copy.columns)).alias("original")]
 
 
 def _original_if(refused: Column) -> Column:

@@ -57,10 +57,10 @@ def _with_reason(stored: Snapshot, rule: TableSpec) -> DataFrame:
     rows = flagged = stored.read(rule.name)
     orphaned, abandoned = [], []
     for column in rule.foreign_keys:
-        flag = f"_kept_{column.name}"
+        key, flag = F.col(column.name), f"_kept_{column.name}"
         parents = _kept_and_removed(stored, column.parent)
-        flagged = with_parent_flag(flagged, column.name, parents, flag, F.col("reason").isNull())
-        orphaned.append(F.col(column.name).isNotNull() & F.col(flag).isNull())
+        flagged = with_parent_flag(flagged, key, parents, flag, F.col("reason").isNull())
+        orphaned.append(key.isNotNull() & F.col(flag).isNull())
         abandoned.append(~F.col(flag))
     reason = first_broken(
         {

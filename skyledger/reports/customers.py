@@ -31,9 +31,17 @@ def oldest_first() -> list[Column]:
     return [nulls_last("order_date"), F.col("order_id")]
 
 
-def number_by_date(orders: DataFrame, name: str) -> DataFrame:
-    """Number all the given orders from 1, oldest first."""
-    return row_numbers(orders, Slicing.sample(orders, [], oldest_first()), name)
+def in_date_order(orders: DataFrame) -> DataFrame:
+    """Add `sort_position`, which numbers all the orders from 1, oldest first."""
+    return row_numbers(orders, Slicing.sample(orders, [], oldest_first()), "sort_position")
+
+
+def flight_history(orders: DataFrame, flights: DataFrame, customer_id: int | None) -> DataFrame:
+    """One customer's orders with their flights, numbered oldest first by `history_position`."""
+    own = orders.where(F.col("customer_id") == F.lit(customer_id))
+    slicing = Slicing.sample(own, [], oldest_first())
+    booked = own.join(flights, "flight_id").select(*HISTORY_COLUMNS)
+    return row_numbers(booked, slicing, "history_position")
 
 
 def flight_histories(customers: DataFrame, orders: DataFrame, flights: DataFrame) -> DataFrame:

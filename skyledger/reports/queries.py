@@ -38,10 +38,12 @@ def flight_maintenance_status(spark: SparkSession, folder: str) -> DataFrame:
 def get_customer_flight_history(
     spark: SparkSession, folder: str, customer_id: int | None = 7
 ) -> DataFrame:
-    """One customer's orders with their flights, numbered oldest first."""
+    """One customer's orders with their flights, numbered oldest first.
+
+    SQL users get the same rows, sorted instead of numbered, from the table function of this name.
+    """
     register_in_session(Exports(spark, folder), views.CUSTOMER_FLIGHT_HISTORY)
-    history = spark.sql("SELECT * FROM get_customer_flight_history(?)", [customer_id])
-    return customers.number_by_date(history, "history_position")
+    return customers.flight_history(spark.table("flight_order"), spark.table("flight"), customer_id)
 
 
 def get_upcoming_flights(
@@ -57,8 +59,7 @@ def get_upcoming_flights(
 
 def orders_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's position in date order, with undated ones last."""
-    dated = Exports(spark, folder).read("flight_order")
-    numbered = customers.number_by_date(dated, "sort_position")
+    numbered = customers.in_date_order(Exports(spark, folder).read("flight_order"))
     return numbered.select("order_id", "customer_id", "order_date", "sort_position")
 
 

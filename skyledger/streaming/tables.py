@@ -58,6 +58,17 @@ def _inserted_orders(stored: Snapshot) -> DataFrame:
     return statements.where(F.col("reason").isNull()).drop("reason")
 
 
+def _call_outcomes(stored: Snapshot) -> DataFrame:
+    return stored.read(CALL_JOURNAL.name).select("seq", "procedure_name", "outcome")
+
+
+ALL_CALLS = StreamJob(
+    "all_calls",
+    PROCEDURE_CALLS,
+    apply=apply_calls,
+    result=_call_outcomes,
+    prepare=lambda draft: draft.create(CALL_JOURNAL),
+)
 ORDER_STATUS = _updating("order_status", UPDATE_ORDER_STATUS, _statuses)
 AVAILABLE_SEATS = _updating("available_seats", UPDATE_AVAILABLE_SEATS, _seat_balances)
 DISCOUNTS = _updating("discounts", APPLY_DISCOUNT, _discounted_totals)

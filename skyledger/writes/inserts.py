@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import ascii_lower
 from skyledger.functions.times import fixed_now
 from skyledger.operators.conform import convert_columns
 from skyledger.operators.merge import union_all
@@ -19,7 +18,7 @@ from skyledger.sources.environment import Draft, Snapshot
 from skyledger.sources.scratch import materialize
 from skyledger.writes.journal import REJECTED_STATEMENTS, STATEMENT_JOURNAL, unseen_writes
 from skyledger.writes.screening import Visible, new_rows, number_new_rows, screen
-from skyledger.writes.statements import offered_values, resolve_names
+from skyledger.writes.statements import offered_values, resolve_names, targets_any
 
 
 def insert_rows(
@@ -51,7 +50,7 @@ def run_inserts(draft: Draft, log: DataFrame, only: Sequence[str] | None = None)
     stored = draft.snapshot()
     specs = [stored.spec(table) for table in only] if only else insertable_tables(stored)
     if only:
-        log = log.where(ascii_lower(F.col("table_name")).isin(*only))
+        log = log.where(targets_any(specs))
     statements = unseen_writes(resolve_names(log, specs), stored, STATEMENT_JOURNAL)
     if stored.has(STATEMENT_JOURNAL.name) and statements.isEmpty():
         return
@@ -81,9 +80,7 @@ def decide_statements(
         own = statements.where(F.col("target") == spec.name)
         screened = screen(own, spec, offered_values(spec), visible, ~F.col("well_formed"))
         decided = materialize(screened.select("seq", "sent_at", "target", "reason", "new_row"))
-        if spec.name in unnumbered:
-            return decided
-        return materialize(number_new_rows(decided, stored, spec.name))
+        return decided if spec.name in unnumbered else number_new_rows(decided, stored, spec.name)
 
     by_table = {}
     for level in parents_first(specs):

@@ -88,7 +88,7 @@ def _number_together(
         [inserts.withColumn("is_call", F.lit(False)), calls.withColumn("is_call", F.lit(True))]
     )
     placed = materialize(both.join(timeline, ["is_call", "seq"]))
-    numbered = materialize(number_new_rows(placed, stored, table, order="position"))
+    numbered = number_new_rows(placed, stored, table, order="position")
     return (
         numbered.where(~F.col("is_call")).select(*inserts.columns, "new_id"),
         numbered.where("is_call").select(calls.columns),

@@ -53,7 +53,7 @@ def unseen_writes(log: DataFrame, stored: Snapshot, *ledgers: TableSpec) -> Data
     Ledgers are written roughly in `seq` order, so limiting them to the batch's range lets Parquet
     skip all but their recent files.
     """
-    writes = log.dropDuplicates(["seq"])
+    writes = log.distinct()
     kept = [stored.read(ledger.name) for ledger in ledgers if stored.has_files(ledger.name)]
     if kept:
         in_range = F.col("seq").between(*log.agg(F.min("seq"), F.max("seq")).first())

@@ -17,6 +17,7 @@ from skyledger.operators.identity import assign_identity
 from skyledger.operators.merge import union_all
 from skyledger.schema.spec import TableSpec
 from skyledger.sources.environment import Snapshot
+from skyledger.sources.scratch import materialize
 
 
 class Visible:
@@ -120,7 +121,8 @@ def number_new_rows(
     adds_row = F.col("new_row").isNotNull()
     numbered = assign_identity(decided, "_next_id", [order], stored.largest_key(table), adds_row)
     earlier = ["new_id"] if "new_id" in decided.columns else []
-    return numbered.withColumn("new_id", F.coalesce("_next_id", *earlier)).drop("_next_id")
+    new_id = F.coalesce("_next_id", *earlier)
+    return materialize(numbered.withColumn("new_id", new_id).drop("_next_id"))
 
 
 def new_rows(numbered: DataFrame, spec: TableSpec, *extra: Column) -> DataFrame:

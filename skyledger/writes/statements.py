@@ -12,18 +12,24 @@ from skyledger.functions.text import ascii_lower
 from skyledger.schema.spec import ColumnSpec, TableSpec
 
 
+def targets_any(specs: Iterable[TableSpec]) -> Column:
+    """Whether a logged statement names one of the tables."""
+    return ascii_lower(F.col("table_name")).isin([spec.name for spec in specs])
+
+
 def resolve_names(statements: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
     """Add `target` and `names`, the table and column names in lower case, and `well_formed`.
 
     A statement is well-formed if it names one of the tables, its lists are equally long, and its
     names are distinct columns other than the generated key.
     """
-    resolved = statements.withColumns(
-        {
-            "target": ascii_lower(F.col("table_name")),
-            "names": F.transform("column_names", ascii_lower),
-        }
+    lowered = F.struct(
+        ascii_lower(F.col("table_name")).alias("target"),
+        F.transform("column_names", ascii_lower).alias("names"),
     )
+    # Generated rather than projected: a filter would be pushed below a projection, and then lower
+    # the names again for each time that it mentions them.
+    resolved = statements.select("*", F.inline(F.array(lowered)))
     writable = by_target({spec.name: [c.name for c in spec.value_columns] for spec in specs})
     # Null, unknown and repeated names all drop out of the intersection.
     usable = F.array_size(F.array_intersect("names", writable))
