@@ -32,10 +32,10 @@ def segment(customers: DataFrame, orders: DataFrame, as_of: date, segments: int)
         )
         .join(customers, "customer_id", "left_semi")
     )
-    if measured.isEmpty():
+    logged = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))
+    if len(measured.select(logged).distinct().take(2)) < 2:
         return measured.withColumn("segment", F.lit(0))
 
-    logged = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES))
     points = measured.withColumn("logged", array_to_vector(logged))
     scaler = StandardScaler(inputCol="logged", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)

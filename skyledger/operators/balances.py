@@ -5,7 +5,8 @@ one before. Spark shuffles and sorts the changes, and a short loop walks them in
 
 A very busy key is cut into slices. All its slices are walked at once from guessed starting
 balances, and the guesses are corrected until every slice starts where the one before it ended. Each
-pass settles at least one more slice, so the result is exact; it usually takes three or four.
+pass settles at least one more slice, so the result is exact. Balances that drift, sell out or
+dwindle take three to five passes; one that never forgets a refusal takes a pass per slice.
 """
 
 from __future__ import annotations
@@ -175,9 +176,10 @@ def _likely_end(ends: dict[Balance, Balance], start: Balance, rule: BalanceRule)
     if start is None or not walks:
         return None
     (near_start, near_end), *farther = sorted(walks, key=lambda walk: abs(walk[0] - start))
-    shift = start - near_start
+    if near_end == near_start:
+        return start
+    slope = 1
     if farther:
         far_start, far_end = farther[0]
-        shift = shift * (far_end - near_end) // (far_start - near_start)
-    guess = near_end + shift
-    return guess if guess == start else min(max(guess, rule.low), rule.high)
+        slope = (far_end - near_end) / (far_start - near_start)
+    return min(max(near_end + round(slope * (start - near_start)), rule.low), rule.high)

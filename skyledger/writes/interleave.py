@@ -59,6 +59,8 @@ def apply_both_logs(draft: Draft, statement_log: DataFrame, call_log: DataFrame)
     statements = unseen_writes(resolve_names(statement_log, specs), stored, STATEMENT_JOURNAL)
     calls = unseen_writes(call_log, stored, CALL_JOURNAL)
     timeline = materialize(merge_timelines(statements, calls))
+    if stored.has(STATEMENT_JOURNAL.name) and stored.has(CALL_JOURNAL.name) and timeline.isEmpty():
+        return timeline
 
     shared = {procedure.appends_to: procedure for procedure in PROCEDURES if procedure.appends_to}
     inserts = decide_statements(statements, specs, stored, unnumbered=shared)
