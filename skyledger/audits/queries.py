@@ -1,4 +1,4 @@
-"""Integrity checks and profiles as queries over a folder of exports. None of them writes."""
+"""Integrity checks and profiles as queries over exports or an environment. None of them writes."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from skyledger.schema.tables import (
     STORED_TABLES,
 )
 from skyledger.sources.exports import Exports
+from skyledger.sources.tables import read_table, read_tables
 
 STORED_SPECS = [DECLARED[table] for table in STORED_TABLES]
 CHILD_SPECS = [spec for spec in STORED_SPECS if spec.foreign_keys]
@@ -26,17 +27,17 @@ HOT_KEY_SHARE = 0.01
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Every required value that a logged insert omits or sets to null."""
-    return incoming.missing_values(Exports(spark, folder).read("insert_statements"), STORED_SPECS)
+    return incoming.missing_values(read_table(spark, folder, "insert_statements"), STORED_SPECS)
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged literal that is unreadable, too long or too large for its column."""
-    return incoming.misfit_literals(Exports(spark, folder).read("insert_statements"), STORED_SPECS)
+    return incoming.misfit_literals(read_table(spark, folder, "insert_statements"), STORED_SPECS)
 
 
 def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """The time and status of each logged insert once omitted columns have their defaults."""
-    return incoming.preview_defaults(Exports(spark, folder).read("insert_statements"), STORED_SPECS)
+    return incoming.preview_defaults(read_table(spark, folder, "insert_statements"), STORED_SPECS)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row and foreign key whose value names no parent."""
     parents = {column.parent for spec in CHILD_SPECS for column in spec.foreign_keys}
     names = sorted(parents | {spec.name for spec in CHILD_SPECS})
-    tables = dict(zip(names, Exports(spark, folder).read_all(*names)))
+    tables = dict(zip(names, read_tables(spark, folder, *names)))
     return union_all(
         orphans(tables[spec.name], column.name, tables[column.parent]).select(
             F.lit(spec.name).alias("table_name"),
@@ -79,13 +80,13 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_rating_range(spark: SparkSession, folder: str) -> DataFrame:
     """The stored reviews whose rating lies outside 1 to 5."""
-    offenders = check_violations(Exports(spark, folder).read("customer_feedback"), RATING_RANGE)
+    offenders = check_violations(read_table(spark, folder, "customer_feedback"), RATING_RANGE)
     return offenders.select("feedback_id", "customer_id", "rating", "rule_name")
 
 
 def check_discount_range(spark: SparkSession, folder: str) -> DataFrame:
     """The stored and incoming codes whose percentage breaks its type or the 0 to 100 check."""
-    codes, log = Exports(spark, folder).read_all(DISCOUNT_CODE.name, "insert_statements")
+    codes, log = read_tables(spark, folder, DISCOUNT_CODE.name, "insert_statements")
     stored = check_violations(codes, DISCOUNT_RANGE).select("discount_id", "code", "rule_name")
     offered = incoming.out_of_range(log, DISCOUNT_CODE, DISCOUNT_RANGE, "code")
     return union_all(
@@ -96,7 +97,7 @@ def check_discount_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The parents that hold over 1% of a foreign key column, and so cause skew."""
-    children = Exports(spark, folder).read_all(*(spec.name for spec in CHILD_SPECS))
+    children = read_tables(spark, folder, *(spec.name for spec in CHILD_SPECS))
     return union_all(
         frequent_values(rows, [column.name for column in spec.foreign_keys], HOT_KEY_SHARE).select(
             F.lit(spec.name).alias("table_name"), "*"
@@ -110,5 +111,5 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     names = ("customer_account", "flight", "flight_order")
     return union_all(
         profile_columns(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in zip(names, Exports(spark, folder).read_all(*names))
+        for name, rows in zip(names, read_tables(spark, folder, *names))
     )

@@ -73,7 +73,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a query on a folder of exports, and show its result or write it as Parquet."""
+    """Run a query on a folder, and show its result or write it as Parquet."""
     result = named_queries()[args.name](spark, args.folder)
     if args.output:
         result.write.parquet(args.output)
@@ -88,9 +88,10 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fill a new environment from exports, or finish a load that stopped."""
+    """Fill a new environment from exports, or finish a load that stopped, and publish it."""
     env = Environment(spark, args.environment)
     load_exports(env, Exports(spark, args.exports))
+    _publish(spark, args)
     _show(take_stock(env))
 
 

@@ -1,4 +1,4 @@
-"""The models as queries over a folder of exports. Each trains and then scores."""
+"""The models as queries over exports or an environment. Each trains and then scores."""
 
 from __future__ import annotations
 
@@ -13,42 +13,42 @@ from skyledger.models.fares import expected_fares
 from skyledger.models.ratings import ratings_from_text
 from skyledger.models.segments import segment
 from skyledger.schema.calendar import AS_OF, FORECAST_FROM, SCORED_FROM
-from skyledger.sources.exports import Exports
+from skyledger.sources.tables import read_table, read_tables
 
 
 def predict_cancellations(
     spark: SparkSession, folder: str, cutoff: datetime = SCORED_FROM
 ) -> DataFrame:
     """The chance of cancellation of every order from the cutoff on."""
-    return score_cancellations(*Exports(spark, folder).read_all("flight_order", "flight"), cutoff)
+    return score_cancellations(*read_tables(spark, folder, "flight_order", "flight"), cutoff)
 
 
 def predict_fares(spark: SparkSession, folder: str, cutoff: datetime = AS_OF) -> DataFrame:
     """The expected price of every flight departing from the cutoff on."""
-    return expected_fares(*Exports(spark, folder).read_all("flight", "flight_route"), cutoff)
+    return expected_fares(*read_tables(spark, folder, "flight", "flight_route"), cutoff)
 
 
 def predict_ratings(spark: SparkSession, folder: str, cutoff: datetime = SCORED_FROM) -> DataFrame:
     """The rating suggested by the text of every review from the cutoff on."""
-    return ratings_from_text(Exports(spark, folder).read("customer_feedback"), cutoff)
+    return ratings_from_text(read_table(spark, folder, "customer_feedback"), cutoff)
 
 
 def forecast_daily_orders(
     spark: SparkSession, folder: str, start: datetime = FORECAST_FROM
 ) -> DataFrame:
     """Each airline's forecast and actual orders for every day of a month."""
-    return forecast_month(*Exports(spark, folder).read_all("flight_order", "flight"), start.date())
+    return forecast_month(*read_tables(spark, folder, "flight_order", "flight"), start.date())
 
 
 def segment_customers(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, segments: int = 5
 ) -> DataFrame:
     """Customers in segments by their number of orders, their spend and their days since booking."""
-    tables = Exports(spark, folder).read_all("customer_account", "flight_order")
+    tables = read_tables(spark, folder, "customer_account", "flight_order")
     return segment(*tables, as_of.date(), segments)
 
 
 def detect_discount_abuse(spark: SparkSession, folder: str) -> DataFrame:
     """Customers scored for guessing discount codes and for stacking them."""
     names = ("procedure_calls", "order_audit_log", "flight_order", "discount_code")
-    return abuse_scores(*Exports(spark, folder).read_all(*names))
+    return abuse_scores(*read_tables(spark, folder, *names))

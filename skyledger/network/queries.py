@@ -1,4 +1,4 @@
-"""The network questions as queries over a folder of exports."""
+"""The network questions as queries over exports or an environment."""
 
 from __future__ import annotations
 
@@ -8,30 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.network import accounts, journeys, routes
 from skyledger.schema.calendar import AS_OF
-from skyledger.sources.exports import Exports
+from skyledger.sources.tables import read_table
 
 
 def route_shortest_distances(spark: SparkSession, folder: str) -> DataFrame:
     """The shortest distance between all connected cities."""
-    return routes.shortest_distances(Exports(spark, folder).read("flight_route"))
+    return routes.shortest_distances(read_table(spark, folder, "flight_route"))
 
 
 def route_round_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Cities grouped by the round trips between them, which shows dead ends and cut-off regions."""
-    return routes.round_trip_groups(Exports(spark, folder).read("flight_route"))
+    return routes.round_trip_groups(read_table(spark, folder, "flight_route"))
 
 
 def earliest_arrivals(spark: SparkSession, folder: str, start: datetime = AS_OF) -> DataFrame:
     """How soon each city can be reached from the busiest one, with any number of changes."""
-    flights = Exports(spark, folder).read("flight")
+    flights = read_table(spark, folder, "flight")
     return journeys.earliest_arrivals(flights, journeys.busiest_city(flights), start)
 
 
 def onward_connections(spark: SparkSession, folder: str) -> DataFrame:
     """Every flight's number of bookable onward connections, and the cheapest."""
-    return journeys.onward_connections(Exports(spark, folder).read("flight"))
+    return journeys.onward_connections(read_table(spark, folder, "flight"))
 
 
 def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's group of accounts that appear to belong to one person."""
-    return accounts.duplicate_groups(Exports(spark, folder).read("customer_account"))
+    return accounts.duplicate_groups(read_table(spark, folder, "customer_account"))

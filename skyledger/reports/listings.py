@@ -17,18 +17,19 @@ from skyledger.functions.times import fixed_now
 from skyledger.schema.calendar import AS_OF, SCORED_FROM
 from skyledger.schema.tables import FLIGHT_ORDER, RATING_RANGE
 from skyledger.sources.exports import Exports
+from skyledger.sources.tables import read_table, read_tables
 from skyledger.writes.procedures import APPLY_DISCOUNT, UPDATE_AVAILABLE_SEATS, calls_any
 from skyledger.writes.seeds import discount_codes
 
 
 def stored_orders(spark: SparkSession, folder: str) -> DataFrame:
     """All orders, read in their declared types."""
-    return Exports(spark, folder).read("flight_order")
+    return read_table(spark, folder, "flight_order")
 
 
 def timetable(spark: SparkSession, folder: str) -> DataFrame:
     """All flights, with the columns and headings of a departure board."""
-    flights = Exports(spark, folder).read("flight")
+    flights = read_table(spark, folder, "flight")
     return flights.select(
         "flight_id",
         F.col("departure_time").alias("departs_at"),
@@ -40,21 +41,21 @@ def timetable(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_with_status(spark: SparkSession, folder: str, status: str | None = "Pending") -> DataFrame:
     """The orders with exactly this status. Null matches nothing, not even null."""
-    return Exports(spark, folder).read("flight_order").where(F.col("status") == F.lit(status))
+    return read_table(spark, folder, "flight_order").where(F.col("status") == F.lit(status))
 
 
 def rated_reviews_between(
     spark: SparkSession, folder: str, start: datetime = SCORED_FROM, end: datetime = AS_OF
 ) -> DataFrame:
     """The reviews of a period that have a valid rating. Both ranges include their ends."""
-    feedback = Exports(spark, folder).read("customer_feedback")
+    feedback = read_table(spark, folder, "customer_feedback")
     is_rated = F.col("rating").between(RATING_RANGE.low, RATING_RANGE.high)
     return feedback.where(F.col("feedback_date").between(start, end) & is_rated)
 
 
 def orders_with_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with its flight, leaving out orders whose flight is null or unknown."""
-    orders, flights = Exports(spark, folder).read_all("flight_order", "flight")
+    orders, flights = read_tables(spark, folder, "flight_order", "flight")
     return orders.join(flights, "flight_id").select(
         "order_id", "flight_id", "airline", "departure_time", "price", "total_amount"
     )
@@ -62,7 +63,7 @@ def orders_with_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_with_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer with each of their reviews, or once with nulls if they wrote none."""
-    customers, feedback = Exports(spark, folder).read_all("customer_account", "customer_feedback")
+    customers, feedback = read_tables(spark, folder, "customer_account", "customer_feedback")
     return customers.join(feedback, "customer_id", "left").select(
         "customer_id", "last_name", "feedback_id", "rating"
     )
@@ -70,14 +71,14 @@ def customers_with_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_per_service(spark: SparkSession, folder: str) -> DataFrame:
     """The number of flights per airline and city pair."""
-    flights = Exports(spark, folder).read("flight")
+    flights = read_table(spark, folder, "flight")
     services = flights.groupBy("airline", "departure_city", "arrival_city")
     return services.agg(F.count("*").alias("flight_count"))
 
 
 def audit_entries_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's number of audit rows and of dated ones, 0 if it has none."""
-    orders, audit = Exports(spark, folder).read_all("flight_order", "order_audit_log")
+    orders, audit = read_tables(spark, folder, "flight_order", "order_audit_log")
     counts = audit.groupBy("order_id").agg(
         F.count("audit_id").alias("entries"), F.count("change_date").alias("dated_entries")
     )
@@ -86,14 +87,14 @@ def audit_entries_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The mean stored rating per month, skipping nulls; null if a month has no rating."""
-    feedback = Exports(spark, folder).read("customer_feedback")
+    feedback = read_table(spark, folder, "customer_feedback")
     months = feedback.groupBy(F.trunc("feedback_date", "month").alias("feedback_month"))
     return months.agg(F.avg("rating").alias("average_rating"))
 
 
 def monthly_completed_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, the maintenance entries and how many of them are exactly 'completed'."""
-    entries = Exports(spark, folder).read("maintenance_log")
+    entries = read_table(spark, folder, "maintenance_log")
     completed = F.when(F.col("maintenance_status") == "completed", 1).otherwise(0)
     months = entries.groupBy(F.trunc("maintenance_date", "month").alias("maintenance_month"))
     return months.agg(F.count("*").alias("entries"), F.sum(completed).alias("completed"))
@@ -102,7 +103,7 @@ def monthly_completed_maintenance(spark: SparkSession, folder: str) -> DataFrame
 def maintenance_states(spark: SparkSession, folder: str) -> DataFrame:
     """Each maintenance entry as 'done' if exactly 'completed', and otherwise, null too, 'open'."""
     state = F.when(F.col("maintenance_status") == "completed", "done").otherwise("open")
-    entries = Exports(spark, folder).read("maintenance_log")
+    entries = read_table(spark, folder, "maintenance_log")
     return entries.select("log_id", "maintenance_status", state.alias("work_state"))
 
 
@@ -119,7 +120,7 @@ def drifted_values_as_declared(spark: SparkSession, folder: str) -> DataFrame:
 
 def seat_change_previews(spark: SparkSession, folder: str) -> DataFrame:
     """What each seat change would leave if it were the only one; null if that overflows."""
-    log, flights = Exports(spark, folder).read_all("procedure_calls", "flight")
+    log, flights = read_tables(spark, folder, "procedure_calls", "flight")
     changes = log.where(calls_any(UPDATE_AVAILABLE_SEATS)).select("seq", "flight_id", "seat_change")
     seats_after = F.try_add("available_seats", "seat_change").alias("seats_after")
     return changes.distinct().join(flights, "flight_id").select(*changes.columns, seats_after)
@@ -127,7 +128,7 @@ def seat_change_previews(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_calls_with_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Each discount call with its code's id, percentage and expiry; nulls for an unknown code."""
-    log, codes = Exports(spark, folder).read_all("procedure_calls", "discount_code")
+    log, codes = read_tables(spark, folder, "procedure_calls", "discount_code")
     calls = log.where(calls_any(APPLY_DISCOUNT)).select("seq", "called_at", "order_id", "code")
     terms = ("discount_id", "discount_percentage", "expiry_date")
     return calls.distinct().join(codes, "code", "left").select(*calls.columns, *terms)
@@ -141,7 +142,7 @@ def valid_discount_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_previews(spark: SparkSession, folder: str) -> DataFrame:
     """The total that each valid discount call would give if it were its order's only one."""
-    orders = Exports(spark, folder).read("flight_order")
+    orders = read_table(spark, folder, "flight_order")
     reduced = percent_off(F.col("total_amount"), F.col("discount_percentage"))
     on_orders = valid_discount_calls(spark, folder).join(orders, "order_id")
     return on_orders.select(
@@ -160,7 +161,7 @@ def standing_code_offers(spark: SparkSession, folder: str) -> DataFrame:
     terms = F.struct("discount_percentage", "code", "expiry_date")
     standing = discount_codes(spark).agg(F.collect_list(terms)).scalar()
     valid = F.filter("standing", lambda code: is_unexpired(code.expiry_date, F.col("order_date")))
-    orders = Exports(spark, folder).read("flight_order").withColumn("standing", standing)
+    orders = read_table(spark, folder, "flight_order").withColumn("standing", standing)
     reduced = percent_off(F.col("total_amount"), F.col("best.discount_percentage"))
     return orders.withColumn("best", F.array_max(valid)).select(
         "order_id", "best.code", "best.expiry_date", reduced.alias("reduced_amount")
@@ -170,7 +171,7 @@ def standing_code_offers(spark: SparkSession, folder: str) -> DataFrame:
 def order_ages(spark: SparkSession, folder: str, as_of: datetime | None = AS_OF) -> DataFrame:
     """Each order's age in days at one fixed moment, which is now if `as_of` is None."""
     now = fixed_now(as_of)
-    orders = Exports(spark, folder).read("flight_order")
+    orders = read_table(spark, folder, "flight_order")
     return orders.select(
         "order_id", now.alias("as_of"), F.date_diff(now, "order_date").alias("age_days")
     )

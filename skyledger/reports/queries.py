@@ -1,4 +1,4 @@
-"""The views, table functions and reports as queries over a folder of exports."""
+"""The views, table functions and reports as queries over exports or an environment."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from skyledger.schema import views
 from skyledger.schema.calendar import AS_OF, UPCOMING_UNTIL
 from skyledger.schema.spec import Definition
 from skyledger.sources.catalog import register_in_session
-from skyledger.sources.exports import Exports
+from skyledger.sources.tables import open_tables, read_table, read_tables
 from skyledger.writes.seeds import loyalty_programs
 
 
@@ -42,7 +42,7 @@ def get_customer_flight_history(
 
     SQL users get the same rows, sorted instead of numbered, from the table function of this name.
     """
-    register_in_session(Exports(spark, folder), views.CUSTOMER_FLIGHT_HISTORY)
+    register_in_session(open_tables(spark, folder), views.CUSTOMER_FLIGHT_HISTORY)
     return customers.flight_history(spark.table("flight_order"), spark.table("flight"), customer_id)
 
 
@@ -53,109 +53,109 @@ def get_upcoming_flights(
     end: datetime | None = UPCOMING_UNTIL,
 ) -> DataFrame:
     """The flights that depart from `start` to `end`, both included."""
-    register_in_session(Exports(spark, folder), views.UPCOMING_FLIGHTS)
+    register_in_session(open_tables(spark, folder), views.UPCOMING_FLIGHTS)
     return spark.sql("SELECT * FROM get_upcoming_flights(?, ?)", [start, end])
 
 
 def orders_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's position in date order, with undated ones last."""
-    numbered = customers.in_date_order(Exports(spark, folder).read("flight_order"))
+    numbered = customers.in_date_order(read_table(spark, folder, "flight_order"))
     return numbered.select("order_id", "customer_id", "order_date", "sort_position")
 
 
 def flight_history_all_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered flight history of every customer."""
-    tables = Exports(spark, folder).read_all("customer_account", "flight_order", "flight")
+    tables = read_tables(spark, folder, "customer_account", "flight_order", "flight")
     return customers.flight_histories(*tables)
 
 
 def customer_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One line per customer on orders, spend and feedback."""
-    tables = Exports(spark, folder).read_all("customer_account", "flight_order", "customer_feedback")
+    tables = read_tables(spark, folder, "customer_account", "flight_order", "customer_feedback")
     return customers.overview(*tables)
 
 
 def top_customers_per_airline(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
     """Each airline's highest-spending customers."""
-    tables = Exports(spark, folder).read_all("customer_account", "flight_order", "flight")
+    tables = read_tables(spark, folder, "customer_account", "flight_order", "flight")
     return customers.top_spenders(*tables, places)
 
 
 def overlapping_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose customer has another booking in the air at the same time."""
-    tables = Exports(spark, folder).read_all("flight_order", "flight")
+    tables = read_tables(spark, folder, "flight_order", "flight")
     return customers.overlapping_bookings(*tables)
 
 
 def loyalty_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's loyalty program, as earned by spend, and points."""
-    tables = Exports(spark, folder).read_all("customer_account", "flight_order")
+    tables = read_tables(spark, folder, "customer_account", "flight_order")
     return customers.loyalty_points(*tables, loyalty_programs(spark))
 
 
 def flight_load_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Every flight's sold tickets against its remaining seats."""
-    return flights.load_factors(*Exports(spark, folder).read_all("flight", "flight_order"))
+    return flights.load_factors(*read_tables(spark, folder, "flight", "flight_order"))
 
 
 def upcoming_flights_open_maintenance(
     spark: SparkSession, folder: str, start: datetime = AS_OF, end: datetime = UPCOMING_UNTIL
 ) -> DataFrame:
     """The upcoming flights with unfinished maintenance, and the bookings at stake."""
-    tables = Exports(spark, folder).read_all("maintenance_log", "flight_order")
+    tables = read_tables(spark, folder, "maintenance_log", "flight_order")
     return flights.open_maintenance(get_upcoming_flights(spark, folder, start, end), *tables)
 
 
 def route_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and tickets per city pair and departure month."""
-    tables = Exports(spark, folder).read_all("flight_order", "flight", "flight_route")
+    tables = read_tables(spark, folder, "flight_order", "flight", "flight_route")
     return flights.monthly_route_revenue(*tables)
 
 
 def airline_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Airlines rated by the reviews that follow their flights."""
-    tables = Exports(spark, folder).read_all("customer_feedback", "flight_order", "flight")
+    tables = read_tables(spark, folder, "customer_feedback", "flight_order", "flight")
     return flights.airline_ratings(*tables)
 
 
 def approx_route_customers(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different customers book each city pair."""
-    return flights.route_customers(*Exports(spark, folder).read_all("flight_order", "flight"))
+    return flights.route_customers(*read_tables(spark, folder, "flight_order", "flight"))
 
 
 def approx_order_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and upper quantiles of order totals per airline."""
-    return flights.order_quantiles(*Exports(spark, folder).read_all("flight_order", "flight"))
+    return flights.order_quantiles(*read_tables(spark, folder, "flight_order", "flight"))
 
 
 def upcoming_flights_per_promotion(spark: SparkSession, folder: str) -> DataFrame:
     """The flights, seats and lowest price on offer during each promotion."""
-    return promotions.flights_on_offer(*Exports(spark, folder).read_all("promotions", "flight"))
+    return promotions.flights_on_offer(*read_tables(spark, folder, "promotions", "flight"))
 
 
 def best_promotion_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """The best promotion on each order's day, and the total it would give."""
-    return promotions.best_per_order(*Exports(spark, folder).read_all("promotions", "flight_order"))
+    return promotions.best_per_order(*read_tables(spark, folder, "promotions", "flight_order"))
 
 
 def discount_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Each discount code's use and reuse, as read from the audit texts."""
-    tables = Exports(spark, folder).read_all("order_audit_log", "discount_code")
+    tables = read_tables(spark, folder, "order_audit_log", "discount_code")
     return orders.discount_usage(*tables)
 
 
 def reconcile_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The orders whose total isn't explained by fare, quantity and audited discounts."""
-    tables = Exports(spark, folder).read_all("flight_order", "flight", "order_audit_log")
+    tables = read_tables(spark, folder, "flight_order", "flight", "order_audit_log")
     return orders.unexplained_totals(*tables)
 
 
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's sequence of statuses, with the time that each one held."""
-    tables = Exports(spark, folder).read_all("flight_order", "procedure_calls")
+    tables = read_tables(spark, folder, "flight_order", "procedure_calls")
     return orders.status_history(*tables)
 
 
 def _view(spark: SparkSession, folder: str, *revisions: Definition) -> DataFrame:
-    register_in_session(Exports(spark, folder), *revisions)
+    register_in_session(open_tables(spark, folder), *revisions)
     return spark.table(revisions[-1].name)

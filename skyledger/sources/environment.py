@@ -3,7 +3,7 @@
 Jobs here change several tables at once, which plain Parquet cannot do atomically. So Spark only
 ever writes new folders, and a small numbered manifest says which folders make up each table.
 Writing the next manifest publishes a job's whole work; a job that stops earlier changed nothing.
-An environment has one writer at a time.
+Of two jobs that start from the same version, the one that finishes second is refused.
 """
 
 from __future__ import annotations
@@ -89,6 +89,9 @@ class Snapshot:
             return self._appended(stored)
         return overlay(self._appended(stored), self._patched(stored), stored.spec.keys, "_deleted")
 
+    def read_all(self, *names: str) -> list[DataFrame]:
+        return [self.read(name) for name in names]
+
     def evaluate(self, view: Definition) -> DataFrame:
         """The rows of any view over this version's tables."""
         return self.spark.sql(view.query, **{table: self.read(table) for table in view.tables})
@@ -98,7 +101,11 @@ class Snapshot:
         stored = self._stored(table)
         key = stored.spec.key
         keys = self._scan(f"{key} bigint", stored.folders + stored.patches)
-        return keys.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+        if len(stored.folders) > 1:
+            # The newest folder usually has it, and knowing that lets Parquet skip the older ones.
+            (recent,) = self._scan(f"{key} bigint", stored.folders[-1:]).agg(F.max(key)).first()
+            keys = keys if recent is None else keys.where(F.col(key) >= recent)
+        return keys.agg(F.zeroifnull(F.max(key))).first()[0]
 
     def _stored(self, table: str) -> StoredTable:
         if not self.has(table):

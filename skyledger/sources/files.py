@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Other stores don't, so there the check before the
+# rename is all there is, and it is airtight only among the threads of one application.
+_RENAMING = threading.Lock()
+
 
 class Location:
     """A path on the file system that its scheme names, as the session would resolve it."""
@@ -61,5 +66,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(unfinished, self._path):
-            raise FileExistsError(self.uri)
+        with _RENAMING:
+            if not self.exists() and self._fs.rename(unfinished, self._path):
+                return
+        raise FileExistsError(self.uri) if self.exists() else OSError(f"cannot write {self.uri}")

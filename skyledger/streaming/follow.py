@@ -7,13 +7,14 @@ in executors, where it could then only grow. What a job remembers is in the envi
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.schema.spec import TableSpec
-from skyledger.sources.environment import Draft, Environment, Snapshot
+from skyledger.sources.environment import ConcurrentWrite, Draft, Environment, Snapshot
 from skyledger.sources.exports import stream_declared
 from skyledger.sources.files import Location
 from skyledger.sources.scratch import scratch_scope
@@ -54,11 +55,13 @@ def start(
 
     def publish(batch: DataFrame, number: int) -> None:
         current = Environment(batch.sparkSession, env.root)
-        if number <= current.manifest.marks.get(mark, -1):
-            return
-        with scratch_scope(current.spark), current.change(f"{job.name} batch {number}") as draft:
-            job.apply(draft, batch)
-            draft.manifest.marks[mark] = number
+        # If another job publishes first, the batch is worked out again on top of its version.
+        while number > current.manifest.marks.get(mark, -1):
+            with suppress(ConcurrentWrite), scratch_scope(current.spark):
+                with current.change(f"{job.name} batch {number}") as draft:
+                    job.apply(draft, batch)
+                    draft.manifest.marks[mark] = number
+            current.refresh()
 
     stream = stream_declared(env.spark, path, job.source, files_per_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from skyledger.audits.queries import check_foreign_key
 from skyledger.cli import main
 from skyledger.reports.expected import CUSTOMER_OVERVIEW
 from skyledger.sources.environment import Environment
@@ -39,6 +40,7 @@ def test_load_deploy_repair_replay_and_publish(spark, sample, tmp_path, capsys):
     journal = Environment(spark, root).read("call_journal")
     assert journal.count() == spark.read.parquet(calls).select("seq").distinct().count()
     assert spark.table("staging_inventory.flight").where("available_seats <= 0").isEmpty()
+    assert check_foreign_key(spark, root).isEmpty()
     capsys.readouterr()
     assert main(["sql", root, "SELECT * FROM get_upcoming_flights('2024-02-01', '2025-01-01')"]) == 0
     assert "available_seats" in capsys.readouterr().out

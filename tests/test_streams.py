@@ -10,7 +10,7 @@ from skyledger.sources.exports import Exports
 from skyledger.sources.files import Location
 from skyledger.sources.trial import trial_environment
 from skyledger.streaming import expected
-from skyledger.streaming.follow import catch_up
+from skyledger.streaming.follow import catch_up, start
 from skyledger.streaming.jobs import STREAM_JOBS
 from skyledger.writes import expected as batch_expected
 from tests.building import at, call, deliver
@@ -107,6 +107,16 @@ def test_a_batch_counts_once_if_the_job_stops_around_publishing_it(
     assert rows_of(catch_up(job, env, inbox).select("deliveries", "call_count")) == [(2, 1)]
 
 
+def test_two_streams_can_share_an_environment(spark, env, messy):
+    log, jobs = f"{messy}/procedure_calls.parquet", ["call_ingest", "call_rates"]
+    queries = [start(STREAM_JOBS[name], env, log) for name in jobs]
+    for query in queries:
+        query.awaitTermination()
+    env.refresh()
+    assert_matches_sql(STREAM_JOBS["call_ingest"].result(env), expected.STREAM_INGEST_CALLS, messy)
+    assert_matches_sql(STREAM_JOBS["call_rates"].result(env), expected.STREAM_CALL_RATES, messy)
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_start(env, tmp_path):
     with env.change("as after a batch") as draft:
         draft.manifest.marks["last batch of call_rates"] = 4
