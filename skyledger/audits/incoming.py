@@ -6,7 +6,6 @@ drop repeated deliveries last, so only the findings are shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.conversion import convert
 from skyledger.operators.constraints import breaks, first_broken, unique_clashes
-from skyledger.schema.spec import ColumnSpec, RangeCheck, TableSpec
+from skyledger.schema.spec import RangeCheck, TableSpec
+from skyledger.sources.values import literal_rows
 from skyledger.writes.statements import (
     by_target,
     is_omitted,
@@ -46,23 +46,29 @@ def missing_values(log: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 def misfit_literals(log: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Each literal that is too long, unreadable or too large, with that `problem`."""
-    columns_by_type = defaultdict(list)
-    for spec in specs:
-        for column in spec.value_columns:
-            columns_by_type[column.type].append(f"{spec.name}.{column.name}")
-
+    declared = literal_rows(
+        log.sparkSession,
+        [(spec.name, column.name, column.type) for spec in specs for column in spec.value_columns],
+        "table_name string, column_name string, type string",
+    )
     cells = _well_formed(log, specs).select(
         "seq",
         F.col("target").alias("table_name"),
         F.inline(F.arrays_zip("names", "column_values")).alias("column_name", "literal"),
     )
-    column = F.concat_ws(".", "table_name", "column_name")
+    one_per_type = {column.type: column for spec in specs for column in spec.value_columns}
     problems = (
-        F.when(column.isin(names), convert(F.col("literal"), "string", ColumnSpec("", kind)).problem)
-        for kind, names in columns_by_type.items()
+        F.when(F.col("type") == kind, convert(F.col("literal"), "string", column).problem)
+        for kind, column in one_per_type.items()
+    )
+    return (
+        cells.join(declared, ["table_name", "column_name"], "left")
+        # Generated, so that the filter doesn't get its own copy of every conversion.
+        .withColumn("problem", F.explode(F.array(F.coalesce(*problems))))
+        .where(F.col("problem").isNotNull())
+        .select("seq", "table_name", "column_name", "problem")
+        .distinct()
     )
-    found = cells.select("seq", "table_name", "column_name", F.coalesce(*problems).alias("problem"))
-    return found.where(F.col("problem").isNotNull()).distinct()
 
 
 def clashing_values(log: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from skyledger.operators.slicing import Slicing
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 from skyledger.sources.values import literal_rows
 
@@ -84,7 +85,12 @@ def run_balances(
     if slicing.splits_a_group:
         steps = materialize(steps)
         steps = _starting_from(steps, _settle_starts(steps, slicing, rule), "left")
-    return _walked(steps, slicing.order, rule).drop("_key", "_slice", "_start", "_amount", "_active")
+        # A busy key's rows compress so well that Spark would otherwise put its slices together again.
+        spread = steps.repartition(shuffle_partitions(steps.sparkSession), "_key", "_slice")
+    else:
+        spread = steps.repartition("_key")
+    walked = _walked(spread, slicing.order, rule)
+    return walked.drop("_key", "_slice", "_start", "_amount", "_active")
 
 
 def _walk(rule: BalanceRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +98,7 @@ def _walk(rule: BalanceRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     current = balance = None
     for batch in batches:
         keys, slices, starts, amounts, actives = (
-            batch[name].to_pylist() for name in ("_key", "_slice", "_start", "_amount", "_active")
+            _as_list(batch[name]) for name in ("_key", "_slice", "_start", "_amount", "_active")
         )
         befores, proposals, verdicts = [], [], []
         for place, start, amount, active in zip(zip(keys, slices), starts, amounts, actives):
@@ -117,14 +123,22 @@ def _walk(rule: BalanceRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         )
 
 
+def _as_list(values: pa.Array) -> list:
+    """Like `to_pylist`, but several times faster for numbers."""
+    plain = values.cast(pa.int64()).fill_null(0).to_numpy().astype(object)
+    plain[values.is_null().to_numpy(zero_copy_only=False)] = None
+    return plain.tolist()
+
+
 def _walked(steps: DataFrame, order: tuple[Column, ...], rule: BalanceRule) -> DataFrame:
+    """Walk steps that are partitioned such that no slice is divided."""
     schema = (
         StructType(list(steps.schema.fields))
         .add("balance_before", LongType())
         .add("proposed", LongType())
         .add("accepted", BooleanType())
     )
-    in_order = steps.repartition("_key", "_slice").sortWithinPartitions("_key", "_slice", *order)
+    in_order = steps.sortWithinPartitions("_key", "_slice", *order)
     return in_order.mapInArrow(partial(_walk, rule), schema)
 
 
@@ -152,7 +166,8 @@ def _settle_starts(steps: DataFrame, slicing: Slicing, rule: BalanceRule) -> dic
 
     trial = busy
     while True:
-        walked = _walked(trial, (F.col("_order"),), rule)
+        spread = trial.repartitionById(len(slicing.cuts), "_slice")
+        walked = _walked(spread, (F.col("_order"),), rule)
         outcomes = walked.groupBy("_key", "_slice", "_start").agg(F.max_by(balance_after, "_order"))
         for key, number, start, end in outcomes.collect():
             ends[key, number][start] = end

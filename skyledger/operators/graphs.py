@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import union_all
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 
@@ -30,12 +31,11 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         return materialize(paths.where(proper).groupBy("src", "dst").agg(F.min(cost).alias("cost")))
 
     best = cheapest(links.withColumn("cost", F.col("length").cast(cost_type) * unit + 1))
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settled = 1
     while not best.where(legs == settled).isEmpty():
         stride = (settled + 1) // 2
         # The join multiplies its input, so that is spread before Spark sizes the tasks by it.
-        known = best.repartition(partitions, "src")
+        known = best.repartition(shuffle_partitions(links.sparkSession), "src")
         tails = best.where(legs <= stride).toDF("dst", "onward", "more")
         extended = known.where(legs == settled).join(tails, "dst")
         best = cheapest(known.union(extended.select("src", "onward", cost + F.col("more"))))

@@ -15,6 +15,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import shuffle_partitions
+
 MIN_ROWS_SETTING = "spark.skyledger.minSliceRows"
 DEFAULT_MIN_ROWS = 5_000
 SLICES_PER_PARTITION = 4
@@ -46,7 +48,7 @@ class Slicing:
         min_rows: int = DEFAULT_MIN_ROWS,
     ) -> Slicing:
         """Choose cuts from `rows`: the rows to be sliced, or a cheaper table distributed alike."""
-        conf = rows.sparkSession.conf
+        spark = rows.sparkSession
         order = tuple(F.col(part) if isinstance(part, str) else part for part in order)
         lowest = (SMALLEST_BIGINT,) * len(order)
         # Without keys the whole table is one group, which always counts as large.
@@ -54,8 +56,8 @@ class Slicing:
 
         total = rows.count()
         slices = min(
-            total // int(conf.get(MIN_ROWS_SETTING, str(min_rows))),
-            SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
+            total // int(spark.conf.get(MIN_ROWS_SETTING, str(min_rows))),
+            SLICES_PER_PARTITION * shuffle_partitions(spark),
             MAX_SLICES,
         )
         if slices > 1:
@@ -86,13 +88,11 @@ class Slicing:
         if not self.cuts:
             return rows.withColumn("_slice", F.lit(0))
         fields = [f"part{at}" for at in range(len(self.cuts[0]))]
+        point_type = f"struct<{', '.join(f'{name}: bigint' for name in fields)}>"
+        point = F.struct(self.group_hash, *self.order).cast(point_type)
         # Parsed once at planning time into a constant array, however many cuts there are.
-        cuts = F.from_json(
-            F.lit(json.dumps([dict(zip(fields, cut)) for cut in self.cuts])),
-            f"array<struct<{', '.join(f'{name}: bigint' for name in fields)}>>",
-        )
-        parts = zip((self.group_hash, *self.order), fields)
-        point = F.struct(*(part.cast("bigint").alias(name) for part, name in parts))
+        listed = json.dumps([dict(zip(fields, cut)) for cut in self.cuts])
+        cuts = F.from_json(F.lit(listed), f"array<{point_type}>")
 
         # A binary search for the number of cuts passed. One projection per step keeps it in
         # generated code, which a higher-order function would leave.

@@ -125,6 +125,8 @@ def find_drift(stored: Snapshot, applied: Sequence[Migration]) -> list[str]:
 def _file_drift(stored: Snapshot, table: str) -> list[str]:
     """Columns whose files have another type, or lack them although they date from the baseline."""
     folders = stored.manifest.tables[table].folders
+    if not folders:
+        return []
     try:
         files = stored.spark.read.parquet(*folders, mergeSchema=True)
     except AnalysisException as error:

@@ -23,6 +23,7 @@ from skyledger.operators.merge import latest_per_key, overlay
 from skyledger.schema.spec import Definition, TableSpec
 from skyledger.session import configure, in_parallel
 from skyledger.sources.files import Location
+from skyledger.sources.values import literal_rows
 
 # Beyond this many upserts, their rows are rewritten as one folder to keep reads cheap.
 MAX_PATCHES = 8
@@ -96,6 +97,18 @@ class Snapshot:
         """The rows of any view over this version's tables."""
         return self.spark.sql(view.query, **{table: self.read(table) for table in view.tables})
 
+    def bookmark(self, table: str) -> str | None:
+        """Where a table ends now, for `appended_since`."""
+        return next(reversed(self._stored(table).folders), None)
+
+    def appended_since(self, table: str, bookmark: str | None) -> DataFrame | None:
+        """The rows added after a bookmark; None unless adding rows is all that has happened."""
+        stored = self._stored(table)
+        if stored.patches or bookmark not in stored.folders:
+            return None
+        later = stored.folders[stored.folders.index(bookmark) + 1 :]
+        return self._appended(StoredTable(stored.spec, later))
+
     def largest_key(self, table: str) -> int:
         """The largest key in the table's files, deleted rows included; 0 if there is none."""
         stored = self._stored(table)
@@ -113,11 +126,13 @@ class Snapshot:
         return self.manifest.tables[table]
 
     def _scan(self, ddl: str, folders: list[str], **options: str) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], ddl)
         return self.spark.read.schema(ddl).options(**options).parquet(*folders)
 
     def _appended(self, stored: StoredTable) -> DataFrame:
         spec = stored.spec
-        if not (spec.partitioned_by and stored.folders):
+        if not spec.partitioned_by:
             return self._scan(spec.ddl, stored.folders)
         return self._scan(spec.ddl, stored.folders, basePath=self._home(spec)).select(spec.names)
 
@@ -178,7 +193,6 @@ class Draft(Snapshot):
         self.create(spec)
         stored = self._stored(spec.name)
         if len(stored.patches) >= MAX_PATCHES:
-            self.flush()
             merged = self._patched(stored).withColumn("_patch", F.lit(0))
             stored.patches = [self._write(spec, merged)]
         flags = F.lit(deleted).alias("_deleted"), F.lit(len(stored.patches)).alias("_patch")
@@ -200,14 +214,6 @@ class Draft(Snapshot):
         self.create(others)
         self._stored(others.name).folders.append(f"{folder}/kept=false")
 
-    def read(self, name: str) -> DataFrame:
-        self.flush()
-        return super().read(name)
-
-    def largest_key(self, table: str) -> int:
-        self.flush()
-        return super().largest_key(table)
-
     def snapshot(self) -> Snapshot:
         """The draft as it is now, unaffected by later changes and safe to share among threads."""
         self.flush()
@@ -218,6 +224,10 @@ class Draft(Snapshot):
         in_parallel(self.spark, lambda write: write(), self._pending)
         self._pending = []
 
+    def _scan(self, ddl: str, folders: list[str], **options: str) -> DataFrame:
+        self.flush()
+        return super()._scan(ddl, folders, **options)
+
     def _write(
         self,
         spec: TableSpec,

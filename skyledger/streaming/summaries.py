@@ -53,19 +53,20 @@ def _summarizing(
 ) -> StreamJob:
     """A job that applies an appending procedure's calls and tallies the table's new rows.
 
-    New rows are those above the last id tallied, so rows that other jobs append count too.
+    Rows that other jobs append count too. If one rewrites the table, the tally starts afresh.
     """
-    table, mark = procedure.appends_to, f"last id in {tally.spec.name}"
+    table, mark = procedure.appends_to, f"read for {tally.spec.name}"
 
     def tally_new_rows(draft: Draft) -> None:
-        rows, largest = draft.read(table), draft.largest_key(table)
-        tallied = draft.manifest.marks.get(mark)
-        if tallied == largest:
+        marks = draft.manifest.marks
+        if mark in marks and marks[mark] == draft.bookmark(table):
             return
-        if tallied is not None:
-            rows = rows.where(F.col(draft.spec(table).key) > tallied)
+        rows = draft.appended_since(table, marks.get(mark))
+        if rows is None:
+            rows = draft.read(table)
+            draft.drop(tally.spec.name)
         tally.add(draft, contributions(rows))
-        draft.manifest.marks[mark] = largest
+        marks[mark] = draft.bookmark(table)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         apply_calls(draft, batch, only=[procedure])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger.plans.repairs import set_aside_broken_rows
 from skyledger.schema.tables import LINKED_TABLES
 from skyledger.sources.exports import Exports
 from skyledger.sources.files import Location
@@ -13,7 +14,7 @@ from skyledger.streaming import expected
 from skyledger.streaming.follow import catch_up, start
 from skyledger.streaming.jobs import STREAM_JOBS
 from skyledger.writes import expected as batch_expected
-from tests.building import at, call, deliver
+from tests.building import at, call, deliver, fill
 from tests.comparing import assert_matches_sql, rows_of
 from tests.messy import IDS, messy_tables
 
@@ -107,6 +108,20 @@ def test_a_batch_counts_once_if_the_job_stops_around_publishing_it(
     assert rows_of(catch_up(job, env, inbox).select("deliveries", "call_count")) == [(2, 1)]
 
 
+def test_a_summary_follows_its_table_through_a_repair(env, tmp_path):
+    fill(env, customer_account=[{}], customer_feedback=[{"customer_id": 1, "rating": 9}])
+
+    def summary_after(seq, rating):
+        review = call(seq, "record_feedback", customer_id=1, rating=rating)
+        inbox = deliver(tmp_path / "inbox", "procedure_calls", [review])
+        return rows_of(catch_up(STREAM_JOBS["feedback_summary"], env, inbox))
+
+    assert summary_after(1, rating=5) == [(1, 2, 7.0)]
+    with env.change("set the bad rating aside") as draft:
+        set_aside_broken_rows(draft, [env.spec("customer_feedback")])
+    assert summary_after(2, rating=2) == [(1, 2, 3.5)]
+
+
 def test_two_streams_can_share_an_environment(spark, env, messy):
     log, jobs = f"{messy}/procedure_calls.parquet", ["call_ingest", "call_rates"]
     queries = [start(STREAM_JOBS[name], env, log) for name in jobs]
