@@ -16,6 +16,7 @@ from skyledger.plans import drifted, migrations, preflight, release, repairs
 from skyledger.plans import queries as plan_queries
 from skyledger.plans.baseline import load_exports, take_stock
 from skyledger.plans.rehearsal import rehearse
+from skyledger.plans.steps import RowsInTheWay
 from skyledger.reports import listings
 from skyledger.reports import queries as report_queries
 from skyledger.schema.tables import BASELINE, DECLARED, INSERT_STATEMENTS, PROCEDURE_CALLS
@@ -55,7 +56,14 @@ REPAIRS = {
 }
 
 # Refusals that an operator can act on, and that therefore need no stack trace.
-REFUSALS = (ConcurrentWrite, PermissionError, SchemaMismatch, release.NotProven, release.SchemaDrift)
+REFUSALS = (
+    ConcurrentWrite,
+    PermissionError,
+    RowsInTheWay,
+    SchemaMismatch,
+    release.NotProven,
+    release.SchemaDrift,
+)
 
 SHOWN_ROWS = 40
 

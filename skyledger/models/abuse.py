@@ -36,12 +36,12 @@ def abuse_scores(
     guessing, stacking = F.col("guessing_score"), F.col("stacking_score")
     worst = F.greatest(guessing, stacking)
     pattern = F.when(guessing > stacking, "guessing").otherwise("stacking")
-    return counts.withColumns(
-        {
-            "guessing_score": score("unknown_code_attempts", "attempts"),
-            "stacking_score": score("repeat_uses", "uses"),
-        }
-    ).withColumns({"abuse_score": worst, "suspected_of": F.when(worst >= SUSPICIOUS_SCORE, pattern)})
+    scores = {
+        "guessing_score": score("unknown_code_attempts", "attempts"),
+        "stacking_score": score("repeat_uses", "uses"),
+    }
+    verdict = {"abuse_score": worst, "suspected_of": F.when(worst >= SUSPICIOUS_SCORE, pattern)}
+    return counts.withColumns(scores).withColumns(verdict)
 
 
 def _counts_per_customer(

@@ -20,7 +20,7 @@ SHARE_HALF_LIFE_DAYS = 90
 
 
 def forecast_month(orders: DataFrame, flights: DataFrame, start: date) -> DataFrame:
-    """`forecast_orders` beside `actual_orders` per airline and day, from `start` to its month's end.
+    """`forecast_orders` beside `actual_orders` per airline and day, from `start` to month's end.
 
     Only days before `start` are learned from, and only airlines with an order by then are listed.
     """

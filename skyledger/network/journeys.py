@@ -48,7 +48,8 @@ def earliest_arrivals(flights: DataFrame, origin: str | None, start: datetime) -
         )
         reached = merged.drop("known")
         improved = merged.where(~arrival.eqNullSafe(F.col("known"))).select(
-            F.col("arrival_city").alias("departure_city"), (arrival + SHORTEST_CHANGE).alias("ready")
+            F.col("arrival_city").alias("departure_city"),
+            (arrival + SHORTEST_CHANGE).alias("ready"),
         )
         if improved.isEmpty():
             break

@@ -85,7 +85,7 @@ def run_balances(
     if slicing.splits_a_group:
         steps = materialize(steps)
         steps = _starting_from(steps, _settle_starts(steps, slicing, rule), "left")
-        # A busy key's rows compress so well that Spark would otherwise put its slices together again.
+        # A busy key's rows compress so well that Spark would otherwise reunite its slices.
         spread = steps.repartition(shuffle_partitions(steps.sparkSession), "_key", "_slice")
     else:
         spread = steps.repartition("_key")

@@ -55,21 +55,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not remaining.isEmpty():
         hooks = remaining.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
         forests.append(_flatten(materialize(hooks)))
-        remaining = materialize(_downhill(_contract(remaining, forests[-1])))
+        remaining = materialize(_downhill(_collapse(remaining, forests[-1])))
     return _flatten(union_all(forests))
 
 
 def strong_components(links: DataFrame) -> DataFrame:
     """Map each `node` to a `root` shared by exactly the nodes that it reaches and is reached from.
 
-    Nodes that are their own root may be left out. Two-way links are contracted first. Of the rest,
+    Nodes that are their own root may be left out. Two-way links are collapsed first. Of the rest,
     a node belongs to the one that ranks first among both its ancestors and its descendants; links
     between nodes that disagree on those two cannot lie on a cycle and are dropped.
     """
     pairs = links.select("src", "dst")
     two_way = connected_components(pairs.intersect(pairs.select("dst", "src")))
     forests = [two_way]
-    remaining = materialize(_contract(pairs, two_way).where("src != dst").distinct())
+    remaining = materialize(_collapse(pairs, two_way).where("src != dst").distinct())
     while not remaining.isEmpty():
         sides = _first_relatives(remaining)
         is_settled = F.col("sides.ancestor") == F.col("sides.descendant")
@@ -133,7 +133,7 @@ def _downhill(links: DataFrame) -> DataFrame:
     return links.where("src != dst").select(*ends).distinct()
 
 
-def _contract(links: DataFrame, roots: DataFrame) -> DataFrame:
+def _collapse(links: DataFrame, roots: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         links = with_roots(links, end, roots).drop(end).withColumnRenamed("root", end)
     return links

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from skyledger.functions.text import quote
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -65,9 +67,15 @@ def diff_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames have the same columns and the same rows, repeats included."""
-    if left.dtypes != right.dtypes:
-        return False
-    signed = union_all([left.withColumn("_sign", F.lit(1)), right.withColumn("_sign", F.lit(-1))])
-    surplus = signed.groupBy(left.columns).agg(F.sum("_sign").alias("_surplus"))
-    return surplus.where(F.col("_surplus") != 0).isEmpty()
+    """Whether two frames have the same columns and rows, repeats included, going by a checksum.
+
+    The checksum is a sum of 64-bit row hashes, so it needs no shuffle and ignores row order.
+    """
+
+    def checksum(rows: DataFrame) -> Row:
+        values = [F.col(quote(name)) for name in rows.columns]
+        # The hash skips nulls, so it is also told where they are.
+        hashed = F.xxhash64(*values, *(value.isNull() for value in values))
+        return rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38,0)"))).first()
+
+    return left.dtypes == right.dtypes and checksum(left) == checksum(right)

@@ -4,7 +4,25 @@ from __future__ import annotations
 
 from skyledger.schema.expected import lower, read_as, union
 from skyledger.schema.tables import EXPORTED, STORED_TABLES
-from skyledger.writes.expected import CONVERTED_DRIFTED_ORDERS, INSERT_PROMOTIONS
+from skyledger.writes.expected import INSERT_PROMOTIONS
+
+# The drifted orders in the declared types, with a flag for each value that was lost on the way.
+CONVERTED_DRIFTED_ORDERS = f"""(
+    SELECT row_no, order_id, customer_id, flight_id,
+           new_date AS order_date, new_status AS status, new_total AS total_amount,
+           d.order_date IS NOT NULL AND new_date IS NULL AS bad_date,
+           d.status IS NOT NULL AND new_status IS NULL AS bad_status,
+           d.total_amount IS NOT NULL AND new_total IS NULL AS bad_total,
+           NOT (bad_date OR bad_status OR bad_total) AS fits,
+           (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM customer_account))
+           AND (flight_id IS NULL OR flight_id IN (SELECT flight_id FROM flight)) AS has_parents
+    FROM (
+        SELECT *, {read_as("order_date", "timestamp")} AS new_date,
+               {read_as("status", "varchar(20)")} AS new_status,
+               try_cast(round(total_amount::DECIMAL(24,4), 2) AS DECIMAL(10,2)) AS new_total
+        FROM drifted_orders
+    ) d
+)"""
 
 
 def _count(rows: str) -> str:
@@ -94,6 +112,11 @@ FROM (VALUES
 ) AS states(version_no, state, row_count, bad_rows)
 """
 
+UNDO_RELEASE = f"""
+SELECT * REPLACE (if(state = 'applied' AND version_no >= '004', 'undone', state) AS state)
+FROM ({DEPLOY_RELEASE})
+"""
+
 _STORED_IDS = "SELECT order_id FROM flight_order"
 _DRIFTED_IDS = "SELECT order_id FROM drifted_orders WHERE order_id IS NOT NULL"
 

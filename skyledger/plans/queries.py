@@ -28,9 +28,10 @@ from skyledger.schema.tables import (
 )
 from skyledger.schema.views import CUSTOMER_ORDERS
 from skyledger.sources.catalog import catalog_name, register_in_catalog
+from skyledger.sources.environment import Environment
 from skyledger.sources.exports import Exports, require_declared
 from skyledger.sources.jdbc import Database, session_database
-from skyledger.sources.scratch import new_scratch_path
+from skyledger.sources.scratch import new_scratch_path, scratch_scope
 from skyledger.sources.trial import trial_environment
 from skyledger.writes.inserts import run_inserts
 
@@ -127,11 +128,13 @@ def build_and_undo_release(spark: SparkSession, folder: str) -> DataFrame:
 
 def deploy_release(spark: SparkSession, folder: str) -> DataFrame:
     """Deploy the release to a filled environment, and give the state of every version."""
-    tables = (CUSTOMER_ACCOUNT.name, FLIGHT_ORDER.name, FLIGHT.name)
-    env = trial_environment(Exports(spark, folder), *tables, schema=BASELINE)
-    with env.change("define the customer orders view") as draft:
-        draft.define(CUSTOMER_ORDERS)
-    release.deploy(env)
+    return release.release_status(_deployed(spark, folder)).drop("description")
+
+
+def undo_release(spark: SparkSession, folder: str, down_to: str = "004") -> DataFrame:
+    """Deploy the release, undo it down to a version, and give the state of every version."""
+    env = _deployed(spark, folder)
+    release.undo(env, down_to)
     return release.release_status(env).drop("description")
 
 
@@ -189,7 +192,7 @@ def merge_drifted_orders(spark: SparkSession, folder: str) -> DataFrame:
     """All orders after upserting the drifted environment's newest valid rows."""
     exports = Exports(spark, folder)
     env = trial_environment(exports, FLIGHT_ORDER.name, CUSTOMER_ACCOUNT.name, FLIGHT.name)
-    with env.change("merge the drifted orders") as draft:
+    with scratch_scope(spark), env.change("merge the drifted orders") as draft:
         drifted.merge_copy(draft, exports.read_as_found(DRIFTED_ORDERS), FLIGHT_ORDER.name)
     return env.read(FLIGHT_ORDER.name)
 
@@ -255,3 +258,12 @@ def copy_orders_through_database(
     table = table or f"{FLIGHT_ORDER.name}_{uuid.uuid4().hex[:12]}"
     database.write(Exports(spark, folder).read(FLIGHT_ORDER.name), FLIGHT_ORDER, table)
     return database.read(spark, FLIGHT_ORDER, table)
+
+
+def _deployed(spark: SparkSession, folder: str) -> Environment:
+    tables = (CUSTOMER_ACCOUNT.name, FLIGHT_ORDER.name, FLIGHT.name)
+    env = trial_environment(Exports(spark, folder), *tables, schema=BASELINE)
+    with env.change("define the customer orders view") as draft:
+        draft.define(CUSTOMER_ORDERS)
+    release.deploy(env)
+    return env

@@ -156,7 +156,7 @@ def _attempt(env: Environment, migration: Migration) -> bool:
 
 def _record(draft: Draft, migration: Migration, state: str, bad_rows: int = 0) -> None:
     subject = migration.step.subject
-    row_count = draft.read(subject).count() if subject and state != UNDONE else None
+    row_count = draft.read(subject).count() if subject in _declared_objects(draft) else None
     entry = (draft.manifest.version + 1, migration.version, state, row_count, bad_rows)
     draft.append(RELEASE_HISTORY, literal_rows(draft.spark, [entry], RELEASE_HISTORY.ddl))
 

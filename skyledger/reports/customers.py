@@ -146,6 +146,7 @@ def loyalty_points(customers: DataFrame, orders: DataFrame, programs: DataFrame)
     spend = money_or_zero(F.col("qualifying_spend"))
     highest_first = sorted(PROGRAM_THRESHOLDS, key=PROGRAM_THRESHOLDS.get, reverse=True)
     program = F.coalesce(*(F.when(spend >= PROGRAM_THRESHOLDS[p], p) for p in highest_first))
+    points = F.floor(F.col("base_points") * F.col("points_multiplier")).cast("bigint")
     return (
         customers.join(earned, "customer_id", "left")
         .fillna(0, ["qualifying_orders", "base_points"])
@@ -158,6 +159,6 @@ def loyalty_points(customers: DataFrame, orders: DataFrame, programs: DataFrame)
             "qualifying_orders",
             spend.alias("qualifying_spend"),
             "base_points",
-            F.floor(F.col("base_points") * F.col("points_multiplier")).cast("bigint").alias("points"),
+            points.alias("points"),
         )
     )

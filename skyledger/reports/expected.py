@@ -161,7 +161,8 @@ SELECT order_id, promotion_id, discount_percentage,
        ::DECIMAL(10,2) AS promoted_amount
 FROM flight_order LEFT JOIN (FROM promotions WHERE discount_percentage > 0)
   ON order_date::DATE BETWEEN start_date AND end_date
-QUALIFY 1 = row_number() OVER (PARTITION BY order_id ORDER BY discount_percentage DESC, promotion_id)
+QUALIFY row_number() OVER (
+    PARTITION BY order_id ORDER BY discount_percentage DESC, promotion_id) = 1
 """
 
 _NOTE = r"(?s)^Discount (.{1,20}) applied with (-?\d\d?\.\d\d|)% off\.$"

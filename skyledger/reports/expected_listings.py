@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from skyledger.plans.expected import CONVERTED_DRIFTED_ORDERS
 from skyledger.schema.expected import calls, less_percent
-from skyledger.writes.expected import CONVERTED_DRIFTED_ORDERS
 
 STORED_ORDERS = "SELECT * FROM flight_order"
 

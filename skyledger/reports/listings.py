@@ -39,7 +39,9 @@ def timetable(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def orders_with_status(spark: SparkSession, folder: str, status: str | None = "Pending") -> DataFrame:
+def orders_with_status(
+    spark: SparkSession, folder: str, status: str | None = "Pending"
+) -> DataFrame:
     """The orders with exactly this status. Null matches nothing, not even null."""
     return read_table(spark, folder, "flight_order").where(F.col("status") == F.lit(status))
 

@@ -19,10 +19,12 @@ REQUIRED_SETTINGS = {
 }
 
 # One customer or flight can hold a third of a table, so splitting a skewed join is worth an extra
-# shuffle. A value that the session already has wins.
+# shuffle. Spark splits only joins whose sides are both freshly shuffled, which is why a union must
+# not pass its partitioning on. A value that the session already has wins.
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schema.spec import TableSpec
+from skyledger.schema.spec import ColumnSpec, TableSpec
 from skyledger.session import is_local
 from skyledger.sources.files import Location
 from skyledger.sources.scratch import new_scratch_path
@@ -23,11 +23,16 @@ class IncompleteCopy(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A database's address, how hard it may be worked, and JDBC options such as the user."""
+    """A database's address, how hard it may be worked, and JDBC options such as the user.
+
+    A database whose timestamps have no time zone confuses the hour that repeats when clocks go
+    back. For such a one, `instants_as_micros` stores microseconds since 1970 instead.
+    """
 
     url: str = field(repr=False)
     connections: int = 8
     rows_per_trip: int = 10_000
+    instants_as_micros: bool = False
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write(self, rows: DataFrame, spec: TableSpec, table: str) -> None:
@@ -37,7 +42,8 @@ class Database:
         just after committing runs again and doubles its rows. Hence the copy is counted, and the
         table that this call made is filled afresh if the count is off.
         """
-        spread = rows.select(spec.names).repartition(self.connections, spec.key)
+        columns = [self._outgoing(column) for column in spec.columns]
+        spread = rows.select(columns).repartition(self.connections, spec.key)
         expected = rows.count()
         for attempt in range(WRITE_ATTEMPTS):
             writer = spread.write.format("jdbc").options(url=self.url, **self.options)
@@ -61,7 +67,16 @@ class Database:
                 upperBound=high,
                 numPartitions=self.connections,
             )
-        return reader.load().select([F.col(c.name).cast(c.spark_type) for c in spec.columns])
+        return reader.load().select([self._incoming(column) for column in spec.columns])
+
+    def _outgoing(self, column: ColumnSpec) -> Column:
+        as_number = self.instants_as_micros and column.type == "timestamp"
+        return F.unix_micros(column.name).alias(column.name) if as_number else F.col(column.name)
+
+    def _incoming(self, column: ColumnSpec) -> Column:
+        if self.instants_as_micros and column.type == "timestamp":
+            return F.timestamp_micros(column.name).alias(column.name)
+        return F.col(column.name).cast(column.spark_type)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, **self.options)
@@ -85,4 +100,4 @@ def session_database(spark: SparkSession) -> Database:
     path = folder.uri.removeprefix("file:")
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
-    return Database(f"jdbc:derby:{path}/data;create=true")
+    return Database(f"jdbc:derby:{path}/data;create=true", instants_as_micros=True)

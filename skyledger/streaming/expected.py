@@ -20,6 +20,8 @@ SELECT date_trunc('hour', called_at) AS hour_start, procedure_name, count(*) AS
 FROM procedure_calls GROUP BY ALL
 """
 
+STREAM_PROCEDURE_CALLS = batch.REPLAY_PROCEDURE_CALLS
+
 STREAM_ORDER_STATUS = f"""
 SELECT order_id, if(seq IS NULL, status, new_status) AS status, seq AS last_seq
 FROM flight_order LEFT JOIN {batch.LAST_STATUS_CALLS} USING (order_id)

@@ -29,7 +29,7 @@ class StreamJob:
 
     name: str
     source: TableSpec
-    apply: Callable[[Draft, DataFrame], object]
+    apply: Callable[[Draft, DataFrame], None]
     result: Callable[[Snapshot], DataFrame]
     prepare: Callable[[Draft], None]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.schema.tables import LINKED_TABLES
 from skyledger.sources.exports import Exports
 from skyledger.sources.trial import trial_environment
 from skyledger.streaming import cancellations, sessions, summaries, tables, traffic
@@ -22,6 +23,11 @@ def stream_call_rates(spark: SparkSession, folder: str) -> DataFrame:
     return _follow(spark, folder, traffic.CALL_RATES)
 
 
+def stream_procedure_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every streamed call, with all five procedures applied together."""
+    return _follow(spark, folder, tables.ALL_CALLS, *LINKED_TABLES)
+
+
 def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's status as kept current from the status calls, and the call that set it."""
     return _follow(spark, folder, tables.ORDER_STATUS, "flight_order")

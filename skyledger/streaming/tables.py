@@ -63,7 +63,7 @@ def _call_outcomes(stored: Snapshot) -> DataFrame:
 
 
 ALL_CALLS = StreamJob(
-    "all_calls",
+    "procedure_calls",
     PROCEDURE_CALLS,
     apply=apply_calls,
     result=_call_outcomes,

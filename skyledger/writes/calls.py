@@ -6,7 +6,7 @@ batch it comes in: a late call rewinds its flight or order and runs the calls af
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,17 +24,17 @@ from skyledger.writes.screening import Visible, new_rows, number_new_rows
 Decided = Mapping[Procedure, DataFrame]
 
 
-def apply_calls(draft: Draft, log: DataFrame, only: Sequence[Procedure] | None = None) -> Decided:
+def apply_calls(draft: Draft, log: DataFrame, only: Sequence[Procedure] = ()) -> None:
     """Apply the logged calls that haven't been applied yet, to all procedures or `only` some.
 
-    Changes the tables, quarantines refused calls and journals all of them. Returns the decided
-    calls by procedure, or nothing if all were known.
+    Changes the tables, quarantines refused calls and journals all of them.
     """
     stored = draft.snapshot()
     calls = unseen_writes(log.where(calls_any(*only)) if only else log, stored, CALL_JOURNAL)
     if stored.has(CALL_JOURNAL.name) and calls.isEmpty():
-        return {}
-    visible = Visible(stored)
+        return
+    procedures = only or PROCEDURES
+    visible = visible_to_calls(stored, calls, procedures)
 
     def settle(procedure: Procedure) -> DataFrame:
         decided = decide_calls(calls, procedure, visible)
@@ -42,10 +42,17 @@ def apply_calls(draft: Draft, log: DataFrame, only: Sequence[Procedure] | None =
             return number_new_rows(decided, stored, procedure.appends_to)
         return decided
 
-    procedures = only or PROCEDURES
     decided = dict(zip(procedures, in_parallel(stored.spark, settle, procedures)))
     record_calls(draft, calls, decided, visible)
-    return decided
+
+
+def visible_to_calls(
+    stored: Snapshot, calls: DataFrame, procedures: Iterable[Procedure]
+) -> Visible:
+    """The stored tables, with those that the calls update cut down to the rows they name."""
+    visible = Visible(stored)
+    in_parallel(stored.spark, lambda table: visible.narrow(table, calls), _updated(procedures))
+    return visible
 
 
 def decide_calls(calls: DataFrame, procedure: Procedure, visible: Visible) -> DataFrame:
@@ -93,7 +100,7 @@ def _overtaken_calls(own: DataFrame, procedure: Procedure, stored: Snapshot) ->
 
 def record_calls(draft: Draft, calls: DataFrame, decided: Decided, visible: Visible) -> None:
     """Write decided and numbered calls to their tables, the journal and the quarantine."""
-    for table in sorted({p.updates.table for p in decided if p.updates}):
+    for table in _updated(decided):
         draft.upsert(draft.spec(table), _updated_rows(table, decided, visible))
     for procedure, own in decided.items():
         if procedure.appends_to:
@@ -130,6 +137,10 @@ def _revise(draft: Draft, revisited: DataFrame, procedures: Sequence[Procedure])
             draft.delete(spec, ids)
 
 
+def _updated(procedures: Iterable[Procedure]) -> list[str]:
+    return sorted({procedure.updates.table for procedure in procedures if procedure.updates})
+
+
 def _updated_rows(table: str, decided: Decided, visible: Visible) -> DataFrame:
     """The rows of a table that calls changed, each column from its last applied call."""
     key = visible.stored.spec(table).key

@@ -121,7 +121,8 @@ def _appended(table: str, values: str, source: str) -> str:
 
 APPLY_DISCOUNT_AUDIT = _appended(
     "order_audit_log",
-    "order_id, called_at, concat('Discount ', code, ' applied with ', discount_percentage, '% off.')",
+    "order_id, called_at, "
+    "concat('Discount ', code, ' applied with ', discount_percentage, '% off.')",
     f"{_DECIDED_DISCOUNTS} WHERE reason IS NULL",
 )
 
@@ -179,7 +180,8 @@ def _decided_inserts(table: str, sees_new_parents: bool = False) -> str:
         if column.required:
             nulls.append(f"s.{name} IS NULL")
         if column.parent:
-            absent = f"s.{name} IS NOT NULL AND s.{name} NOT IN (SELECT {name} FROM {column.parent})"
+            stored_ids = f"SELECT {name} FROM {column.parent}"
+            absent = f"s.{name} IS NOT NULL AND s.{name} NOT IN ({stored_ids})"
             if sees_new_parents:
                 earlier = f"FROM new_{column.parent} p WHERE p.{name} = s.{name} AND p.seq < s.seq"
                 absent += f" AND NOT EXISTS ({earlier})"
@@ -240,30 +242,3 @@ UNION ALL
 SELECT 'loyalty_program', *, NULL
 FROM (VALUES (1, 'Silver', 1.00), (2, 'Gold', 1.50), (3, 'Platinum', 2.00))
 """
-
-# The drifted orders in the declared types, with a flag for each value that was lost on the way.
-CONVERTED_DRIFTED_ORDERS = f"""(
-    SELECT row_no, order_id, customer_id, flight_id,
-           new_date AS order_date, new_status AS status, new_total AS total_amount,
-           d.order_date IS NOT NULL AND new_date IS NULL AS bad_date,
-           d.status IS NOT NULL AND new_status IS NULL AS bad_status,
-           d.total_amount IS NOT NULL AND new_total IS NULL AS bad_total,
-           NOT (bad_date OR bad_status OR bad_total) AS fits,
-           (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM customer_account))
-           AND (flight_id IS NULL OR flight_id IN (SELECT flight_id FROM flight)) AS has_parents
-    FROM (
-        SELECT *, {read_as("order_date", "timestamp")} AS new_date,
-               {read_as("status", "varchar(20)")} AS new_status,
-               try_cast(round(total_amount::DECIMAL(24,4), 2) AS DECIMAL(10,2)) AS new_total
-        FROM drifted_orders
-    ) d
-)"""
-
-ADOPT_FOREIGN_ORDERS = _appended(
-    "flight_order",
-    "customer_id, flight_id, order_date, status, total_amount, NULL",
-    f"""(
-        SELECT *, row_no AS seq FROM {CONVERTED_DRIFTED_ORDERS} WHERE order_id IS NOT NULL
-        QUALIFY row_no = max(row_no) OVER (PARTITION BY order_id)
-    ) ANTI JOIN flight_order USING (order_id) WHERE fits AND has_parents""",
-)

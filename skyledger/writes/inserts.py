@@ -42,7 +42,7 @@ def insert_rows(
     return numbered.select("seq", "reason", "new_id")
 
 
-def run_inserts(draft: Draft, log: DataFrame, only: Sequence[str] | None = None) -> None:
+def run_inserts(draft: Draft, log: DataFrame, only: Sequence[str] = ()) -> None:
     """Run the logged inserts that haven't run yet, for all tables or `only` some.
 
     Accepted rows are appended, refused statements quarantined, and both journaled.

@@ -15,7 +15,7 @@ from skyledger.operators.slicing import Slicing
 from skyledger.session import in_parallel
 from skyledger.sources.environment import Draft, Snapshot
 from skyledger.sources.scratch import materialize
-from skyledger.writes.calls import decide_calls, record_calls
+from skyledger.writes.calls import decide_calls, record_calls, visible_to_calls
 from skyledger.writes.inserts import decide_statements, insertable_tables, record_statements
 from skyledger.writes.journal import (
     APPLIED,
@@ -25,7 +25,7 @@ from skyledger.writes.journal import (
     unseen_writes,
 )
 from skyledger.writes.procedures import PROCEDURES
-from skyledger.writes.screening import Visible, number_new_rows
+from skyledger.writes.screening import number_new_rows
 from skyledger.writes.statements import resolve_names
 
 
@@ -43,7 +43,8 @@ def merge_timelines(statements: DataFrame, calls: DataFrame) -> DataFrame:
     steady = materialize(running(clocks, per_log, effective_at=greatest(F.col("clock"))))
 
     is_call = F.col("is_call")
-    overall = Slicing.sample(steady, [], [F.unix_micros("effective_at"), is_call.cast("int"), "seq"])
+    order = [F.unix_micros("effective_at"), is_call.cast("int"), "seq"]
+    overall = Slicing.sample(steady, [], order)
     latest_call = greatest(F.when(is_call, F.col("seq")))
     return running(steady, overall, position=total(F.lit(1)), after_call=latest_call).drop("clock")
 
@@ -65,7 +66,7 @@ def apply_both_logs(draft: Draft, statement_log: DataFrame, call_log: DataFrame)
     shared = {procedure.appends_to: procedure for procedure in PROCEDURES if procedure.appends_to}
     inserts = decide_statements(statements, specs, stored, unnumbered=shared)
     placed = timeline.where(~F.col("is_call")).select("seq", "after_call")
-    visible = Visible(stored)
+    visible = visible_to_calls(stored, calls, PROCEDURES)
     for spec in specs:
         if spec.name not in shared:
             visible.add(spec, inserts[spec.name].join(placed, "seq"), visible_after="after_call")

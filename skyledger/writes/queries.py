@@ -7,15 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.merge import latest_per_key, union_all
+from skyledger.operators.merge import union_all
 from skyledger.schema.spec import TableSpec
 from skyledger.schema.tables import BASELINE, DECLARED, LINKED_TABLES, PERCENTAGE, STORED_TABLES
 from skyledger.sources.environment import Environment
 from skyledger.sources.exports import Exports
+from skyledger.sources.scratch import scratch_scope
 from skyledger.sources.trial import trial_environment
 from skyledger.writes import procedures
 from skyledger.writes.calls import apply_calls, with_call_counts
-from skyledger.writes.inserts import insert_rows, run_inserts, statements_with_rows
+from skyledger.writes.inserts import run_inserts, statements_with_rows
 from skyledger.writes.interleave import apply_both_logs, timeline_with_fates
 from skyledger.writes.journal import CALL_JOURNAL, REJECTED_CALLS, STATEMENT_JOURNAL
 from skyledger.writes.seeds import seed_lookups
@@ -26,7 +27,7 @@ def replay_procedure_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the whole call log, and say of each call if it was applied, ignored or rejected."""
     exports = Exports(spark, folder)
     env = trial_environment(exports, *LINKED_TABLES)
-    with env.change("apply calls") as draft:
+    with scratch_scope(spark), env.change("apply calls") as draft:
         apply_calls(draft, exports.read("procedure_calls"))
     return env.read(CALL_JOURNAL.name).select("seq", "procedure_name", "outcome")
 
@@ -75,7 +76,8 @@ def add_maintenance_log(spark: SparkSession, folder: str) -> DataFrame:
 def record_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """The feedback table with one review per accepted call."""
     tables = ("customer_account", "customer_feedback")
-    return _after_calls(spark, folder, procedures.RECORD_FEEDBACK, *tables).read("customer_feedback")
+    env = _after_calls(spark, folder, procedures.RECORD_FEEDBACK, *tables)
+    return env.read("customer_feedback")
 
 
 def refresh_customer_orders_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +97,7 @@ def run_insert_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole insert log, and give each statement's new id or the rule that it broke."""
     exports = Exports(spark, folder)
     env = trial_environment(exports, *STORED_TABLES)
-    with env.change("run inserts") as draft:
+    with scratch_scope(spark), env.change("run inserts") as draft:
         run_inserts(draft, exports.read("insert_statements"))
     return env.read(STATEMENT_JOURNAL.name).select("seq", "table_name", "reason", "new_id")
 
@@ -115,19 +117,6 @@ def insert_flights(spark: SparkSession, folder: str) -> DataFrame:
     return _inserted(spark, folder, "flight")
 
 
-def adopt_foreign_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """All orders after inserting, under new ids, those that only the other environment has."""
-    exports = Exports(spark, folder)
-    env = trial_environment(exports, "flight_order", "customer_account", "flight")
-    keyed = exports.read_as_found("drifted_orders").where(F.col("order_id").isNotNull())
-    newest = latest_per_key(keyed, ["order_id"], "row_no")
-    foreign = newest.join(env.read("flight_order"), "order_id", "left_anti")
-    rows = foreign.withColumnRenamed("row_no", "seq").drop("order_id", "booking_channel")
-    with env.change("adopt foreign orders") as draft:
-        insert_rows(draft, "flight_order", rows)
-    return env.read("flight_order")
-
-
 def replay_write_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Apply both logs interleaved by time, and list every write in that order with its fate."""
     exports = Exports(spark, folder)
@@ -140,7 +129,7 @@ def replay_write_logs(spark: SparkSession, folder: str) -> DataFrame:
 def seed_lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The loyalty programs and discount codes after inserting the standing ones."""
     env = trial_environment(Exports(spark, folder), "discount_code")
-    with env.change("seed lookup tables") as draft:
+    with scratch_scope(spark), env.change("seed lookup tables") as draft:
         seed_lookups(draft)
 
     def listing(table: str, label: str, amount: str, *more: str) -> DataFrame:
@@ -169,7 +158,7 @@ def _after_calls(
 ) -> Environment:
     exports = Exports(spark, folder)
     env = trial_environment(exports, *tables, schema=schema)
-    with env.change(f"apply {procedure.name} calls") as draft:
+    with scratch_scope(spark), env.change(f"apply {procedure.name} calls") as draft:
         if procedure.appends_to:
             draft.create(schema[procedure.appends_to])
         apply_calls(draft, exports.read("procedure_calls"), only=[procedure])
@@ -192,6 +181,6 @@ def _seat_balances(spark: SparkSession, folder: str, schema: Mapping[str, TableS
 def _inserted(spark: SparkSession, folder: str, table: str, *parents: str) -> DataFrame:
     exports = Exports(spark, folder)
     env = trial_environment(exports, table, *parents)
-    with env.change(f"insert into {table}") as draft:
+    with scratch_scope(spark), env.change(f"insert into {table}") as draft:
         run_inserts(draft, exports.read("insert_statements"), only=[table])
     return statements_with_rows(env, table)

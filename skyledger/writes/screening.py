@@ -26,15 +26,23 @@ class Visible:
     def __init__(self, stored: Snapshot):
         self.stored = stored
         self._inserted: dict[str, DataFrame] = {}
+        self._narrowed: dict[str, DataFrame] = {}
 
     def add(self, spec: TableSpec, numbered: DataFrame, visible_after: str = "seq") -> None:
         """Show each new row to the writes whose `seq` is above its `visible_after`, if not null."""
         after = F.col(visible_after).alias("_visible_after")
         self._inserted[spec.name] = new_rows(numbered, spec, after)
 
+    def narrow(self, table: str, writes: DataFrame) -> None:
+        """Fetch the stored rows whose key the writes name, so that the table is scanned once."""
+        key = self.stored.spec(table).key
+        named = writes.select(key).distinct()
+        self._narrowed[table] = materialize(self.stored.read(table).join(named, key, "left_semi"))
+
     def rows(self, table: str) -> DataFrame:
-        """The table once all inserts of the batch are done."""
-        stored = self.stored.read(table).withColumn("_visible_after", F.lit(None).cast("bigint"))
+        """The table, or what it was narrowed to, once all inserts of the batch are done."""
+        stored = self._narrowed[table] if table in self._narrowed else self.stored.read(table)
+        stored = stored.withColumn("_visible_after", F.lit(None).cast("bigint"))
         return union_all([stored, self._inserted[table]]) if table in self._inserted else stored
 
     def lookup(

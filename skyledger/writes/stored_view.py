@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.conversion import convert
+from skyledger.operators.merge import latest_per_key
 from skyledger.schema.spec import TableSpec
 from skyledger.schema.tables import CUSTOMER_ACCOUNT, FLIGHT_ORDER
 from skyledger.schema.views import CUSTOMER_ORDERS
 from skyledger.sources.environment import Draft
 from skyledger.sources.scratch import materialize
 from skyledger.writes.calls import apply_calls
+from skyledger.writes.journal import APPLIED, CALL_JOURNAL
 from skyledger.writes.procedures import UPDATE_ORDER_STATUS, calls_any
 
 CUSTOMER_ORDERS_COPY = TableSpec(
@@ -34,14 +37,16 @@ def refresh_customer_orders(draft: Draft, log: DataFrame) -> DataFrame:
 
     Returns those rows of the copy, with their `old_status` and `new_status`.
     """
-    copy = draft.read(CUSTOMER_ORDERS_COPY.name).withColumnRenamed("status", "old_status")
     apply_calls(draft, log, only=[UPDATE_ORDER_STATUS])
-    called = log.where(calls_any(UPDATE_ORDER_STATUS)).select("order_id").distinct()
-    current = draft.read(FLIGHT_ORDER.name).join(called, "order_id", "left_semi")
-    changed = materialize(
-        copy.join(current.select("order_id", F.col("status").alias("new_status")), "order_id").where(
-            ~F.col("old_status").eqNullSafe(F.col("new_status"))
-        )
+    applied = draft.read(CALL_JOURNAL.name).where(
+        calls_any(UPDATE_ORDER_STATUS)
+        & (F.col("outcome") == APPLIED)
+        & (F.col("seq") >= log.select(F.min("seq")).scalar())
     )
+    stored_status = convert(F.col("new_status"), "string", FLIGHT_ORDER.column("status")).value
+    calls = applied.select("order_id", "seq", stored_status.alias("new_status"))
+    copy = draft.read(CUSTOMER_ORDERS_COPY.name).withColumnRenamed("status", "old_status")
+    called = copy.join(latest_per_key(calls, ["order_id"], "seq"), "order_id")
+    changed = materialize(called.where(~F.col("old_status").eqNullSafe(F.col("new_status"))))
     draft.upsert(CUSTOMER_ORDERS_COPY, changed.withColumnRenamed("new_status", "status"))
     return changed

@@ -33,10 +33,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
             f'round("{name}", 9)' if kind == "DOUBLE" else f'"{name}"::VARCHAR'
             for name, kind in actual
         )
-        surplus, missing = (
-            connection.sql(f"SELECT {values} FROM {a} EXCEPT ALL SELECT {values} FROM {b}").fetchall()
-            for a, b in (("actual", "expected"), ("expected", "actual"))
-        )
+        got, wanted = f"SELECT {values} FROM actual", f"SELECT {values} FROM expected"
+        surplus = connection.sql(f"{got} EXCEPT ALL {wanted}").fetchall()
+        missing = connection.sql(f"{wanted} EXCEPT ALL {got}").fetchall()
         assert not surplus and not missing, (
             f"{len(surplus)} surplus rows, such as {sorted(surplus, key=str)[:3]}; "
             f"{len(missing)} missing rows, such as {sorted(missing, key=str)[:3]}"

@@ -36,13 +36,22 @@ CODES = {
     "": "33.33",
     "a\nb applied with 1": "5.00",
 }
+CALLED_CODES = [*CODES, *["TEN", "UP", "ten"] * 3, "OLD", "OPEN", "new1", "?", None]
+PROMOTED_PERCENTAGES = ["10", "10", "50", "0", "-5"]
+PHONES = ["555 0100", "(555)0100", "555010", "５５５0100", "5550199"]
 SEAT_CHANGES = [-1, -1, -2, -4, 1, 2, 3, 0, 30, -40, None, 2**31 - 1, -(2**31)]
 
 # Per type: literals that fit, and literals that are awkward or don't.
 LITERALS = {
-    "int": (["1", "3", " 5 ", "+004"], ["0", "-1", "6", "2147483648", "1.0", "３", "", "1\n", "1e1"]),
+    "int": (
+        ["1", "3", " 5 ", "+004"],
+        ["0", "-1", "6", "2147483648", "1.0", "３", "", "1\n", "1e1"],
+    ),
     "decimal": (["12.345", "7", "-0.004"], ["99.995", "99999999.995", "-2.5", ".5", "5.", "1,5"]),
-    "date": (["2024-02-29", " 1582-10-10 ", "0001-01-01"], ["2023-02-29", "0000-01-01", "2024-2-1"]),
+    "date": (
+        ["2024-02-29", " 1582-10-10 ", "0001-01-01"],
+        ["2023-02-29", "0000-01-01", "2024-2-1"],
+    ),
     "timestamp": (
         ["2024-02-03", "2024-03-01 07:05", " 9999-12-31 23:59:59 ", "2024-02-01 12:00:00"],
         ["2024-02-03 24:00", "2024-02-03T07:05", "2024-02-03 07:05:60", "2024-02-30 07:05", "now"],
@@ -85,7 +94,7 @@ class Maker:
             "last_name": self.pick(["Øst", "Lee"]),
             "email": self.pick([email, email.upper(), "", "É" + email, "é" + email]) + padding,
             "date_of_birth": self.maybe(date(1900, 1, self.random.randint(1, 5))),
-            "phone": self.maybe(self.pick(["555 0100", "(555)0100", "555010", "５５５0100", "5550199"])),
+            "phone": self.maybe(self.pick(PHONES)),
             "address": self.maybe("1 Test Row\nNowhere"),
         }
 
@@ -151,7 +160,7 @@ class Maker:
             "procedure_name": self.pick(updates * 5 + others * 2 + ["Apply_Discount"]),
             **{column: self.key(column) for column in IDS},
             "new_status": self.pick(NEW_STATUSES),
-            "code": self.pick([*CODES, *["TEN", "UP", "ten"] * 3, "OLD", "OPEN", "new1", "?", None]),
+            "code": self.pick(CALLED_CODES),
             "seat_change": self.pick(SEAT_CHANGES),
             "rating": self.maybe(self.random.randint(0, 6)),
             "comments": text,
@@ -178,7 +187,7 @@ class Maker:
         values = [self.literal(column) for column in columns]
         if self.chance(0.15):
             # The last name has a Kelvin sign, which only Unicode rules would lower to a k.
-            extra = [DECLARED[table].key, "colour", None, *names[:1], "ticKet_quantity"]
+            extra = [DECLARED[table].key, "colour", None, *names[:1], "tic\u212aet_quantity"]
             added = ([*names, self.pick(extra)], [*values, "1"])
             broken = [added, added, (names, values[1:]), (None, values), (names, None), ([], [])]
             names, values = self.pick(broken)
@@ -257,7 +266,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[Row]]:
                 "name": "sale",
                 "start_date": make.pick([at(days=n % 4 - 1).date()] * 5 + [date.min]),
                 "end_date": make.pick([at(days=n % 3 - 1).date()] * 5 + [date.max]),
-                "discount_percentage": make.maybe(Decimal(make.pick(["10", "10", "50", "0", "-5"]))),
+                "discount_percentage": make.maybe(Decimal(make.pick(PROMOTED_PERCENTAGES))),
             }
             for n in range(14)
         ],

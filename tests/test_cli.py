@@ -34,7 +34,7 @@ def test_load_deploy_repair_replay_and_publish(spark, sample, tmp_path, capsys):
     assert main(["repair", root, "quarantine"]) == 0
     assert main(["deploy", root]) == 0
     assert main(["replay", root, "--calls", calls, "--procedure", "update_order_status"]) == 0
-    assert main(["stream", root, "all_calls", calls]) == 0
+    assert main(["stream", root, "procedure_calls", calls]) == 0
     assert main(["publish", root]) == 0
 
     journal = Environment(spark, root).read("call_journal")
@@ -42,7 +42,8 @@ def test_load_deploy_repair_replay_and_publish(spark, sample, tmp_path, capsys):
     assert spark.table("staging_inventory.flight").where("available_seats <= 0").isEmpty()
     assert check_foreign_key(spark, root).isEmpty()
     capsys.readouterr()
-    assert main(["sql", root, "SELECT * FROM get_upcoming_flights('2024-02-01', '2025-01-01')"]) == 0
+    upcoming = "SELECT * FROM get_upcoming_flights('2024-02-01', '2025-01-01')"
+    assert main(["sql", root, upcoming]) == 0
     assert "available_seats" in capsys.readouterr().out
 
 

@@ -41,7 +41,8 @@ CASES = {
         "2024-02-01": at(),
         " 2024-02-01 07:05 ": at(hours=7, minutes=5),
         "2024-02-01 23:59:59": at(days=1, seconds=-1),
-        **dict.fromkeys(["2024-02-01 24:00", "2024-02-01T07:05", "2024-02-01 07", "now"], UNREADABLE),
+        "now": UNREADABLE,
+        **dict.fromkeys(["2024-02-01 24:00", "2024-02-01T07:05", "2024-02-01 07"], UNREADABLE),
     },
 }
 

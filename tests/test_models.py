@@ -81,7 +81,8 @@ def with_other_outcomes(tables):
     """The same tables with the values to be predicted changed from the cutoff on."""
 
     def changed(table, clock, **values):
-        return [row | values if row[clock] and row[clock] >= CUTOFF else row for row in tables[table]]
+        rows = tables[table]
+        return [row | values if row[clock] and row[clock] >= CUTOFF else row for row in rows]
 
     return tables | {
         "flight_order": changed("flight_order", "order_date", status="Cancelled"),

@@ -118,7 +118,8 @@ def test_identities_have_no_gaps_whatever_the_partitioning(spark, tiny_slices, p
 @few_examples
 @given(keyed_values, st.sampled_from([-4, 5, 2**31 - 1]))
 def test_seat_balances_equal_those_of_a_loop(spark, tiny_slices, changes, opening):
-    assert walked_in_spark(spark, changes, SEATS, opening) == walked_in_turn(changes, SEATS, opening)
+    expected = walked_in_turn(changes, SEATS, opening)
+    assert walked_in_spark(spark, changes, SEATS, opening) == expected
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.cli import named_queries
 from skyledger.reports import queries as reports
 from skyledger.schema import views
+from skyledger.schema.tables import CUSTOMER_ACCOUNT
 
 READ_ONLY = {
     name: query
@@ -51,18 +52,28 @@ def test_top_customers_are_cut_before_the_shuffle_by_airline(spark, sample, plan
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_the_join_on_a_hot_customer_is_split(spark, set_conf, plan_of):
+@pytest.fixture
+def hot_orders(spark, set_conf):
+    """Orders of which customer 7 has a third, under thresholds that make them count as large."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    number, blank = F.col("id"), F.lit("")
-    orders = spark.range(0, 300_000, 1, 8).withColumns(
+    number = F.col("id")
+    return spark.range(0, 300_000, 1, 8).withColumns(
         {"order_id": number, "customer_id": F.when(number % 3 == 0, 7).otherwise(number % 9_000)}
-        | dict.fromkeys(["order_date", "status", "total_amount"], blank)
-    )
-    customers = spark.range(9_000).withColumns(
-        {"customer_id": number, "first_name": blank, "last_name": blank}
+        | dict.fromkeys(["order_date", "status", "total_amount"], F.lit(""))
     )
-    view = spark.sql(views.CUSTOMER_ORDERS.query, flight_order=orders, customer_account=customers)
+
+
+@pytest.mark.parametrize("upserts", [0, 2])
+def test_the_join_on_a_hot_customer_is_split(spark, env, hot_orders, plan_of, upserts):
+    blanks = {column.name: F.lit(None) for column in CUSTOMER_ACCOUNT.value_columns}
+    customers = spark.range(9_000).toDF("customer_id").withColumns(blanks)
+    with env.change("store") as draft:
+        draft.append(CUSTOMER_ACCOUNT, customers)
+        for _ in range(upserts):
+            draft.upsert(CUSTOMER_ACCOUNT, customers)
+    stored = env.read(CUSTOMER_ACCOUNT.name)
+    view = spark.sql(views.CUSTOMER_ORDERS.query, flight_order=hot_orders, customer_account=stored)
     assert view.toArrow().num_rows == 300_000
     assert "skew=true" in plan_of(view)

@@ -30,14 +30,15 @@ from tests.comparing import assert_matches_sql, rows_of
 
 
 def baseline(env, seats=1):
-    tables = {"customer_account": [{}], "flight_order": [{}], "flight": [{"available_seats": seats}]}
-    with fill(env, BASELINE, **tables).change("define") as draft:
+    flights = [{"available_seats": seats}]
+    fill(env, BASELINE, customer_account=[{}], flight_order=[{}], flight=flights)
+    with env.change("define") as draft:
         draft.define(views.CUSTOMER_ORDERS)
     return env
 
 
 def states(env):
-    return [state for _, state in rows_of(release.release_status(env).select("version_no", "state"))]
+    return [version.state for version in sorted(release.release_status(env).collect())]
 
 
 def change_seats(env, seq, change):
@@ -122,7 +123,8 @@ def test_rows_from_before_and_after_a_new_column_read_as_one_table(spark, env):
         insert_rows(draft, "customer_account", newcomer)
     customers = env.read("customer_account")
     assert customers.columns == [*CUSTOMER_ACCOUNT.names, "join_date"]
-    assert rows_of(customers.select("customer_id", "join_date")) == [(1, None), (2, date(2024, 2, 2))]
+    joined = rows_of(customers.select("customer_id", "join_date"))
+    assert joined == [(1, None), (2, date(2024, 2, 2))]
 
     with env.change("drop and add again") as draft:
         migrations.ADD_JOIN_DATE.undo(draft)

@@ -134,8 +134,9 @@ def test_the_catalog_shows_the_version_that_was_last_registered(spark, bookings)
         draft.define(views.CUSTOMER_ORDERS)
         draft.define(views.CUSTOMER_FLIGHT_HISTORY)
     register_in_catalog(bookings)
+    order = frame(spark, "flight_order", [{"order_id": 9, "customer_id": 7}])
     with bookings.change("one more order") as draft:
-        draft.append(FLIGHT_ORDER, frame(spark, "flight_order", [{"order_id": 9, "customer_id": 7}]))
+        draft.append(FLIGHT_ORDER, order)
     assert spark.table("test_sales.customer_orders_view").count() == 4
 
     register_in_catalog(bookings)

@@ -33,6 +33,7 @@ def follow_in_pieces(spark, messy, inbox, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "procedure_calls",
         "order_status",
         "available_seats",
         "feedback_summary",
