@@ -166,8 +166,12 @@ def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the state of every migration."""
-    _show(release.release_status(Environment(spark, args.environment)).orderBy("version_no"))
+    """Show the state of every migration, and any changes that were made outside a release."""
+    env = Environment(spark, args.environment)
+    _show(release.release_status(env).orderBy("version_no"))
+    done = release.applied_versions(env)
+    for finding in release.find_drift(env, [m for m in migrations.RELEASE if m.version in done]):
+        print(f"drift: {finding}")
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -70,8 +70,8 @@ def run_balances(
 ) -> DataFrame:
     """Walk each key's changes in order, starting from its `opening` balance.
 
-    Adds `balance_before`, `proposed` (the balance that the change asks for) and `accepted`. Rows
-    that aren't `active`, or have no key, pass through without being accepted.
+    Adds `balance_before`, `proposed` (the balance that the change asks for), `accepted` and
+    `balance_after`. Rows that aren't `active`, or have no key, pass through without being accepted.
     """
     (key,) = slicing.keys
     steps = slicing.assign(changes).withColumns(
@@ -139,7 +139,8 @@ def _walked(steps: DataFrame, order: tuple[Column, ...], rule: BalanceRule) -> D
         .add("accepted", BooleanType())
     )
     in_order = steps.sortWithinPartitions("_key", "_slice", *order)
-    return in_order.mapInArrow(partial(_walk, rule), schema)
+    after = F.when(F.col("accepted"), F.col("proposed")).otherwise(F.col("balance_before"))
+    return in_order.mapInArrow(partial(_walk, rule), schema).withColumn("balance_after", after)
 
 
 def _starting_from(steps: DataFrame, starts: dict[SliceId, Balance], how: str) -> DataFrame:
@@ -160,7 +161,6 @@ def _settle_starts(steps: DataFrame, slicing: Slicing, rule: BalanceRule) -> dic
     busy = steps.where((F.col("_slice") > 0) & F.col("_key").isNotNull()).select(
         "_key", "_slice", "_start", "_amount", "_active", order.alias("_order")
     )
-    balance_after = F.when(F.col("accepted"), F.col("proposed")).otherwise(F.col("balance_before"))
     ends: dict[SliceId, dict[Balance, Balance]] = defaultdict(dict)
     openings: dict[int, Balance] = {}
 
@@ -168,8 +168,8 @@ def _settle_starts(steps: DataFrame, slicing: Slicing, rule: BalanceRule) -> dic
     while True:
         spread = trial.repartitionById(len(slicing.cuts), "_slice")
         walked = _walked(spread, (F.col("_order"),), rule)
-        outcomes = walked.groupBy("_key", "_slice", "_start").agg(F.max_by(balance_after, "_order"))
-        for key, number, start, end in outcomes.collect():
+        per_slice = walked.groupBy("_key", "_slice", "_start")
+        for key, number, start, end in per_slice.agg(F.max_by("balance_after", "_order")).collect():
             ends[key, number][start] = end
             openings.setdefault(key, start)
 

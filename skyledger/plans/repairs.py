@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,22 +135,20 @@ def reload_with_new_keys(
     Foreign keys among these tables are rewritten, and become null if their parent is unknown.
     Returns each table's new rows with their `old_id`.
     """
-
-    def renumber(spec: TableSpec) -> DataFrame:
-        rows = sources[spec].withColumnRenamed(spec.key, "old_id")
-        return materialize(assign_identity(rows, spec.key, ["old_id"]))
-
-    reloaded = dict(zip(sources, in_parallel(draft.spark, renumber, sources)))
-    maps = {
-        spec.name: rows.select("old_id", F.col(spec.key).alias("new_id"))
-        for spec, rows in reloaded.items()
-    }
-    for spec in sources:
+    reloaded: dict[TableSpec, DataFrame] = {}
+    maps: dict[str, DataFrame] = {}
+    for spec in chain.from_iterable(parents_first(sources)):
+        unkeyed = sources[spec].withColumnRenamed(spec.key, "old_id")
+        rows = assign_identity(unkeyed, spec.key, ["old_id"])
         for column in (column for column in spec.foreign_keys if column.parent in maps):
             parents = maps[column.parent].withColumnRenamed("old_id", column.name)
-            linked = reloaded[spec].join(parents, column.name, "left").drop(column.name)
-            reloaded[spec] = linked.withColumnRenamed("new_id", column.name)
-        draft.replace(spec, reloaded[spec])
+            linked = rows.join(parents, column.name, "left").drop(column.name)
+            rows = linked.withColumnRenamed("new_id", column.name)
+        # The old key is written along and then undeclared, so that the rows are written only once.
+        draft.replace(spec.with_column(ID_MAP.column("old_id")), rows)
+        reloaded[spec] = draft.read(spec.name)
+        draft.alter(spec)
+        maps[spec.name] = reloaded[spec].select("old_id", F.col(spec.key).alias("new_id"))
     labelled = (ids.withColumn("table_name", F.lit(table)) for table, ids in maps.items())
     draft.replace(ID_MAP, union_all(labelled))
     return reloaded

@@ -63,7 +63,7 @@ def unexplained_totals(orders: DataFrame, flights: DataFrame, audit: DataFrame)
         amount=to_hundredths(F.col("percentage")),
     )
     # A total that overflowed once cannot be explained by whatever came later.
-    final_cents = F.when(F.bool_and("accepted"), F.max_by("proposed", "audit_id"))
+    final_cents = F.when(F.bool_and("accepted"), F.max_by("balance_after", "audit_id"))
     discounted = walked.groupBy("order_id").agg(
         from_cents(final_cents).alias("discounted"), F.count("*").alias("entries")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.merge import latest_per_key, overlay
 from skyledger.schema.spec import Definition, TableSpec
-from skyledger.session import configure, in_parallel
+from skyledger.session import configure, side_by_side
 from skyledger.sources.files import Location
 from skyledger.sources.values import literal_rows
 
@@ -221,7 +221,7 @@ class Draft(Snapshot):
 
     def flush(self) -> None:
         """Run the writes that were put off."""
-        in_parallel(self.spark, lambda write: write(), self._pending)
+        side_by_side(self.spark, *self._pending)
         self._pending = []
 
     def _scan(self, ddl: str, folders: list[str], **options: str) -> DataFrame:
@@ -269,14 +269,13 @@ class Environment(Snapshot):
     @contextmanager
     def change(self, description: str) -> Iterator[Draft]:
         """Draft the next version, and publish it if the block ends well and changed anything."""
-        base = Snapshot(self.spark, self.root, self.manifest)
-        draft = Draft(base)
+        base, draft = self.manifest, Draft(self)
         yield draft
-        if draft.manifest == base.manifest:
+        if draft.manifest == base:
             return
         draft.flush()
         manifest = draft.manifest
-        manifest.version, manifest.description = base.manifest.version + 1, description
+        manifest.version, manifest.description = base.version + 1, description
         try:
             Location(self.spark, self._manifest_path(manifest.version)).publish_text(
                 json.dumps(asdict(manifest), indent=1)

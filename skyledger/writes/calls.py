@@ -30,7 +30,7 @@ def apply_calls(draft: Draft, log: DataFrame, only: Sequence[Procedure] = ()) ->
     Changes the tables, quarantines refused calls and journals all of them.
     """
     stored = draft.snapshot()
-    calls = unseen_writes(log.where(calls_any(*only)) if only else log, stored, CALL_JOURNAL)
+    calls = unseen_calls(log.where(calls_any(*only)) if only else log, stored)
     if stored.has(CALL_JOURNAL.name) and calls.isEmpty():
         return
     procedures = only or PROCEDURES
@@ -46,6 +46,10 @@ def apply_calls(draft: Draft, log: DataFrame, only: Sequence[Procedure] = ()) ->
     record_calls(draft, calls, decided, visible)
 
 
+def unseen_calls(log: DataFrame, stored: Snapshot) -> DataFrame:
+    return unseen_writes(log, stored, CALL_JOURNAL, picked_by="procedure_name")
+
+
 def visible_to_calls(
     stored: Snapshot, calls: DataFrame, procedures: Iterable[Procedure]
 ) -> Visible:
@@ -142,15 +146,17 @@ def _updated(procedures: Iterable[Procedure]) -> list[str]:
 
 
 def _updated_rows(table: str, decided: Decided, visible: Visible) -> DataFrame:
-    """The rows of a table that calls changed, each column from its last applied call."""
+    """The rows of a table that calls changed, each column as its last call left it."""
     key = visible.stored.spec(table).key
+    # A revisited call counts even if it is refused now, since its earlier effect has to go.
+    counts = (F.col("outcome") == APPLIED) | F.col("revisited")
     last_values, columns = [], {}
     for procedure, own in decided.items():
         if procedure.updates and procedure.updates.table == table:
             column, last = procedure.updates.column, f"_last_{procedure.name}"
             # Wrapped in a struct, which tells "set to null" from "not set".
             value = F.max_by(F.struct("new_value"), "seq").alias(last)
-            last_values.append(own.where(F.col("outcome") == APPLIED).groupBy(key).agg(value))
+            last_values.append(own.where(counts).groupBy(key).agg(value))
             was_set = F.col(last).isNotNull()
             columns[column] = F.when(was_set, F.col(last)["new_value"]).otherwise(F.col(column))
     changes = reduce(lambda left, right: left.join(right, key, "full_outer"), last_values)

@@ -51,7 +51,7 @@ def run_inserts(draft: Draft, log: DataFrame, only: Sequence[str] = ()) -> None:
     specs = [stored.spec(table) for table in only] if only else insertable_tables(stored)
     if only:
         log = log.where(targets_any(specs))
-    statements = unseen_writes(resolve_names(log, specs), stored, STATEMENT_JOURNAL)
+    statements = unseen_statements(log, specs, stored)
     if stored.has(STATEMENT_JOURNAL.name) and statements.isEmpty():
         return
     record_statements(draft, statements, decide_statements(statements, specs, stored))
@@ -63,6 +63,10 @@ def insertable_tables(stored: Snapshot) -> list[TableSpec]:
     return [spec for spec in specs if spec.namespace in BUSINESS_NAMESPACES]
 
 
+def unseen_statements(log: DataFrame, specs: Sequence[TableSpec], stored: Snapshot) -> DataFrame:
+    return unseen_writes(resolve_names(log, specs), stored, STATEMENT_JOURNAL, picked_by="target")
+
+
 def decide_statements(
     statements: DataFrame,
     specs: Sequence[TableSpec],

@@ -12,21 +12,19 @@ from pyspark.sql import functions as F
 from skyledger.operators.merge import union_all
 from skyledger.operators.running import greatest, running, total
 from skyledger.operators.slicing import Slicing
-from skyledger.session import in_parallel
+from skyledger.session import in_parallel, side_by_side
 from skyledger.sources.environment import Draft, Snapshot
 from skyledger.sources.scratch import materialize
-from skyledger.writes.calls import decide_calls, record_calls, visible_to_calls
-from skyledger.writes.inserts import decide_statements, insertable_tables, record_statements
-from skyledger.writes.journal import (
-    APPLIED,
-    CALL_JOURNAL,
-    REJECTED,
-    STATEMENT_JOURNAL,
-    unseen_writes,
+from skyledger.writes.calls import decide_calls, record_calls, unseen_calls, visible_to_calls
+from skyledger.writes.inserts import (
+    decide_statements,
+    insertable_tables,
+    record_statements,
+    unseen_statements,
 )
+from skyledger.writes.journal import APPLIED, CALL_JOURNAL, REJECTED, STATEMENT_JOURNAL
 from skyledger.writes.procedures import PROCEDURES
 from skyledger.writes.screening import number_new_rows
-from skyledger.writes.statements import resolve_names
 
 
 def merge_timelines(statements: DataFrame, calls: DataFrame) -> DataFrame:
@@ -55,28 +53,34 @@ def apply_both_logs(draft: Draft, statement_log: DataFrame, call_log: DataFrame)
     A call sees the orders, flights, customers and codes inserted before it. No insert depends on a
     call, so inserts are decided first; tables that both logs append to are numbered last.
     """
-    stored = draft.snapshot()
+    spark, stored = draft.spark, draft.snapshot()
     specs = insertable_tables(stored)
-    statements = unseen_writes(resolve_names(statement_log, specs), stored, STATEMENT_JOURNAL)
-    calls = unseen_writes(call_log, stored, CALL_JOURNAL)
-    timeline = materialize(merge_timelines(statements, calls))
-    if stored.has(STATEMENT_JOURNAL.name) and stored.has(CALL_JOURNAL.name) and timeline.isEmpty():
-        return timeline
+    statements, calls = side_by_side(
+        spark,
+        lambda: unseen_statements(statement_log, specs, stored),
+        lambda: unseen_calls(call_log, stored),
+    )
+    has_run = stored.has(STATEMENT_JOURNAL.name) and stored.has(CALL_JOURNAL.name)
+    if has_run and statements.isEmpty() and calls.isEmpty():
+        return merge_timelines(statements, calls)
 
     shared = {procedure.appends_to: procedure for procedure in PROCEDURES if procedure.appends_to}
-    inserts = decide_statements(statements, specs, stored, unnumbered=shared)
+    timeline, inserts, visible = side_by_side(
+        spark,
+        lambda: materialize(merge_timelines(statements, calls)),
+        lambda: decide_statements(statements, specs, stored, unnumbered=shared),
+        lambda: visible_to_calls(stored, calls, PROCEDURES),
+    )
     placed = timeline.where(~F.col("is_call")).select("seq", "after_call")
-    visible = visible_to_calls(stored, calls, PROCEDURES)
-    for spec in specs:
-        if spec.name not in shared:
-            visible.add(spec, inserts[spec.name].join(placed, "seq"), visible_after="after_call")
-    outcomes = in_parallel(stored.spark, lambda p: decide_calls(calls, p, visible), PROCEDURES)
+    for spec in (spec for spec in specs if spec.name not in shared):
+        visible.add(spec, inserts[spec.name].join(placed, "seq"), visible_after="after_call")
+    outcomes = in_parallel(spark, lambda each: decide_calls(calls, each, visible), PROCEDURES)
     decided = dict(zip(PROCEDURES, outcomes))
 
     def number_together(table: str) -> tuple[DataFrame, DataFrame]:
         return _number_together(inserts[table], decided[shared[table]], timeline, stored, table)
 
-    for table, numbered in zip(shared, in_parallel(stored.spark, number_together, shared)):
+    for table, numbered in zip(shared, in_parallel(spark, number_together, shared)):
         inserts[table], decided[shared[table]] = numbered
     record_statements(draft, statements, inserts)
     record_calls(draft, calls, decided, visible)

@@ -47,11 +47,14 @@ REJECTED_CALLS = replace(PROCEDURE_CALLS.with_column(REASON), name="rejected_cal
 REJECTED_STATEMENTS = replace(INSERT_STATEMENTS.with_column(REASON), name="rejected_statements")
 
 
-def unseen_writes(log: DataFrame, stored: Snapshot, *ledgers: TableSpec) -> DataFrame:
+def unseen_writes(
+    log: DataFrame, stored: Snapshot, *ledgers: TableSpec, picked_by: str | None = None
+) -> DataFrame:
     """One copy of each write whose `seq` is in none of the ledgers.
 
     Ledgers are written roughly in `seq` order, so limiting them to the batch's range lets Parquet
-    skip all but their recent files.
+    skip all but their recent files. Likewise the result is sorted by the column that callers will
+    pick writes by.
     """
     writes = log.distinct()
     kept = [stored.read(ledger.name) for ledger in ledgers if stored.has_files(ledger.name)]
@@ -59,4 +62,4 @@ def unseen_writes(log: DataFrame, stored: Snapshot, *ledgers: TableSpec) -> Data
         in_range = F.col("seq").between(*log.agg(F.min("seq"), F.max("seq")).first())
         for ledger in kept:
             writes = writes.join(ledger.where(in_range).select("seq"), "seq", "left_anti")
-    return materialize(writes)
+    return materialize(writes.sortWithinPartitions(picked_by) if picked_by else writes)

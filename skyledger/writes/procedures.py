@@ -1,7 +1,7 @@
 """The five stored procedures, each deciding a whole batch of its calls at once.
 
 Deciding adds `outcome` and `reason`. A procedure that updates a column adds the `new_value` that
-each call would store, and one that appends adds `new_row`.
+each call leaves there, and one that appends adds `new_row`.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def _decide_seat_changes(calls: DataFrame, visible: Visible) -> DataFrame:
         *calls.columns,
         *_fate(reason, flight.isNull()),
         "balance_before",
-        proposed.try_cast("int").alias("new_value"),
+        F.col("balance_after").cast("int").alias("new_value"),
     )
 
 
@@ -114,7 +114,7 @@ def _decide_discounts(calls: DataFrame, visible: Visible) -> DataFrame:
         *calls.columns,
         *_fate(reason),
         "balance_before",
-        from_cents(F.col("proposed")).alias("new_value"),
+        from_cents(F.col("balance_after")).alias("new_value"),
         F.when(reason.isNull(), audit_row).alias("new_row"),
     )
 
