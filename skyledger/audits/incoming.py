@@ -46,6 +46,7 @@ def missing_values(log: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 def misfit_literals(log: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Each literal that is too long, unreadable or too large, with that `problem`."""
+    # One row per declared column, so the schema bounds the broadcast.
     declared = literal_rows(
         log.sparkSession,
         [(spec.name, column.name, column.type) for spec in specs for column in spec.value_columns],
@@ -62,7 +63,7 @@ def misfit_literals(log: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         for kind, column in one_per_type.items()
     )
     return (
-        cells.join(declared, ["table_name", "column_name"], "left")
+        cells.join(F.broadcast(declared), ["table_name", "column_name"], "left")
         # Generated, so that the filter doesn't get its own copy of every conversion.
         .withColumn("problem", F.explode(F.array(F.coalesce(*problems))))
         .where(F.col("problem").isNotNull())

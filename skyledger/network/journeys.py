@@ -39,7 +39,7 @@ def earliest_arrivals(flights: DataFrame, origin: str | None, start: datetime) -
     )
 
     boarded = timetable.where(F.col("departure_city") == origin)
-    reached = boarded.select("arrival_city", arrival).limit(0)
+    reached = boarded.select("arrival_city", arrival).where(F.lit(False))
     while True:
         merged = materialize(
             union_all([boarded, reached.withColumn("known", arrival)])

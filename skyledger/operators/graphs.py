@@ -51,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     at least halves the graph every second pass.
     """
     remaining = materialize(_downhill(links))
-    forests = [remaining.toDF("node", "root").limit(0)]
+    forests = [remaining.toDF("node", "root").where(F.lit(False))]
     while not remaining.isEmpty():
         hooks = remaining.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
         forests.append(_flatten(materialize(hooks)))

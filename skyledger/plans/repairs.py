@@ -14,9 +14,7 @@ from skyledger.operators.identity import assign_identity
 from skyledger.operators.merge import union_all
 from skyledger.schema.spec import ColumnSpec, TableSpec, parents_first
 from skyledger.schema.tables import JOIN_DATE
-from skyledger.session import in_parallel
 from skyledger.sources.environment import Draft, Snapshot
-from skyledger.sources.scratch import materialize
 
 # The spellings that the maintenance view counts and the maintenance procedure writes.
 MAINTENANCE_STATUSES = ("completed", "pending")

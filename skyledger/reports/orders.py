@@ -49,14 +49,15 @@ def discount_usage(audit: DataFrame, codes: DataFrame) -> DataFrame:
 def unexplained_totals(orders: DataFrame, flights: DataFrame, audit: DataFrame) -> DataFrame:
     """The orders whose total isn't fare times quantity less the audited discounts, in turn."""
     list_price = (F.col("price") * F.col("ticket_quantity")).try_cast(MONEY)
+    # Used twice with the same columns and filters, so Spark can reuse its shuffle.
     priced = (
-        orders.where(F.col("ticket_quantity").isNotNull())
+        orders.where(F.col("ticket_quantity").isNotNull() & F.col("order_id").isNotNull())
         .join(flights, "flight_id")
         .select("order_id", "total_amount", list_price.alias("list_price"))
     )
     entries = discount_entries(audit).select("order_id", "audit_id", "percentage")
     walked = run_balances(
-        entries.join(priced.drop("total_amount"), "order_id"),
+        entries.join(priced, "order_id"),
         balance_slicing(audit.where(F.col("order_id").isNotNull()), "order_id", "audit_id"),
         BalanceRule(less_percentage, -MAX_CENTS, MAX_CENTS, allows_null=True),
         opening=to_hundredths(F.col("list_price")),

@@ -86,6 +86,7 @@ def _watch(draft: Draft, batch: DataFrame) -> None:
     )
     nearby = materialize(
         stored.read(WATCHED_CALLS.name)
+        .where(called_at >= spans.select(F.min(first) - LOOK_BACK).scalar())
         .join(spans, "order_id")
         .where(called_at.between(first - LOOK_BACK, last + LOOK_BACK))
         .select(WATCHED_CALLS.names)

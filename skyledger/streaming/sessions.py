@@ -42,13 +42,12 @@ def add_orders(draft: Draft, orders: DataFrame) -> None:
         draft.replace(SESSIONS, _join_up(pieces))
         return
 
-    spans = pieces.groupBy("customer_id").agg(
-        (F.min("session_start") - SESSION_GAP).alias("low"),
-        (F.max("session_end") + SESSION_GAP).alias("high"),
-    )
+    low, high = F.min("session_start") - SESSION_GAP, F.max("session_end") + SESSION_GAP
+    spans = materialize(pieces.groupBy("customer_id").agg(low.alias("low"), high.alias("high")))
     nearby = materialize(
         draft.read(SESSIONS.name)
-        .join(materialize(spans), "customer_id")
+        .where(F.col("session_end") >= spans.select(F.min("low")).scalar())
+        .join(spans, "customer_id")
         .where((F.col("session_end") >= F.col("low")) & (F.col("session_start") <= F.col("high")))
         .select(*SESSIONS.names, F.lit(0).alias("is_new"))
     )

@@ -33,9 +33,10 @@ class Target(NamedTuple):
 
 @dataclass(frozen=True)
 class Procedure:
-    """How a procedure's calls are decided, and what the applied ones change."""
+    """What a procedure takes, how its calls are decided, and what the applied ones change."""
 
     name: str
+    arguments: tuple[str, ...]
     decide: Callable[[DataFrame, Visible], DataFrame]
     updates: Target | None = None
     appends_to: str | None = None
@@ -182,21 +183,36 @@ def _allowed_range(
 
 
 UPDATE_ORDER_STATUS = Procedure(
-    "update_order_status", _decide_statuses, updates=Target("flight_order", "status")
+    "update_order_status",
+    ("order_id", "new_status"),
+    _decide_statuses,
+    updates=Target("flight_order", "status"),
 )
 UPDATE_AVAILABLE_SEATS = Procedure(
-    "update_available_seats", _decide_seat_changes, updates=Target("flight", "available_seats")
+    "update_available_seats",
+    ("flight_id", "seat_change"),
+    _decide_seat_changes,
+    updates=Target("flight", "available_seats"),
 )
 APPLY_DISCOUNT = Procedure(
     "apply_discount",
+    ("order_id", "code"),
     _decide_discounts,
     updates=Target("flight_order", "total_amount"),
     appends_to="order_audit_log",
 )
 ADD_MAINTENANCE_LOG = Procedure(
-    "add_maintenance_log", _decide_maintenance, appends_to="maintenance_log"
+    "add_maintenance_log",
+    ("flight_id", "description"),
+    _decide_maintenance,
+    appends_to="maintenance_log",
+)
+RECORD_FEEDBACK = Procedure(
+    "record_feedback",
+    ("customer_id", "rating", "comments"),
+    _decide_feedback,
+    appends_to="customer_feedback",
 )
-RECORD_FEEDBACK = Procedure("record_feedback", _decide_feedback, appends_to="customer_feedback")
 
 PROCEDURES = (
     UPDATE_ORDER_STATUS,

@@ -17,6 +17,7 @@ from skyledger.writes import procedures
 from skyledger.writes.calls import apply_calls
 from skyledger.writes.inserts import insert_rows, run_inserts
 from skyledger.writes.interleave import apply_both_logs, timeline_with_fates
+from skyledger.writes.requests import CallRefused, call_procedure
 from skyledger.writes.seeds import seed_lookups
 from skyledger.writes.stored_view import (
     CUSTOMER_ORDERS_COPY,
@@ -159,6 +160,20 @@ def test_a_stopped_run_publishes_nothing_and_reruns_apply_each_call_once(env, mo
     assert reopened.read("order_audit_log").count() == 1
 
 
+def test_a_strict_batch_of_direct_calls_is_all_or_nothing(env):
+    with_codes(env, "100", TEN=Decimal(10))
+    arguments = [(1, 1, "TEN"), (2, 1, "ELEVEN")]
+    requests = literal_rows(env.spark, arguments, "seq int, order_id int, code string")
+    with pytest.raises(CallRefused, match="call 2 .* invalid_code"), env.change("all") as draft:
+        call_procedure(draft, procedures.APPLY_DISCOUNT, requests, as_of=START, strict=True)
+    assert column(env, "flight_order", "total_amount") == [(100,)]
+
+    with env.change("whichever are valid") as draft:
+        outcomes = call_procedure(draft, procedures.APPLY_DISCOUNT, requests, as_of=START)
+    assert rows_of(outcomes) == [(1, "applied", None), (2, "rejected", "invalid_code")]
+    assert column(env, "flight_order", "total_amount") == [(90,)]
+
+
 def test_a_child_may_follow_its_new_parent_but_not_precede_it(env):
     fill(env, customer_account=[{"customer_id": 4, "email": "a"}], customer_feedback=[])
     person = {"first_name": "", "last_name": ""}
