@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.models.features import carrier, clamp, hours_between, with_features
 from skyledger.network.routes import CITY_PAIR, direct_distances
+from skyledger.sources.scratch import materialize
 
 # A middling flight. Measuring from it keeps a length and its square from moving together.
 TYPICAL_KILOMETRES = 1_500
@@ -29,7 +30,8 @@ def expected_fares(flights: DataFrame, routes: DataFrame, cutoff: datetime) -> D
     if lowest is None:
         return priced.select("flight_id", "price", F.lit(0.0).alias("predicted_price"))
 
-    described = with_features(priced.join(direct_distances(routes), CITY_PAIR, "left"), _features())
+    distances = materialize(direct_distances(routes))
+    described = with_features(priced.join(distances, CITY_PAIR, "left"), _features())
     learner = LinearRegression(regParam=1e-3, maxIter=40, tol=1e-4)
     scored = learner.fit(described.where(is_past)).transform(described.where(~is_past))
     fare = F.exp(clamp(F.col("prediction"), lowest, highest))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import ascii_lower
 from skyledger.operators.graphs import connected_components, with_roots
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
@@ -16,24 +17,9 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     """Each customer with the lowest id and the size of the group of accounts linked to theirs.
 
     Accounts are linked by an email that differs only in padding or case, or by the same birth date
-    and phone digits. An account is tied only to the lowest one that shares a trait with it, so a
-    placeholder phone on a million accounts makes a million links, not every pair of them.
+    and phone digits.
     """
-    email = ascii_lower(F.trim("email"))
-    digits = F.regexp_replace("phone", "[^0-9]+", "")
-    birth = F.col("date_of_birth").cast("string")
-    candidates = F.array(
-        F.when(email != "", F.concat(F.lit("email "), email)),
-        F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(birth, F.lit(" phone "), digits)),
-    )
-    traits = customers.select("customer_id", F.explode(candidates).alias("trait")).dropna()
-    shared = materialize(
-        traits.groupBy("trait")
-        .agg(F.min("customer_id").alias("dst"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
-    )
-    links = traits.join(shared, "trait").select(F.col("customer_id").alias("src"), "dst")
-    roots = connected_components(links)
+    roots = connected_components(_links(_traits(customers)))
     others = materialize(roots.groupBy("root").agg(F.count("*").alias("others")))
     return (
         with_roots(customers.select("customer_id"), "customer_id", roots)
@@ -44,3 +30,28 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
             (F.zeroifnull("others") + 1).alias("group_size"),
         )
     )
+
+
+def _traits(customers: DataFrame) -> DataFrame:
+    email = ascii_lower(F.trim("email"))
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
+    birth = F.col("date_of_birth").cast("string")
+    candidates = F.array(
+        F.when(email != "", F.concat(F.lit("email "), email)),
+        F.when(F.length(digits) >= MIN_PHONE_DIGITS, F.concat(birth, F.lit(" phone "), digits)),
+    )
+    return customers.select("customer_id", F.explode(candidates).alias("trait")).dropna()
+
+
+def _links(traits: DataFrame) -> DataFrame:
+    """Join the accounts that share a trait with one link each, instead of one per pair.
+
+    A placeholder phone can be on millions of accounts. So a trait's accounts are dealt into lots,
+    each is linked to the lowest of its lot, and only those are linked to the lowest of all.
+    """
+    lot = F.pmod(F.xxhash64("src"), F.lit(shuffle_partitions(traits.sparkSession)))
+    accounts = traits.withColumnRenamed("customer_id", "src")
+    in_lots = accounts.withColumn("dst", F.min("src").over(Window.partitionBy("trait", lot)))
+    lowest = in_lots.where("src = dst")
+    across_lots = lowest.withColumn("dst", F.min("src").over(Window.partitionBy("trait")))
+    return in_lots.unionByName(across_lots)

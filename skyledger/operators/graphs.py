@@ -142,7 +142,8 @@ def _collapse(links: DataFrame, roots: DataFrame) -> DataFrame:
 def _flatten(forest: DataFrame) -> DataFrame:
     """Point every node straight at the top of its tree, halving the depth with each pass."""
     while True:
-        jumped = forest.join(forest.toDF("root", "above"), "root", "left")
-        if jumped.where(F.col("above").isNotNull()).isEmpty():
+        upper = forest.toDF("root", "above")
+        if upper.join(forest.select("root").distinct(), "root", "left_semi").isEmpty():
             return forest
+        jumped = forest.join(upper, "root", "left")
         forest = materialize(jumped.select("node", F.coalesce("above", "root").alias("root")))

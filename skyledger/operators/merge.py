@@ -1,4 +1,4 @@
-"""Combine and compare keyed versions of a table."""
+"""Combine and compare keyed tables."""
 
 from __future__ import annotations
 
@@ -29,6 +29,16 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], newest: str) -> DataFra
     return latest.select(*keys, "_latest.*")
 
 
+def parents_with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join that survives a very busy parent.
+
+    Spark cannot split the right side of a left join, so this is an inner join, which it can split,
+    plus the childless parents.
+    """
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return union_all([parents.join(children, key), childless])
+
+
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str], deleted: str) -> DataFrame:
     """Replace, add or, where `deleted` is true, remove whole rows. One change per key."""
     untouched = rows.join(changes.select(*keys), list(keys), "left_anti")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import union_all
@@ -42,6 +42,15 @@ def load_exports(
                 Define(definition).apply(draft)
 
 
+def row_count(member: TableSpec | Definition) -> Column:
+    """Count a table's or view's rows.
+
+    A view is counted by its key. Without that column, a hot customer's rows would all be alike and
+    compress so well that Spark wouldn't see the skew in the view's join.
+    """
+    return F.count(member.key if isinstance(member, Definition) else "*")
+
+
 def take_stock(stored: Snapshot) -> DataFrame:
     """One row per table and view, with its namespace, kind, and numbers of columns and rows."""
     members = [(table.spec, "table") for table in stored.manifest.tables.values()]
@@ -54,7 +63,7 @@ def take_stock(stored: Snapshot) -> DataFrame:
             F.lit(member.name).alias("object_name"),
             F.lit(kind).alias("object_kind"),
             F.lit(len(rows.columns)).alias("column_count"),
-            F.count("*").alias("row_count"),
+            row_count(member).alias("row_count"),
         )
 
     return union_all(line(member, kind) for member, kind in members)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.conform import MISSING, RETYPED, compare_schema
 from skyledger.operators.merge import latest_per_key
+from skyledger.plans.baseline import row_count
 from skyledger.plans.migrations import BASELINE_VERSION, RELEASE, Migration
 from skyledger.plans.steps import RowsInTheWay, Schema
 from skyledger.schema.spec import ColumnSpec, TableSpec
@@ -155,9 +156,9 @@ def _attempt(env: Environment, migration: Migration) -> bool:
 
 
 def _record(draft: Draft, migration: Migration, state: str, bad_rows: int = 0) -> None:
-    subject = migration.step.subject
-    row_count = draft.read(subject).count() if subject in _declared_objects(draft) else None
-    entry = (draft.manifest.version + 1, migration.version, state, row_count, bad_rows)
+    subject = _declared_objects(draft).get(migration.step.subject)
+    rows = draft.read(subject.name).agg(row_count(subject)).first()[0] if subject else None
+    entry = (draft.manifest.version + 1, migration.version, state, rows, bad_rows)
     draft.append(RELEASE_HISTORY, literal_rows(draft.spark, [entry], RELEASE_HISTORY.ddl))
 
 

@@ -14,6 +14,7 @@ from skyledger.functions.bookings import discount_note, is_unexpired
 from skyledger.functions.conversion import convert
 from skyledger.functions.money import percent_off
 from skyledger.functions.times import fixed_now
+from skyledger.operators.merge import parents_with_children
 from skyledger.schema.calendar import AS_OF, SCORED_FROM
 from skyledger.schema.tables import FLIGHT_ORDER, RATING_RANGE
 from skyledger.sources.exports import Exports
@@ -66,9 +67,8 @@ def orders_with_flights(spark: SparkSession, folder: str) -> DataFrame:
 def customers_with_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer with each of their reviews, or once with nulls if they wrote none."""
     customers, feedback = read_tables(spark, folder, "customer_account", "customer_feedback")
-    return customers.join(feedback, "customer_id", "left").select(
-        "customer_id", "last_name", "feedback_id", "rating"
-    )
+    listed = parents_with_children(customers, feedback, "customer_id")
+    return listed.select("customer_id", "last_name", "feedback_id", "rating")
 
 
 def flights_per_service(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,10 +123,14 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Definition:
-    """A view, or a table function if it has `parameters`. Tables appear as `{name}` in `query`."""
+    """A view, or a table function if it has `parameters`.
+
+    Tables appear as `{name}` in `query`. `key` is the never-null column that tells its rows apart.
+    """
 
     name: str
     namespace: str
+    key: str
     query: str
     parameters: str | None = None
 

@@ -11,6 +11,7 @@ from skyledger.schema.spec import Definition
 CUSTOMER_ORDERS = Definition(
     "customer_orders_view",
     "sales",
+    "order_id",
     """
     SELECT customer_id, first_name, last_name, order_id, order_date, status, total_amount
     FROM {flight_order} JOIN {customer_account} USING (customer_id)
@@ -20,6 +21,7 @@ CUSTOMER_ORDERS = Definition(
 CUSTOMER_ORDERS_WITH_TICKETS = Definition(
     "customer_orders_view",
     "sales",
+    "order_id",
     """
     SELECT customer_id, first_name, last_name, order_id, order_date, status, total_amount,
            ticket_quantity
@@ -30,6 +32,7 @@ CUSTOMER_ORDERS_WITH_TICKETS = Definition(
 CUSTOMER_FEEDBACK_SUMMARY = Definition(
     "customer_feedback_summary",
     "customers",
+    "customer_id",
     """
     WITH reviews AS (
         SELECT customer_id, avg(rating) AS average_rating, count(feedback_id) AS entries
@@ -45,6 +48,7 @@ CUSTOMER_FEEDBACK_SUMMARY = Definition(
 FLIGHT_MAINTENANCE_STATUS = Definition(
     "flight_maintenance_status",
     "inventory",
+    "flight_id",
     """
     WITH work AS (
         SELECT flight_id, count(log_id) AS entries,
@@ -62,6 +66,7 @@ FLIGHT_MAINTENANCE_STATUS = Definition(
 CUSTOMER_FLIGHT_HISTORY = Definition(
     "get_customer_flight_history",
     "sales",
+    "order_id",
     """
     SELECT order_id, airline, departure_city, arrival_city, order_date, status, total_amount
     FROM {flight_order} JOIN {flight} USING (flight_id)
@@ -74,6 +79,7 @@ CUSTOMER_FLIGHT_HISTORY = Definition(
 UPCOMING_FLIGHTS = Definition(
     "get_upcoming_flights",
     "inventory",
+    "flight_id",
     """
     SELECT flight_id, airline, departure_city, arrival_city, departure_time, arrival_time, price,
            available_seats

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.cli import named_queries
+from skyledger.operators.merge import parents_with_children
 from skyledger.reports import queries as reports
 from skyledger.schema import views
 from skyledger.schema.tables import CUSTOMER_ACCOUNT
@@ -77,3 +78,10 @@ def test_the_join_on_a_hot_customer_is_split(spark, env, hot_orders, plan_of, up
     view = spark.sql(views.CUSTOMER_ORDERS.query, flight_order=hot_orders, customer_account=stored)
     assert view.toArrow().num_rows == 300_000
     assert "skew=true" in plan_of(view)
+
+
+def test_a_left_join_to_a_hot_customers_rows_is_split(spark, hot_orders, plan_of):
+    customers = spark.range(-5, 9_000).toDF("customer_id")
+    joined = parents_with_children(customers, hot_orders, "customer_id")
+    assert joined.toArrow().num_rows == 300_000 + 3_000 + 5
+    assert "skew=true" in plan_of(joined)

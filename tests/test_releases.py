@@ -16,7 +16,7 @@ from skyledger.plans.preflight import write_check_report
 from skyledger.plans.rehearsal import clean, rehearse
 from skyledger.plans.steps import AddColumn, Define, RowsInTheWay, Step
 from skyledger.schema import views
-from skyledger.schema.spec import ColumnSpec
+from skyledger.schema.spec import ColumnSpec, TableSpec
 from skyledger.schema.tables import BASELINE, CUSTOMER_ACCOUNT, DECLARED, FLIGHT, FLIGHT_ORDER
 from skyledger.sources.environment import Environment
 from skyledger.sources.exports import Exports
@@ -47,6 +47,13 @@ def change_seats(env, seq, change):
         apply_calls(draft, frame(env.spark, "procedure_calls", calls), [UPDATE_AVAILABLE_SEATS])
 
 
+def test_the_release_leads_from_the_baseline_to_the_declared_schema():
+    schema = BASELINE
+    for migration in migrations.RELEASE:
+        schema = migration.step.declare(schema)
+    assert {name: spec for name, spec in schema.items() if isinstance(spec, TableSpec)} == DECLARED
+
+
 def test_a_stopped_load_is_finished_without_loading_anything_twice(spark, env, sample, monkeypatch):
     publish = Location.publish_text
 
