@@ -68,7 +68,7 @@ def run_balances(
     amount: Column,
     active: Column | bool = True,
 ) -> DataFrame:
-    """Walk each key's changes in order, starting from its `opening` balance.
+    """Walk each key's changes in order, from an `opening` balance that all its rows agree on.
 
     Adds `balance_before`, `proposed` (the balance that the change asks for), `accepted` and
     `balance_after`. Rows that aren't `active`, or have no key, pass through without being accepted.

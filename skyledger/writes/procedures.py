@@ -21,7 +21,7 @@ from skyledger.operators.balances import BalanceRule, balance_slicing, less_perc
 from skyledger.operators.constraints import first_broken
 from skyledger.schema.spec import TableSpec
 from skyledger.writes.journal import APPLIED, IGNORED, REJECTED
-from skyledger.writes.screening import Visible, screen
+from skyledger.writes.screening import Visible, screen, sees
 
 SMALLEST_INT, LARGEST_INT = -(2**31), 2**31 - 1
 
@@ -49,7 +49,7 @@ def _decide_statuses(calls: DataFrame, visible: Visible) -> DataFrame:
     found = visible.lookup(calls, "flight_order", F.col("order_id"), "order")
     reason = F.when(status.problem.isNotNull(), "type")
     return found.select(
-        *calls.columns, *_fate(reason, F.col("order").isNull()), status.value.alias("new_value")
+        *calls.columns, *_fate(reason, ~sees(F.col("order"))), status.value.alias("new_value")
     )
 
 
@@ -64,7 +64,7 @@ def _decide_seat_changes(calls: DataFrame, visible: Visible) -> DataFrame:
         BalanceRule(operator.add, low, high, allows_null=False),
         opening=_opening(flight["available_seats"]),
         amount=F.col("seat_change"),
-        active=flight.isNotNull(),
+        active=sees(flight),
     )
     reason = first_broken(
         {
@@ -75,7 +75,7 @@ def _decide_seat_changes(calls: DataFrame, visible: Visible) -> DataFrame:
     )
     return walked.select(
         *calls.columns,
-        *_fate(reason, flight.isNull()),
+        *_fate(reason, ~sees(flight)),
         "balance_before",
         F.col("balance_after").cast("int").alias("new_value"),
     )
@@ -88,20 +88,20 @@ def _decide_discounts(calls: DataFrame, visible: Visible) -> DataFrame:
     terms, order, has_order_id = F.col("terms"), F.col("order"), F.col("order_id").isNotNull()
     fetch = ["discount_percentage", "expiry_date"]
     coded = visible.lookup(calls, "discount_code", F.col("code"), "terms", fetch, by="code")
-    is_valid = is_unexpired(terms["expiry_date"], F.col("called_at"))
+    is_valid = sees(terms) & is_unexpired(terms["expiry_date"], F.col("called_at"))
     walked = run_balances(
         visible.lookup(coded, "flight_order", F.col("order_id"), "order", ["total_amount"]),
         balance_slicing(calls, "order_id", "seq"),
         BalanceRule(less_percentage, low, high, allows_null=True),
         opening=_opening(to_hundredths(order["total_amount"])),
         amount=to_hundredths(terms["discount_percentage"]),
-        active=is_valid & order.isNotNull(),
+        active=is_valid & sees(order),
     )
     reason = first_broken(
         {
-            "invalid_code": terms.isNull(),
+            "invalid_code": ~sees(terms),
             "expired_code": ~is_valid,
-            "unknown_order": has_order_id & order.isNull(),
+            "unknown_order": has_order_id & ~sees(order),
             OVERFLOW: has_order_id & ~F.col("accepted"),
         }
     )

@@ -56,15 +56,18 @@ class Visible:
     ) -> DataFrame:
         """Add the struct `into`, from the row whose key or unique column `by` equals `value`.
 
-        It is null if the write sees no such row.
+        The row may be one that is inserted only after the write; `sees` tells.
         """
         by = by or self.stored.spec(table).key
-        targets = self.rows(table).select(
-            F.col(by).alias("_match"), "_visible_after", F.struct(by, *fetch).alias(into)
-        )
-        after = F.col("_visible_after")
-        matches = (value == F.col("_match")) & (after.isNull() | (after < F.col("seq")))
-        return writes.join(targets, matches, "left").drop("_match", "_visible_after")
+        found = F.struct("_visible_after", *fetch).alias(into)
+        targets = self.rows(table).select(F.col(by).alias("_match"), found)
+        return writes.join(targets, value == F.col("_match"), "left").drop("_match")
+
+
+def sees(found: Column) -> Column:
+    """Whether a lookup found a row that exists by the time of the write."""
+    after = found["_visible_after"]
+    return found.isNotNull() & (after.isNull() | (after < F.col("seq")))
 
 
 def screen(
@@ -89,7 +92,7 @@ def screen(
     for column in spec.foreign_keys:
         parent = f"_parent_by_{column.name}"
         offered = visible.lookup(offered, column.parent, row[column.name], parent)
-        dangling.append(row[column.name].isNotNull() & F.col(parent).isNull())
+        dangling.append(row[column.name].isNotNull() & ~sees(F.col(parent)))
 
     reason = first_broken(
         {

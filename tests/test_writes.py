@@ -24,7 +24,7 @@ from skyledger.writes.stored_view import (
     refresh_customer_orders,
     store_customer_orders,
 )
-from tests.building import START, at, call, fill, frame, insert
+from tests.building import START, at, call, fill, frame, insert, write_exports
 from tests.comparing import rows_of
 from tests.messy import messy_tables
 from tests.one_at_a_time import Database, interleaved
@@ -84,6 +84,27 @@ def test_both_logs_leave_every_table_as_a_plain_loop_would(spark, messy, tiny_sl
     assert env.manifest.version == published
 
 
+def test_calls_on_a_new_row_count_only_from_its_insert_on(spark, tmp_path):
+    flight = dict.fromkeys(["airline", "departure_city", "arrival_city"], "x")
+    flight |= dict.fromkeys(["departure_time", "arrival_time"], "2024-03-01")
+    statements = [
+        insert(1, "flight", price="1", available_seats="5", **flight),
+        insert(2, "flight_order", total_amount="100"),
+        insert(3, "discount_code", code="TEN", discount_percentage="10", expiry_date="2024-03-01"),
+    ]
+    too_early = [each | {"called_at": at(hours=-1)} for each in (seats(1, -1), discount(2, "TEN"))]
+    calls = [*too_early, seats(3, -2), discount(4, "TEN")]
+    folder = write_exports(tmp_path, insert_statements=statements, procedure_calls=calls)
+
+    exports = Exports(spark, folder)
+    env = trial_environment(exports, *STORED_TABLES)
+    with env.change("both logs") as draft:
+        apply_both_logs(draft, *exports.read_all("insert_statements", "procedure_calls"))
+    assert column(env, "flight", "available_seats") == [(3,)]
+    assert column(env, "flight_order", "total_amount") == [(90,)]
+    assert column(env, "rejected_calls", "seq", "reason") == [(2, "invalid_code")]
+
+
 def test_the_baseline_schema_lets_a_flight_be_oversold(env):
     fill(env, BASELINE, flight=[{"available_seats": 5}])
     make_calls(env, seats(1, -3), seats(2, -4), seats(3, 1))
