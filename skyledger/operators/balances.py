@@ -82,13 +82,16 @@ def run_balances(
             "_active": F.lit(active) & F.col(key).isNotNull(),
         }
     )
+    # Not the key itself: after a join on it Spark would skip this shuffle, and then be free to
+    # split or broadcast that join, which scatters a key's rows.
+    lane = F.xxhash64("_key", "_slice")
     if slicing.splits_a_group:
         steps = materialize(steps)
         steps = _starting_from(steps, _settle_starts(steps, slicing, rule), "left")
         # A busy key's rows compress so well that Spark would otherwise reunite its slices.
-        spread = steps.repartition(shuffle_partitions(steps.sparkSession), "_key", "_slice")
+        spread = steps.repartition(shuffle_partitions(steps.sparkSession), lane)
     else:
-        spread = steps.repartition("_key")
+        spread = steps.repartition(lane)
     walked = _walked(spread, slicing.order, rule)
     return walked.drop("_key", "_slice", "_start", "_amount", "_active")
 

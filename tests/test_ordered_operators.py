@@ -140,6 +140,17 @@ def test_a_busy_key_settles_in_few_passes(spark, tiny_slices, monkeypatch, rule,
     assert len(passes) <= 6
 
 
+def test_a_key_stays_together_when_spark_replans_the_join_before_the_walk(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    bookings = spark.range(0, 4_000, 1, 8).withColumn("key", F.col("id") % 50)
+    flights = spark.range(50).toDF("key").withColumn("seats", F.lit(11))
+    slicing = balance_slicing(bookings, "key", "id")
+    walked = run_balances(bookings.join(flights, "key"), slicing, SEATS, F.col("seats"), F.lit(-1))
+    assert walked.where("accepted").count() == 50 * 10
+
+
 @pytest.mark.parametrize(
     ("cents", "percentage", "expected"),
     [(1005, 1000, 905), (905, 1000, 815), (-1005, 1000, -905), (1, 5000, 1), (1, 5001, 0)],
