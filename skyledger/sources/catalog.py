@@ -60,29 +60,27 @@ def register_in_catalog(env: Environment) -> None:
 
 def _register_table(env: Environment, stored: StoredTable) -> None:
     spark, name = env.spark, catalog_name(env, stored.spec)
+    location = _text(_one_location(env, stored))
     if spark.catalog.tableExists(name):
         # Dropping an external table leaves its files alone; any other kind isn't ours to drop.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    location = _text(_one_location(env, stored))
     spark.sql(f"CREATE TABLE {name} ({stored.spec.ddl}) USING parquet LOCATION {location}")
 
 
 def _one_location(env: Environment, stored: StoredTable) -> str:
     """A catalog table has one location, so several folders become one glob."""
-    if not stored.folders:
-        empty = Location(env.spark, f"{env.root}/{stored.spec.namespace}/{stored.spec.name}/empty")
-        empty.make_folder()
-        return empty.uri
     if len(stored.folders) == 1:
         return stored.folders[0]
-    shared = stored.folders[0]
-    while not all(folder.startswith(f"{shared}/") for folder in stored.folders):
-        shared, slash, _ = shared.rpartition("/")
-        if not slash:
-            raise ValueError(f"{stored.spec.name} spans file systems; compact it first")
-    return f"{shared}/{{{','.join(folder[len(shared) + 1 :] for folder in stored.folders)}}}"
+    home = env.table_folder(stored.spec)
+    if not stored.folders:
+        Location(env.spark, f"{home}/empty").make_folder()
+        return f"{home}/empty"
+    if not all(folder.startswith(f"{home}/") for folder in stored.folders):
+        raise ValueError(f"{stored.spec.name} lies in several places; compact it first")
+    names = ",".join(folder.removeprefix(f"{home}/") for folder in stored.folders)
+    return f"{home}/{{{names}}}"
 
 
 def _define(

@@ -81,6 +81,9 @@ class Snapshot:
     def spec(self, table: str) -> TableSpec:
         return self._stored(table).spec
 
+    def table_folder(self, spec: TableSpec) -> str:
+        return f"{self.root}/{spec.namespace}/{spec.name}"
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view."""
         if view := self.manifest.definitions.get(name):
@@ -134,7 +137,8 @@ class Snapshot:
         spec = stored.spec
         if not spec.partitioned_by:
             return self._scan(spec.ddl, stored.folders)
-        return self._scan(spec.ddl, stored.folders, basePath=self._home(spec)).select(spec.names)
+        rows = self._scan(spec.ddl, stored.folders, basePath=self.table_folder(spec))
+        return rows.select(spec.names)
 
     def _patched(self, stored: StoredTable) -> DataFrame:
         changes = self._scan(f"{stored.spec.ddl}, _deleted boolean, _patch int", stored.patches)
@@ -142,9 +146,6 @@ class Snapshot:
             return changes
         return latest_per_key(changes, stored.spec.keys, "_patch")
 
-    def _home(self, spec: TableSpec) -> str:
-        return f"{self.root}/{spec.namespace}/{spec.name}"
-
 
 class Draft(Snapshot):
     """The next version of an environment, invisible to others until it is published.
@@ -236,7 +237,7 @@ class Draft(Snapshot):
         expected: tuple[str, ...] = (),
     ) -> str:
         """Plan a write to a new folder. The `expected` subfolders exist even without rows."""
-        folder = f"{self._home(spec)}/write=v{self.manifest.version + 1}-{uuid.uuid4().hex}"
+        folder = f"{self.table_folder(spec)}/write=v{self.manifest.version + 1}-{uuid.uuid4().hex}"
 
         def write() -> None:
             rows.write.parquet(folder, partitionBy=partitioned_by)

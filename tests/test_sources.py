@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.plans.repairs import compact
@@ -170,6 +171,21 @@ def test_a_database_copy_keeps_odd_values_and_is_read_in_parallel(spark, databas
     assert copy.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_copy_that_got_rows_twice_is_written_afresh(spark, database, monkeypatch):
+    save, modes = DataFrameWriter.save, []
+
+    def save_twice_at_first(writer, mode):
+        modes.append(mode)
+        save(writer, mode=mode)
+        if len(modes) == 1:
+            save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    database.write(frame(spark, "flight_order", [{}]), FLIGHT_ORDER, "doubled")
+    assert modes == ["errorifexists", "overwrite"]
+    assert database.read(spark, FLIGHT_ORDER, "doubled").count() == 1
+
+
 def test_an_existing_database_table_is_not_overwritten(spark, database):
     database.write(frame(spark, "flight_order", []), FLIGHT_ORDER, "taken")
     with pytest.raises(Exception, match="already exists"):
