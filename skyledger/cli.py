@@ -31,6 +31,7 @@ from skyledger.streaming import follow
 from skyledger.streaming import queries as stream_queries
 from skyledger.streaming.jobs import STREAM_JOBS
 from skyledger.writes import queries as write_queries
+from skyledger.writes import stored_view
 from skyledger.writes.calls import apply_calls
 from skyledger.writes.inserts import run_inserts
 from skyledger.writes.interleave import apply_both_logs
@@ -127,6 +128,16 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
         _show_counts(env.read(STATEMENT_JOURNAL.name), "table_name", "reason")
 
 
+def _refresh_view(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply status calls to the orders and to a stored copy of the customer orders view."""
+    calls = read_declared(spark, args.calls, PROCEDURE_CALLS)
+    with Environment(spark, args.environment).change("refresh the stored view") as draft:
+        if not draft.has(stored_view.CUSTOMER_ORDERS_COPY.name):
+            stored_view.store_customer_orders(draft)
+        changed = stored_view.refresh_customer_orders(draft, calls)
+    _show(changed)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow the files that arrive in a folder, from where the job last stopped."""
     env, job = Environment(spark, args.environment), STREAM_JOBS[args.job]
@@ -180,6 +191,12 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
         REPAIRS[args.repair](draft)
 
 
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a hand-altered copy of a table in the declared types, as `<table>_migrated`."""
+    with Environment(spark, args.environment).change(f"migrate {args.copy}") as draft:
+        drifted.migrate_copy(draft, spark.read.parquet(args.copy), DECLARED[args.table])
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the newest valid rows of a hand-altered copy into a table."""
     with Environment(spark, args.environment).change(f"merge {args.copy}") as draft:
@@ -245,6 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--inserts", help="the log of insert statements")
     replay.add_argument("--procedure", nargs="+", default=[], choices=[p.name for p in PROCEDURES])
     replay.add_argument("--table", nargs="+", default=[], help="run only these tables' inserts")
+    add(_refresh_view, "environment", "calls")
     stream = add(_stream, "environment")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("source")
@@ -260,6 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_status, "environment")
 
     add(_repair, "environment").add_argument("repair", choices=REPAIRS)
+    add(_migrate, "environment", "table", "copy")
     add(_merge, "environment", "table", "copy")
     add(_publish, "environment")
     for command in (_copy_out, _copy_in):

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import union_all
-from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 
@@ -34,8 +33,8 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     settled = 1
     while not best.where(legs == settled).isEmpty():
         stride = (settled + 1) // 2
-        # The join multiplies its input, so that is spread before Spark sizes the tasks by it.
-        known = best.repartition(shuffle_partitions(links.sparkSession), "src")
+        # The join multiplies its input, so even a small one is spread over all cores.
+        known = best.repartition(links.sparkSession.sparkContext.defaultParallelism, "src")
         tails = best.where(legs <= stride).toDF("dst", "onward", "more")
         extended = known.where(legs == settled).join(tails, "dst")
         best = cheapest(known.union(extended.select("src", "onward", cost + F.col("more"))))

@@ -50,22 +50,20 @@ def start(
     env.refresh()
     if mark in env.manifest.marks and not Location(env.spark, checkpoint).exists():
         raise RuntimeError(f"{checkpoint} is gone, so {job.name} cannot tell where it stopped")
-    with env.change(f"prepare {job.name}") as draft:
-        job.prepare(draft)
-
-    def publish(batch: DataFrame, number: int) -> None:
-        current = Environment(batch.sparkSession, env.root)
-        # If another job publishes first, the batch is worked out again on top of its version.
-        while number > current.manifest.marks.get(mark, -1):
-            with suppress(ConcurrentWrite), scratch_scope(current.spark):
-                with current.change(f"{job.name} batch {number}") as draft:
-                    job.apply(draft, batch)
-                    draft.manifest.marks[mark] = number
-            current.refresh()
+    _publish(env, f"prepare {job.name}", job.prepare)
+
+    def take_batch(batch: DataFrame, number: int) -> None:
+        def apply_once(draft: Draft) -> None:
+            if number > draft.manifest.marks.get(mark, -1):
+                job.apply(draft, batch)
+                draft.manifest.marks[mark] = number
+
+        in_batch_session = Environment(batch.sparkSession, env.root)
+        _publish(in_batch_session, f"{job.name} batch {number}", apply_once)
 
     stream = stream_declared(env.spark, path, job.source, files_per_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(take_batch).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -80,3 +78,13 @@ def catch_up(
         query.stop()
     env.refresh()
     return job.result(env)
+
+
+def _publish(env: Environment, description: str, work: Callable[[Draft], None]) -> None:
+    """Publish the work. If another job publishes first, do it again on top of that version."""
+    while True:
+        with suppress(ConcurrentWrite), scratch_scope(env.spark):
+            with env.change(description) as draft:
+                work(draft)
+            return
+        env.refresh()

@@ -128,8 +128,10 @@ def replay_write_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The loyalty programs and discount codes after inserting the standing ones."""
-    env = trial_environment(Exports(spark, folder), "discount_code")
-    with scratch_scope(spark), env.change("seed lookup tables") as draft:
+    exports = Exports(spark, folder)
+    env = trial_environment(exports)
+    with scratch_scope(spark), env.change("load and seed lookup tables") as draft:
+        draft.replace(DECLARED["discount_code"], exports.read("discount_code"))
         seed_lookups(draft)
 
     def listing(table: str, label: str, amount: str, *more: str) -> DataFrame:

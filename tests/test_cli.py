@@ -6,9 +6,13 @@ import pytest
 
 from skyledger.audits.queries import check_foreign_key
 from skyledger.cli import main
+from skyledger.plans.expected import MERGE_DRIFTED_ORDERS, MIGRATE_TABLE
 from skyledger.reports.expected import CUSTOMER_OVERVIEW
 from skyledger.sources.environment import Environment
-from tests.comparing import assert_matches_sql
+from skyledger.sources.jdbc import session_database
+from tests.building import fill
+from tests.comparing import assert_matches_sql, rows_of
+from tests.messy import messy_tables
 
 
 def test_list_describes_the_queries(capsys):
@@ -47,6 +51,30 @@ def test_load_deploy_repair_replay_and_publish(spark, sample, tmp_path, capsys):
     assert "available_seats" in capsys.readouterr().out
 
 
+def test_migrate_merge_refresh_and_report_drift(env, messy, capsys):
+    tables = messy_tables()
+    fill(env, **{name: tables[name] for name in ("customer_account", "flight", "flight_order")})
+    for command in ("migrate", "merge"):
+        assert main([command, env.root, "flight_order", f"{messy}/drifted_orders.parquet"]) == 0
+    env.refresh()
+    assert_matches_sql(env.read("flight_order_migrated"), MIGRATE_TABLE, messy)
+    assert_matches_sql(env.read("flight_order"), MERGE_DRIFTED_ORDERS, messy)
+
+    assert main(["refresh-view", env.root, f"{messy}/procedure_calls.parquet"]) == 0
+    assert main(["status", env.root]) == 0
+    printed = capsys.readouterr().out
+    assert "new_status" in printed and "drift: flight was redeclared" in printed
+
+
+def test_a_table_moves_between_environments_through_a_database(spark, env, tmp_path):
+    fill(env, flight_route=messy_tables()["flight_route"])
+    url, other = session_database(spark).url, str(tmp_path / "other")
+    assert main(["copy-out", env.root, "flight_route", url, "routes"]) == 0
+    assert main(["copy-in", other, "flight_route", url, "routes"]) == 0
+    copied = Environment(spark, other).read("flight_route")
+    assert rows_of(copied) == rows_of(env.read("flight_route"))
+
+
 def test_a_refusal_is_reported_without_a_stack_trace(spark, tmp_path, capsys):
     assert main(["deploy", str(tmp_path / "prod"), "--after", str(tmp_path / "test")]) == 1
     assert "not applied in test: 002" in capsys.readouterr().err
