@@ -6,6 +6,7 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from skyledger.cli import named_queries
 from skyledger.operators.merge import parents_with_children
@@ -13,11 +14,11 @@ from skyledger.reports import queries as reports
 from skyledger.schema import views
 from skyledger.schema.tables import CUSTOMER_ACCOUNT
 
-READ_ONLY = {
-    name: query
+READ_ONLY = [
+    name
     for name, query in named_queries().items()
     if re.search(r"\.(reports|audits)\.", query.__module__)
-}
+]
 
 
 @pytest.fixture
@@ -31,16 +32,31 @@ def plan_of(capsys, set_conf):
     return explain
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_pairwise_join_row_udf_or_single_task_window(spark, sample, plan_of, name):
-    plan = plan_of(READ_ONLY[name](spark, sample))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+@pytest.fixture
+def all_plans_of(spark, sample, plan_of, monkeypatch):
+    """The plans of a query's result and of every step that it writes on the way."""
+    written, writer = [], DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: written.append(df) or writer(df)))
+
+    def explain(query):
+        result = query(spark, sample)
+        return "".join(map(plan_of, [*written, result]))
+
+    return explain
+
+
+@pytest.mark.parametrize("name", [*READ_ONLY, "replay_write_logs", "onward_connections"])
+def test_no_pairwise_join_row_udf_or_single_task_window(all_plans_of, name):
+    plans = all_plans_of(named_queries()[name])
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plans)
 
 
-def test_table_function_arguments_reach_the_scan(spark, sample, plan_of):
-    assert "EqualTo(customer_id,7)" in plan_of(reports.get_customer_flight_history(spark, sample))
-    assert "LessThanOrEqual(departure_time" in plan_of(reports.get_upcoming_flights(spark, sample))
+def test_table_function_arguments_reach_the_scan(spark, plan_of, all_plans_of):
+    assert "LessThanOrEqual(departure_time" in all_plans_of(reports.get_upcoming_flights)
+    assert "EqualTo(customer_id,7)" in all_plans_of(reports.get_customer_flight_history)
+    in_sql = spark.sql("SELECT * FROM get_customer_flight_history(8)")
+    assert "EqualTo(customer_id,8)" in plan_of(in_sql)
 
 
 def test_views_read_only_the_columns_they_need(spark, sample, plan_of):
