@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins. Links are DataFrames with `src` and `dst`.
 
 Each pass is written to shared storage, and each algorithm takes shortcuts that lengthen from pass
-to pass, so even a long chain needs few passes. All run until nothing changes.
+to pass, so a long chain isn't walked link by link. All run until nothing changes.
 """
 
 from __future__ import annotations
