@@ -90,18 +90,20 @@ class Slicing:
         fields = [f"part{at}" for at in range(len(self.cuts[0]))]
         point_type = f"struct<{', '.join(f'{name}: bigint' for name in fields)}>"
         point = F.struct(self.group_hash, *self.order).cast(point_type)
-        # Parsed once at planning time into a constant array, however many cuts there are.
-        listed = json.dumps([dict(zip(fields, cut)) for cut in self.cuts])
-        cuts = F.from_json(F.lit(listed), f"array<{point_type}>")
 
-        # A binary search for the number of cuts passed. One projection per step keeps it in
-        # generated code, which a higher-order function would leave.
+        def as_array(cuts: Sequence[tuple[int, ...]]) -> Column:
+            # Parsed once at planning time, which is far quicker than one literal per value.
+            listed = json.dumps([dict(zip(fields, cut)) for cut in cuts])
+            return F.from_json(F.lit(listed), f"array<{point_type}>")
+
+        # A binary search finds the number of cuts passed bit by bit, and each step holds only the
+        # cuts it can meet. One projection per step keeps the search in generated code.
         rows = rows.withColumns({"_point": F.when(self.is_cut, point), "_slice": F.lit(0)})
-        passed, place = F.col("_slice"), F.col("_point")
+        bits_so_far = F.col("_slice")
         for bit in reversed(range(len(self.cuts).bit_length())):
-            ahead = passed + 2**bit
-            step = F.when(place >= F.try_element_at(cuts, ahead), ahead).otherwise(passed)
-            rows = rows.withColumn("_slice", step)
+            middle = F.get(as_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)]), bits_so_far)
+            next_bit = F.when(F.col("_point") >= middle, 1).otherwise(0)
+            rows = rows.withColumn("_slice", 2 * bits_so_far + next_bit)
         return rows.drop("_point")
 
     @property
