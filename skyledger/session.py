@@ -35,11 +35,16 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     for key, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        prefer_setting(spark, key, value)
     return spark
 
 
+def prefer_setting(spark: SparkSession, key: str, value: str) -> None:
+    """Change a setting unless the session already has a value for it."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     master = spark.sparkContext.master

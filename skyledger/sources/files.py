@@ -59,11 +59,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing one is never replaced."""
         unfinished = self._to_path(self._path.getParent(), f"_{uuid.uuid4().hex}.partial")
         stream = self._fs.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAMING:

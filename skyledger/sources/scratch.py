@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.session import is_local
 from skyledger.sources.files import Location
@@ -30,10 +31,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     really is small. It also lets Spark split a skewed join with an aggregate, which it won't do
     while the aggregate is part of the same stage.
     """
-    spark = rows.sparkSession
-    path = new_scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_scratch_path(rows.sparkSession, "step"))
+
+
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize rows, and take aggregates of them from the same pass instead of another job."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+def materialize_counted(rows: DataFrame, where: Column | bool = True) -> tuple[DataFrame, int]:
+    """Materialize rows, and tell how many of them meet a condition."""
+    stored, seen = materialize_observed(rows, count=F.count_if(F.lit(where)))
+    return stored, seen["count"]
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job of several steps returns, and remove its intermediate results."""
+    path = new_scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return _written(compute(), path)
+
+
+def ship_file(spark: SparkSession, label: str, content: bytes) -> str:
+    """Give every executor a local copy of a file, and return the name for `SparkFiles.get`.
+
+    The original outlives any scope, because an executor that starts later fetches it too.
+    """
+    name = f"{label}-{uuid.uuid4().hex}"
+    original = Location(spark, f"{_application_folder(spark)}/{name}")
+    original.publish_bytes(content)
+    spark.sparkContext.addFile(original.uri)
+    return name
 
 
 @contextmanager
@@ -52,6 +82,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE, outer)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
