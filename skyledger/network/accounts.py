@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import ascii_lower
 from skyledger.operators.graphs import connected_components, with_roots
+from skyledger.operators.merge import salted_lookup
 from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
@@ -20,15 +21,13 @@ def duplicate_groups(customers: DataFrame) -> DataFrame:
     and phone digits.
     """
     roots = connected_components(_links(_traits(customers)))
-    others = materialize(roots.groupBy("root").agg(F.count("*").alias("others")))
-    return (
-        with_roots(customers.select("customer_id"), "customer_id", roots)
-        .join(others, "root", "left")
-        .select(
-            "customer_id",
-            F.col("root").alias("group_id"),
-            (F.zeroifnull("others") + 1).alias("group_size"),
-        )
+    sizes = materialize(roots.groupBy("root").agg((F.count("*") + 1).alias("size")))
+    members = salted_lookup(roots, sizes, "root", "node")
+    grouped = members.unionByName(sizes.withColumn("node", F.col("root")))
+    return with_roots(customers.select("customer_id"), "customer_id", grouped).select(
+        "customer_id",
+        F.col("root").alias("group_id"),
+        F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 

@@ -1,16 +1,21 @@
 """Graph algorithms as repeated joins. Links are DataFrames with `src` and `dst`.
 
-Each pass is written to shared storage, and each algorithm takes shortcuts that lengthen from pass
-to pass, so a long chain isn't walked link by link. All run until nothing changes.
+Each pass is written to shared storage, and the write also counts what is left to do. Each algorithm
+takes shortcuts that lengthen from pass to pass, so a long chain isn't walked link by link. All run
+until nothing changes, and keep only their result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.merge import union_all
-from skyledger.sources.scratch import materialize
+from skyledger.operators.merge import salted_lookup, union_all
+from skyledger.sources.scratch import materialize, materialize_counted, materialize_result
+
+# Up to so many rows are no burden for one task, so joining them on a root needs no salt.
+FEW_ROWS = 100_000
+HOPS_PER_PASS = 3
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -19,74 +24,111 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     Once all best paths of up to n legs are known, a longer one is a known path of exactly n legs
     followed by another known path. So only the paths of exactly n legs are extended.
     """
-    proper = F.col("src") != F.col("dst")
+    return materialize_result(links.sparkSession, lambda: _shortest_paths(links))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map each `node` to the `root`, the lowest node, of its component. Roots are not listed.
+
+    Every node hooks onto its lowest neighbour and the resulting trees shrink to single nodes, which
+    at least halves the graph every second pass.
+    """
+    return materialize_result(links.sparkSession, lambda: _connected_components(links))
+
+
+def strong_components(links: DataFrame) -> DataFrame:
+    """Map each `node` to a `root` shared by exactly the nodes that it reaches and is reached from.
+
+    Nodes that are their own root may be left out. Two-way links are collapsed first, and nodes that
+    cannot be both entered and left are trimmed. Of the rest, a node belongs to the one that ranks
+    first among both its ancestors and its descendants; links between nodes that disagree on those
+    two cannot lie on a cycle and are dropped.
+    """
+    return materialize_result(links.sparkSession, lambda: _strong_components(links))
+
+
+def flatten_forest(forest: DataFrame, size: int) -> DataFrame:
+    """Point every `node` of a forest of at most `size` rows straight at the top of its tree."""
+    unfinished = size
+    while unfinished:
+        upper = forest.toDF("root", "above")
+        for _ in range(HOPS_PER_PASS):
+            forest = _look_up(forest.drop("above"), upper, "root", "node", size)
+            forest = forest.select("node", F.coalesce("above", "root").alias("root"), "above")
+        forest, unfinished = materialize_counted(forest, F.col("above").isNotNull())
+        forest = forest.drop("above")
+    return forest
+
+
+def with_roots(nodes: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Add the `root` of the node in `column`, which is the node itself if it isn't listed."""
+    joined = nodes.join(roots.withColumnRenamed("node", column), column, "left")
+    return joined.withColumn("root", F.coalesce("root", column))
+
+
+def _shortest_paths(links: DataFrame) -> DataFrame:
     count, longest = links.agg(F.count("*"), F.zeroifnull(F.max("length"))).first()
     # A path costs length * unit + legs. One number is aggregated by hashing; a pair needs a sort.
     unit = 2 * count + 1
     cost, cost_type = F.col("cost"), "bigint" if unit**2 * longest < 2**62 else "decimal(38,0)"
     legs = cost % unit
 
-    def cheapest(paths: DataFrame) -> DataFrame:
-        return materialize(paths.where(proper).groupBy("src", "dst").agg(F.min(cost).alias("cost")))
-
-    best = cheapest(links.withColumn("cost", F.col("length").cast(cost_type) * unit + 1))
-    settled = 1
-    while not best.where(legs == settled).isEmpty():
+    paths, settled = links.withColumn("cost", F.col("length").cast(cost_type) * unit + 1), 1
+    while True:
+        cheapest = paths.where("src != dst").groupBy("src", "dst").agg(F.min(cost).alias("cost"))
+        best, extensible = materialize_counted(cheapest, legs == settled)
+        if not extensible:
+            break
         stride = (settled + 1) // 2
         # The join multiplies its input, so even a small one is spread over all cores.
         known = best.repartition(links.sparkSession.sparkContext.defaultParallelism, "src")
         tails = best.where(legs <= stride).toDF("dst", "onward", "more")
         extended = known.where(legs == settled).join(tails, "dst")
-        best = cheapest(known.union(extended.select("src", "onward", cost + F.col("more"))))
+        paths = known.union(extended.select("src", "onward", cost + F.col("more")))
         settled += stride
     length = F.call_function("div", cost, F.lit(unit))
     return best.select("src", "dst", length.alias("length"), legs.cast("int").alias("legs"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Map each `node` to the `root`, the lowest node, of its component. Roots are not listed.
-
-    Every node hooks onto its lowest neighbour and the resulting trees shrink to single nodes, which
-    at least halves the graph every second pass.
-    """
-    remaining = materialize(_downhill(links))
-    forests = [remaining.toDF("node", "root").where(F.lit(False))]
-    while not remaining.isEmpty():
+def _connected_components(links: DataFrame) -> DataFrame:
+    remaining, size = materialize_counted(_downhill(links))
+    forests, left = [remaining.toDF("node", "root").where(F.lit(False))], size
+    while left:
         hooks = remaining.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
-        forests.append(_flatten(materialize(hooks)))
-        remaining = materialize(_downhill(_collapse(remaining, forests[-1])))
-    return _flatten(union_all(forests))
-
-
-def strong_components(links: DataFrame) -> DataFrame:
-    """Map each `node` to a `root` shared by exactly the nodes that it reaches and is reached from.
-
-    Nodes that are their own root may be left out. Two-way links are collapsed first. Of the rest,
-    a node belongs to the one that ranks first among both its ancestors and its descendants; links
-    between nodes that disagree on those two cannot lie on a cycle and are dropped.
-    """
-    pairs = links.select("src", "dst")
-    two_way = connected_components(pairs.intersect(pairs.select("dst", "src")))
-    forests = [two_way]
-    remaining = materialize(_collapse(pairs, two_way).where("src != dst").distinct())
-    while not remaining.isEmpty():
+        forests.append(flatten_forest(*materialize_counted(hooks)))
+        remaining, left = materialize_counted(_downhill(_collapse(remaining, forests[-1], left)))
+    return flatten_forest(union_all(forests), size) if len(forests) > 2 else forests[-1]
+
+
+def _strong_components(links: DataFrame) -> DataFrame:
+    directions = F.bit_or(F.when(F.col("src") > F.col("dst"), 1).otherwise(2)).alias("directions")
+    pairs, size = materialize_counted(links.select("src", "dst"))
+    two_way = pairs.groupBy(*_high_and_low()).agg(directions).where("directions = 3")
+    forests = [_connected_components(two_way)]
+    one_way = _collapse(pairs, forests[0], size).where("src != dst").distinct()
+    remaining, left = materialize_counted(one_way)
+    while left:
+        remaining, left = materialize_counted(_trimmed(remaining))
+        if not left:
+            break
         sides = _first_relatives(remaining)
         is_settled = F.col("sides.ancestor") == F.col("sides.descendant")
         settled = sides.where(is_settled).select("node", F.col("sides.ancestor").alias("root"))
         forests.append(settled.where("node != root"))
         unsettled = sides.where(~is_settled)
-        remaining = materialize(
+        remaining, left = materialize_counted(
             remaining.join(unsettled.toDF("src", "sides"), "src")
             .join(unsettled.toDF("dst", "sides"), ["dst", "sides"])
             .select("src", "dst")
         )
-    return _flatten(union_all(forests))
+    return flatten_forest(union_all(forests), size) if len(forests) > 1 else forests[0]
 
 
-def with_roots(nodes: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Add the `root` of the node in `column`, which is the node itself if it isn't listed."""
-    joined = nodes.join(roots.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn("root", F.coalesce("root", column))
+def _trimmed(links: DataFrame) -> DataFrame:
+    """The links that leave a node which some link enters, and enter one which some link leaves."""
+    entered = links.select(F.col("dst").alias("src"))
+    exited = links.select(F.col("src").alias("dst"))
+    return links.join(entered, "src", "left_semi").join(exited, "dst", "left_semi")
 
 
 def _first_relatives(links: DataFrame) -> DataFrame:
@@ -104,20 +146,20 @@ def _first_relatives(links: DataFrame) -> DataFrame:
         .distinct()
         .select(F.explode(F.lit([True, False])).alias("down"), "node", ranked.alias("label"))
     )
-    while True:
+    changed = True
+    while changed:
         # A node also hears from the node that it is labelled with, however far away that is.
         shortcuts = labels.select("down", F.col("label.node").alias("source"), "node")
         heard = flows.unionByName(shortcuts).join(
             labels.withColumnRenamed("node", "source"), ["down", "source"]
         )
-        merged = materialize(
+        merged, changed = materialize_counted(
             union_all([heard, labels.withColumn("old", F.col("label"))])
             .groupBy("down", "node")
-            .agg(F.min("label").alias("label"), F.min("old").alias("old"))
+            .agg(F.min("label").alias("label"), F.min("old").alias("old")),
+            F.col("label") != F.col("old"),
         )
         labels = merged.drop("old")
-        if merged.where("label != old").isEmpty():
-            break
     down, relative = F.col("down"), F.col("label.node")
     sides = F.struct(
         F.min(F.when(down, relative)).alias("ancestor"),
@@ -126,23 +168,23 @@ def _first_relatives(links: DataFrame) -> DataFrame:
     return materialize(labels.groupBy("node").agg(sides.alias("sides")))
 
 
+def _high_and_low() -> tuple[Column, Column]:
+    return F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+
+
 def _downhill(links: DataFrame) -> DataFrame:
     """Each undirected link once, from its higher node to its lower one."""
-    ends = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    return links.where("src != dst").select(*ends).distinct()
+    return links.where("src != dst").select(*_high_and_low()).distinct()
 
 
-def _collapse(links: DataFrame, roots: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        links = with_roots(links, end, roots).drop(end).withColumnRenamed("root", end)
+def _collapse(links: DataFrame, roots: DataFrame, size: int) -> DataFrame:
+    for end, other in (("src", "dst"), ("dst", "src")):
+        links = _look_up(links, roots.toDF(end, "root"), end, other, size)
+        links = links.select(F.coalesce("root", end).alias(end), other)
     return links
 
 
-def _flatten(forest: DataFrame) -> DataFrame:
-    """Point every node straight at the top of its tree, halving the depth with each pass."""
-    while True:
-        upper = forest.toDF("root", "above")
-        if upper.join(forest.select("root").distinct(), "root", "left_semi").isEmpty():
-            return forest
-        jumped = forest.join(upper, "root", "left")
-        forest = materialize(jumped.select("node", F.coalesce("above", "root").alias("root")))
+def _look_up(rows: DataFrame, table: DataFrame, key: str, other: str, size: int) -> DataFrame:
+    if size <= FEW_ROWS:
+        return rows.join(table, key, "left")
+    return salted_lookup(rows, table, key, other)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import quote
+from skyledger.session import shuffle_partitions
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,6 +40,18 @@ def parents_with_children(parents: DataFrame, children: DataFrame, key: str) ->
     return union_all([parents.join(children, key), childless])
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join to a table with one row per key, which spreads a hot key's rows over all tasks.
+
+    Rows are dealt into lots by another column. A key is looked up once for each lot that has it,
+    so the table is not multiplied.
+    """
+    lots = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    dealt = rows.withColumn("_lot", F.pmod(F.xxhash64(spread_by), lots))
+    answers = dealt.select(key, "_lot").distinct().join(table, key)
+    return dealt.join(answers, [key, "_lot"], "left").drop("_lot")
+
+
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str], deleted: str) -> DataFrame:
     """Replace, add or, where `deleted` is true, remove whole rows. One change per key."""
     untouched = rows.join(changes.select(*keys), list(keys), "left_anti")
