@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import is_local
+from skyledger.session import is_local, shuffle_partitions
 from skyledger.sources.files import Location
 
 # A job property, so that the threads of one job share a scope.
@@ -34,6 +34,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, new_scratch_path(rows.sparkSession, "step"))
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Materialize rows that are grouped by a key, so that joins on it don't shuffle them again."""
+    spark, name = rows.sparkSession, f"skyledger_step_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), key)
+    # Only a table can have buckets. Its files and its DataFrame outlive its name in the catalog.
+    writer.saveAsTable(name, "parquet", path=new_scratch_path(spark, "step"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize rows, and take aggregates of them from the same pass instead of another job."""
     observation = Observation()
