@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
+from skyledger.llm.ragged import Ragged, split_words
+
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
@@ -49,19 +51,24 @@ class DocumentEncoder:
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         if self.drops_spaces:
-            encoded = self._by_word([text.split() for text in texts.cast(pa.binary()).to_pylist()])
+            encoded = self._by_word(texts)
         else:
-            encoded = [self._ids(text).tobytes() for text in texts.to_pylist()]
-        return [pa.array([ids + self.end for ids in encoded], pa.binary())]
+            encoded = pa.array([self._ids(text).tobytes() for text in texts.to_pylist()])
+        return [pc.binary_join_element_wise(encoded, self.end, b"")]
 
-    def _by_word(self, texts: list[list[bytes]]) -> list[bytes]:
+    def _by_word(self, texts: pa.Array) -> pa.Array:
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(texts)).difference(self.known))
+        indices, distinct = split_words(texts)
+        words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self.known.get, words), object, len(words))
+        new = np.flatnonzero([ids is None for ids in encoded])
         for start in range(0, len(new), WORDS_PER_CALL):
-            words = new[start : start + WORDS_PER_CALL]
-            self.known.update(zip(words, self._encode_words(words)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+            some = new[start : start + WORDS_PER_CALL]
+            encoded[some] = np.fromiter(self._encode_words(words[some].tolist()), object)
+        self.known.update(zip(words[new], encoded[new]))
+        in_order = Ragged.of_bytes(pa.array(encoded, pa.binary()).take(indices.values))
+        return Ragged(in_order.values, in_order.offsets[indices.offsets]).to_binary()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         ids = self._ids(f" {DIVIDER} ".encode().join(words).decode())
