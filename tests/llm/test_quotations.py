@@ -21,9 +21,9 @@ def test_nested_partial_and_rewrapped_quotes_put_replies_in_order(spark):
     rows = [
         (1, 0, "user", QUESTION),
         (1, 1, "user", "Also, is there a lounge?"),
-        (1, 2, "agent", "Jo wrote:\n> WHICH gate does the\n> flight leave from\n\nGate nine today."),
+        (1, 2, "agent", "Jo wrote:\n> WHICH gate does the\n> flight leave from\n\nGate nine now."),
         (1, 3, "agent", "> Also, is there a lounge?\r\nYes, upstairs.\n> unknown\n2 > 1"),
-        (1, 4, "user", f">> {QUESTION}\n > Gate nine today.\nThanks!"),
+        (1, 4, "user", f">> {QUESTION}\n > Gate nine now.\nThanks!"),
         (1, 5, "user", "> Something that only a later message says.\nOdd."),
         (1, 6, None, "Something that only a later message says."),
         (2, 9, "user", f"> {QUESTION}"),
@@ -32,7 +32,7 @@ def test_nested_partial_and_rewrapped_quotes_put_replies_in_order(spark):
     columns = "position", "turn", "depth", "reply_to", "quoted_turns", "text"
     assert rows_of(threaded.where("conv_id = 1").select(*columns)) == [
         (0, 0, 0, None, None, QUESTION),
-        (1, 2, 1, 0, [0], "Gate nine today."),
+        (1, 2, 1, 0, [0], "Gate nine now."),
         (2, 4, 2, 2, [2, 0], "Thanks!"),
         (3, 1, 0, None, None, "Also, is there a lounge?"),
         (4, 3, 1, 1, [1], "Yes, upstairs.\n2 > 1"),
@@ -40,7 +40,7 @@ def test_nested_partial_and_rewrapped_quotes_put_replies_in_order(spark):
         (6, 6, 0, None, None, rows[6][3]),
     ]
     chats = rows_of(format_chats(threaded, messages_per_part=2))
-    opening = f"<|user|>\n{QUESTION}<|end|>\n<|agent|>\nGate nine today.<|end|>"
+    opening = f"<|user|>\n{QUESTION}<|end|>\n<|agent|>\nGate nine now.<|end|>"
     assert chats[0] == (1, 0, [0, 2], [None, 0], opening)
     assert chats[3:] == [
         (1, 3, [6], [None], f"<|unknown|>\n{rows[6][3]}<|end|>"),
