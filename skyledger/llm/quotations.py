@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import LARGEST_BIGINT, bind, run_in_steps, text_or_empty
-from skyledger.operators.merge import salted_lookup
+from skyledger.operators.merge import salted_lookup, union_all
 from skyledger.operators.running import Span, greatest, row_numbers, running
 from skyledger.operators.slicing import Slicing
 from skyledger.sources.scratch import materialize, materialize_counted
@@ -26,7 +26,6 @@ SENTENCE_BREAK = r"[.!?]\s|\n\r?\n"
 
 # How much of a quote has to come from one message. Wrapping it anew leaves about a half.
 MIN_MATCHED_SHARE = 0.25
-HOPS_PER_PASS = 2
 
 _MESSAGE = ["conversation", "number"]
 
@@ -177,21 +176,19 @@ def _depth_first(replies: DataFrame) -> DataFrame:
         "conversation", "-number", "coalesce(-youngest, number)", "0L", "-1L"
     )
     walk = entering.union(leaving).toDF("conversation", "step", "before", "entered", "open")
-    while True:
+    finished, unfinished = [], True
+    while unfinished:
         walk, unfinished = materialize_counted(walk, F.col("before").isNotNull())
-        if not unfinished:
-            return walk.where("step > 0").selectExpr(
-                "conversation", "step AS number", "entered - 1 AS position", "open - 1 AS depth"
-            )
-        earlier = walk.toDF("conversation", "before", "further", "more_entered", "more_open")
-        for _ in range(HOPS_PER_PASS):
-            # A finished step looks itself up in vain, because null keys would share one task.
-            asking = walk.withColumn("asks", F.col("before").isNotNull())
-            asking = asking.withColumn("before", F.coalesce("before", "step"))
-            walk = asking.join(earlier, ["conversation", "before"]).selectExpr(
-                "conversation",
-                "step",
-                "if(asks, further, NULL) AS before",
-                "entered + if(asks, more_entered, 0) AS entered",
-                "open + if(asks, more_open, 0) AS open",
-            )
+        finished.append(walk.where("before IS NULL"))
+        waiting = walk.where("before IS NOT NULL")
+        earlier = union_all([*finished, waiting])
+        earlier = earlier.toDF("conversation", "before", "further", "more_entered", "more_open")
+        walk = waiting.join(earlier, ["conversation", "before"]).selectExpr(
+            "conversation",
+            "step",
+            "further AS before",
+            "entered + more_entered AS entered",
+            "open + more_open AS open",
+        )
+    placed = "conversation", "step AS number", "entered - 1 AS position", "open - 1 AS depth"
+    return union_all(finished).where("step > 0").selectExpr(*placed)
