@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import chunk_ranges, with_computed
 from skyledger.llm.ragged import Ragged, code_points, gram_presence
-from skyledger.llm.training import SampleBound, sample_examples
+from skyledger.llm.training import SampleBound, fit_in_task, sample_examples
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 2, 3, 4)
@@ -62,9 +63,23 @@ def fit_languages(
     answers `und` for every text.
     """
     sample = sample_examples(examples.select("doc_id", "text", F.col("lang").alias("label")), bound)
+    fitted = fit_in_task(sample, partial(_fit, landmarks, ridge))
+    return LanguageModel(*(fitted or (np.array([], str), np.zeros((0, 0), np.float32))))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add `lang_pred`, the likeliest language of the whole text, and its probability `score`.
+
+    A null text, or one without a letter, is `und` with score 0. Ties go to the first language by
+    name, and a script that the model has never seen scores about one over the number of languages.
+    """
+    return with_computed(docs, lambda: model.predict, "lang_pred string, score double")
+
+
+def _fit(landmarks: int, ridge: float, sample: pa.Table) -> tuple[np.ndarray, np.ndarray] | None:
     sample = sample.filter(_has_letter(sample["text"].combine_chunks()))
     if not sample.num_rows:
-        return LanguageModel(np.array([], str), np.zeros((0, 0), np.float32))
+        return None
     languages, classes = np.unique(sample["label"].to_pylist(), return_inverse=True)
     whole = sample["text"].combine_chunks()
     targets = np.eye(len(languages))[np.tile(classes, 2)]
@@ -82,16 +97,7 @@ def fit_languages(
     leverage = np.sum(features @ inverse * features, axis=1, keepdims=True)
     left_out = (features @ coefficients - leverage * targets) / (1 - leverage)
     per_landmark = whitening @ coefficients * _sharpness(left_out, targets)
-    return LanguageModel(languages, basis @ per_landmark.astype(np.float32))
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, the likeliest language of the whole text, and its probability `score`.
-
-    A null text, or one without a letter, is `und` with score 0. Ties go to the first language by
-    name, and a script that the model has never seen scores about one over the number of languages.
-    """
-    return with_computed(docs, lambda: model.predict, "lang_pred string, score double")
+    return languages, basis @ per_landmark.astype(np.float32)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from skyledger.llm.training import (
     Adam,
     SampleBound,
     calibration_rows,
+    fit_in_task,
     platt_scaling,
     sample_labelled,
     sigmoid,
@@ -52,8 +54,8 @@ class Features:
 class QualityModel:
     """One row of `weights` for word n-grams and one for character n-grams."""
 
-    weights: np.ndarray
-    bias: np.ndarray
+    weights: np.ndarray = field(default_factory=partial(np.zeros, (2, 2**HASH_BITS), np.float32))
+    bias: np.ndarray = field(default_factory=partial(np.zeros, 1))
 
     def logits(self, features: list[Features]) -> np.ndarray:
         return sum(map(Features.times, features, self.weights)) + self.bias
@@ -75,26 +77,7 @@ def fit_quality(
     ignored, and without any label every text scores 0.5.
     """
     sample = sample_labelled(docs.select("doc_id", "text"), labels, "quality", bound)
-    model = QualityModel(np.zeros((2, 2**HASH_BITS), np.float32), np.zeros(1))
-    if not sample.num_rows:
-        return model
-    texts, good = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    is_spare = calibration_rows(good)
-    batches = [(rows, _features(texts[rows])) for rows in chunk_ranges(texts)]
-
-    for_weights, for_bias = Adam(model.weights, 0.5), Adam(model.bias, 0.1)
-    for step in range(steps):
-        rows, features = batches[step % len(batches)]
-        errors = (sigmoid(model.logits(features)) - good[rows]) * ~is_spare[rows]
-        errors *= len(batches) / len(good)
-        gradient = np.array([part.gradient(errors) for part in features], np.float32)
-        for_weights.step(gradient + penalty * model.weights)
-        for_bias.step(errors.sum())
-
-    logits = np.concatenate([model.logits(features) for _, features in batches])
-    weights = sample["weight"].to_numpy()
-    scale, shift = platt_scaling(logits[is_spare], good[is_spare], weights[is_spare])
-    return QualityModel(model.weights * scale, model.bias * scale + shift)
+    return QualityModel(*(fit_in_task(sample, partial(_fit, steps, penalty)) or ()))
 
 
 def judge_quality(
@@ -120,6 +103,27 @@ def judge_quality(
     return assessed.withColumns({"base_failed": failed, "kept": kept})
 
 
+def _fit(steps: int, penalty: float, sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    model = QualityModel()
+    texts, good = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    is_spare = calibration_rows(good)
+    batches = [(rows, _features(texts[rows])) for rows in chunk_ranges(texts)]
+
+    for_weights, for_bias = Adam(model.weights, 0.5), Adam(model.bias, 0.1)
+    for step in range(steps):
+        rows, features = batches[step % len(batches)]
+        errors = (sigmoid(model.logits(features)) - good[rows]) * ~is_spare[rows]
+        errors *= len(batches) / len(good)
+        gradient = np.array([part.gradient(errors) for part in features], np.float32)
+        for_weights.step(gradient + penalty * model.weights)
+        for_bias.step(errors.sum())
+
+    logits = np.concatenate([model.logits(features) for _, features in batches])
+    weights = sample["weight"].to_numpy()
+    scale, shift = platt_scaling(logits[is_spare], good[is_spare], weights[is_spare])
+    return model.weights * scale, model.bias * scale + shift
+
+
 def _features(texts: pa.Array) -> list[Features]:
     kinds = (word_hashes(texts), WORD_GRAMS), (code_points(texts), CHARACTER_GRAMS)
     return [

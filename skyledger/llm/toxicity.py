@@ -7,7 +7,8 @@ it is rejected, because the classifier is surer in languages for which it has mo
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from skyledger.llm.ragged import Ragged, mix, word_hashes
 from skyledger.llm.training import (
     SampleBound,
     calibration_rows,
+    fit_in_task,
     platt_scaling,
     sample_labelled,
     sigmoid,
@@ -62,22 +64,11 @@ def fit_toxicity(
     without examples of both kinds every text scores 0.
     """
     sample = sample_labelled(docs.select("doc_id", "text", "lang"), labels, "toxic", bound)
-    if len(sample["label"].unique()) < 2:
+    fitted = fit_in_task(sample, partial(_fit, (widths, filters_per_width, dimensions, epochs)))
+    if fitted is None:
         return ToxicityModel(np.zeros(0, np.uint32), None)
-    texts = sample["text"].combine_chunks()
-    words = Ragged.stack([_word_buckets(texts[chunk]) for chunk in chunk_ranges(texts)])
-    originals = _originals(words, sample["label"].to_numpy())
-    sample, words = sample.drop_columns("text").take(originals), words.take(originals)
-    toxic = sample["label"].to_numpy()
-    is_spare = calibration_rows(toxic)
-
-    fitted = words.take(np.flatnonzero(~is_spare))
-    buckets, evidence = _word_evidence(fitted, toxic[~is_spare])
-    shape = widths, filters_per_width, dimensions
-    rows = _embedding_rows(fitted, buckets)
-    network = train_network(rows, toxic[~is_spare], evidence, *shape, epochs)
-    logits = network.logits(_embedding_rows(words.take(np.flatnonzero(is_spare)), buckets))
-    return _calibrated(ToxicityModel(buckets, network), logits, sample.filter(is_spare))
+    buckets, layers, *calibration = fitted
+    return ToxicityModel(buckets, Network(*layers), *calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -94,6 +85,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
 
 
+def _fit(settings: tuple, sample: pa.Table) -> tuple | None:
+    if len(sample["label"].unique()) < 2:
+        return None
+    texts = sample["text"].combine_chunks()
+    words = Ragged.stack([_word_buckets(texts[chunk]) for chunk in chunk_ranges(texts)])
+    originals = _originals(words, sample["label"].to_numpy())
+    sample = sample.drop_columns("text").take(originals)
+    toxic = sample["label"].to_numpy()
+    is_spare = calibration_rows(toxic)
+
+    fitted = words.take(originals[~is_spare])
+    buckets, evidence = _word_evidence(fitted, toxic[~is_spare])
+    network = train_network(_embedding_rows(fitted, buckets), toxic[~is_spare], evidence, *settings)
+    logits = network.logits(_embedding_rows(words.take(originals[is_spare]), buckets))
+    return buckets, astuple(network), *_calibration(logits, sample.filter(is_spare))
+
+
 def _word_buckets(texts: pa.Array) -> Ragged:
     words = word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
     return words.holding(words.values.astype(np.uint32))
@@ -135,7 +143,7 @@ def _word_evidence(words: Ragged, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
     return buckets[counts > 1], np.concatenate([[0], evidence])
 
 
-def _calibrated(model: ToxicityModel, logits: np.ndarray, spare: pa.Table) -> ToxicityModel:
+def _calibration(logits: np.ndarray, spare: pa.Table) -> tuple[float, float, dict[str, float]]:
     toxic, weights = spare["label"].to_numpy(), spare["weight"].to_numpy()
     scale, shift = platt_scaling(logits, toxic, weights)
     candidates = np.arange(10, 96) / 100
@@ -146,4 +154,4 @@ def _calibrated(model: ToxicityModel, logits: np.ndarray, spare: pa.Table) -> To
         # Moving the threshold by a quarter has to save the weight of one average row.
         reluctance = 4 * own[own > 0].mean() * np.abs(candidates - DEFAULT_THRESHOLD)
         thresholds[language] = float(candidates[np.argmin(is_wrong @ own + reluctance)])
-    return replace(model, scale=scale, shift=shift, thresholds=thresholds)
+    return scale, shift, thresholds

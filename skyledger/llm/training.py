@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -24,18 +26,18 @@ class SampleBound:
     text_bytes: int = 32 * 2**20
 
 
-def sample_examples(examples: DataFrame, bound: SampleBound) -> pa.Table:
+def sample_examples(examples: DataFrame, bound: SampleBound) -> DataFrame:
     """Draw about equally many rows per `label`. Rows with a null label are never drawn.
 
     The draw goes by a hash of `doc_id`, so it doesn't depend on partitioning. The added `weight`
     says how many rows of its class a row stands for.
     """
-    return _fetch(_draw(examples, bound), bound)
+    return _within(_draw(examples, bound), bound)
 
 
 def sample_labelled(
     docs: DataFrame, labels: DataFrame, column: str, bound: SampleBound
-) -> pa.Table:
+) -> DataFrame:
     """Like `sample_examples`, for labels of 0 and 1 in a `column` of a table of their own.
 
     Other values, and labels of unknown documents, are ignored. Of conflicting labels, 1 wins.
@@ -48,7 +50,22 @@ def sample_labelled(
     )
     # Drawing before the join keeps the texts out of any shuffle; the limit bounds the broadcast.
     drawn = _draw(known, bound).orderBy("priority", "doc_id").limit(bound.rows)
-    return _fetch(docs.join(F.broadcast(drawn), "doc_id"), bound)
+    return _within(docs.join(F.broadcast(drawn), "doc_id"), bound)
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], tuple | None]) -> tuple | None:
+    """Run `fit` on a bounded sample in an executor, and fetch only the parameters that it returns.
+
+    So neither the texts nor the fit's working memory burden the application. No rows give None.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := [batch for batch in batches if batch.num_rows]:
+            parameters = fit(pa.Table.from_batches(filled).sort_by("priority"))
+            yield pa.record_batch({"parameters": [pickle.dumps(parameters)]})
+
+    fitted = sample.coalesce(1).mapInArrow(run, "parameters binary").collect()
+    return pickle.loads(fitted[0].parameters) if fitted else None
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -115,15 +132,12 @@ def _draw(examples: DataFrame, bound: SampleBound) -> DataFrame:
     return drawn.where(F.col("priority") < bound.rows / max(len(classes), 1))
 
 
-def _fetch(drawn: DataFrame, bound: SampleBound) -> pa.Table:
+def _within(drawn: DataFrame, bound: SampleBound) -> DataFrame:
     size, order = F.octet_length("text"), ["priority", "text", "label"]
     usable = drawn.withColumn("text", F.make_valid_utf8(text_or_empty()))
     first = usable.where(size <= bound.text_bytes // 16).orderBy(*order).limit(bound.rows)
-    # The window sees no more rows than the bound.
+    # The windows see no more rows than the bound.
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = first.withColumn("fits", F.sum(size).over(so_far) <= bound.text_bytes).where("fits")
-    table = within.toArrow().combine_chunks()
-    labels = table["label"].to_numpy()
-    _, classes, counts = np.unique(labels, return_inverse=True, return_counts=True)
-    weights = pa.array(table["class_size"].to_numpy() / counts[classes])
-    return table.drop_columns(["class_size", "priority", "fits"]).append_column("weight", weights)
+    weight = F.col("class_size") / F.count("*").over(Window.partitionBy("label"))
+    return within.withColumn("weight", weight).drop("class_size", "fits")

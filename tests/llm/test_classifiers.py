@@ -43,11 +43,11 @@ def test_a_sample_is_balanced_bounded_and_independent_of_partitioning(spark):
     rows = spark.range(20_000).selectExpr("id", "'ten bytes!'", "id % 50 = 0")
     rows = rows.toDF("doc_id", "text", "label")
     bound = training.SampleBound(rows=400)
-    sample = training.sample_examples(rows, bound)
+    sample = training.sample_examples(rows, bound).toArrow()
     assert 350 < sample.num_rows <= 400 and 0.4 < np.mean(sample["label"].to_numpy()) < 0.6
     assert sample["weight"].to_numpy().sum() == pytest.approx(20_000)
-    assert sample == training.sample_examples(rows.repartition(7), bound)
-    assert training.sample_examples(rows, training.SampleBound(400, 1_000)).num_rows == 100
+    assert sample == training.sample_examples(rows.repartition(7), bound).toArrow()
+    assert training.sample_examples(rows, training.SampleBound(400, 1_000)).count() == 100
 
 
 def test_calibration_recovers_the_true_probabilities():
