@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins. Links are DataFrames with `src` and `dst`.
 
-Each pass is written to shared storage, and the write also counts what is left to do. Each algorithm
+Each pass is written to shared storage, and the write also shows if it was the last. Each algorithm
 takes shortcuts that lengthen from pass to pass, so a long chain isn't walked link by link. All run
 until nothing changes, and keep only their result.
 """
@@ -11,11 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import salted_lookup, union_all
-from skyledger.sources.scratch import materialize, materialize_counted, materialize_result
+from skyledger.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_result,
+    materialize_tested,
+)
 
 # Up to so many rows are no burden for one task, so joining them on a root needs no salt.
 FEW_ROWS = 100_000
-HOPS_PER_PASS = 3
+HOPS_PER_PASS = 4
+TRIMS = 2
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -33,7 +39,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every node hooks onto its lowest neighbour and the resulting trees shrink to single nodes, which
     at least halves the graph every second pass.
     """
-    return materialize_result(links.sparkSession, lambda: _connected_components(links))
+    return materialize_result(
+        links.sparkSession, lambda: _connected_components(*materialize_counted(_downhill(links)))
+    )
 
 
 def strong_components(links: DataFrame) -> DataFrame:
@@ -49,13 +57,13 @@ def strong_components(links: DataFrame) -> DataFrame:
 
 def flatten_forest(forest: DataFrame, size: int) -> DataFrame:
     """Point every `node` of a forest of at most `size` rows straight at the top of its tree."""
-    unfinished = size
+    unfinished = size > 0
     while unfinished:
         upper = forest.toDF("root", "above")
         for _ in range(HOPS_PER_PASS):
             forest = _look_up(forest.drop("above"), upper, "root", "node", size)
             forest = forest.select("node", F.coalesce("above", "root").alias("root"), "above")
-        forest, unfinished = materialize_counted(forest, F.col("above").isNotNull())
+        forest, unfinished = materialize_tested(forest, F.col("above").isNotNull())
         forest = forest.drop("above")
     return forest
 
@@ -76,7 +84,7 @@ def _shortest_paths(links: DataFrame) -> DataFrame:
     paths, settled = links.withColumn("cost", F.col("length").cast(cost_type) * unit + 1), 1
     while True:
         cheapest = paths.where("src != dst").groupBy("src", "dst").agg(F.min(cost).alias("cost"))
-        best, extensible = materialize_counted(cheapest, legs == settled)
+        best, extensible = materialize_tested(cheapest, legs == settled)
         if not extensible:
             break
         stride = (settled + 1) // 2
@@ -90,13 +98,13 @@ def _shortest_paths(links: DataFrame) -> DataFrame:
     return best.select("src", "dst", length.alias("length"), legs.cast("int").alias("legs"))
 
 
-def _connected_components(links: DataFrame) -> DataFrame:
-    remaining, size = materialize_counted(_downhill(links))
-    forests, left = [remaining.toDF("node", "root").where(F.lit(False))], size
+def _connected_components(remaining: DataFrame, size: int) -> DataFrame:
+    """For at most `size` distinct links, each from its higher node to its lower one."""
+    forests, left = [remaining.toDF("node", "root").where(F.lit(False))], size > 0
     while left:
         hooks = remaining.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
-        forests.append(flatten_forest(*materialize_counted(hooks)))
-        remaining, left = materialize_counted(_downhill(_collapse(remaining, forests[-1], left)))
+        forests.append(flatten_forest(materialize(hooks), size))
+        remaining, left = materialize_tested(_downhill(_collapse(remaining, forests[-1], size)))
     return flatten_forest(union_all(forests), size) if len(forests) > 2 else forests[-1]
 
 
@@ -104,11 +112,13 @@ def _strong_components(links: DataFrame) -> DataFrame:
     directions = F.bit_or(F.when(F.col("src") > F.col("dst"), 1).otherwise(2)).alias("directions")
     pairs, size = materialize_counted(links.select("src", "dst"))
     two_way = pairs.groupBy(*_high_and_low()).agg(directions).where("directions = 3")
-    forests = [_connected_components(two_way)]
+    forests = [_connected_components(two_way.drop("directions"), size)]
     one_way = _collapse(pairs, forests[0], size).where("src != dst").distinct()
-    remaining, left = materialize_counted(one_way)
+    remaining, left = materialize_tested(one_way)
     while left:
-        remaining, left = materialize_counted(_trimmed(remaining))
+        for _ in range(TRIMS):
+            if left:
+                remaining, left = materialize_tested(_trimmed(remaining))
         if not left:
             break
         sides = _first_relatives(remaining)
@@ -116,7 +126,7 @@ def _strong_components(links: DataFrame) -> DataFrame:
         settled = sides.where(is_settled).select("node", F.col("sides.ancestor").alias("root"))
         forests.append(settled.where("node != root"))
         unsettled = sides.where(~is_settled)
-        remaining, left = materialize_counted(
+        remaining, left = materialize_tested(
             remaining.join(unsettled.toDF("src", "sides"), "src")
             .join(unsettled.toDF("dst", "sides"), ["dst", "sides"])
             .select("src", "dst")
@@ -153,7 +163,7 @@ def _first_relatives(links: DataFrame) -> DataFrame:
         heard = flows.unionByName(shortcuts).join(
             labels.withColumnRenamed("node", "source"), ["down", "source"]
         )
-        merged, changed = materialize_counted(
+        merged, changed = materialize_tested(
             union_all([heard, labels.withColumn("old", F.col("label"))])
             .groupBy("down", "node")
             .agg(F.min("label").alias("label"), F.min("old").alias("old")),

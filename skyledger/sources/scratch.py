@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.session import is_local, shuffle_partitions
@@ -46,17 +46,23 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize rows, and take aggregates of them from the same pass instead of another job."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
 def materialize_counted(rows: DataFrame, where: Column | bool = True) -> tuple[DataFrame, int]:
     """Materialize rows, and tell how many of them meet a condition."""
-    stored, seen = materialize_observed(rows, count=F.count_if(F.lit(where)))
-    return stored, seen["count"]
+    stored = materialize(rows)
+    return stored, stored.where(F.lit(where)).count()
+
+
+def materialize_tested(rows: DataFrame, where: Column | bool = True) -> tuple[DataFrame, bool]:
+    """Materialize rows, and tell without another job whether any of them meets a condition.
+
+    Those rows get a folder of their own. An `Observation` would do as well, but in Spark 4.1 it
+    leaves the session unable to apply fitted ML models.
+    """
+    spark, path = rows.sparkSession, new_scratch_path(rows.sparkSession, "step")
+    flagged = rows.withColumn("meets_condition", F.lit(where).eqNullSafe(True))
+    flagged.write.parquet(path, partitionBy="meets_condition")
+    stored = spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
+    return stored, Location(spark, f"{path}/meets_condition=true").exists()
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -28,7 +28,11 @@ def groups(roots):
     return members
 
 
-def test_a_long_shuffled_chain_is_one_component_after_few_passes(spark, passes):
+@pytest.mark.parametrize("few_rows", [graphs.FEW_ROWS, 0], ids=["plain", "salted"])
+def test_a_long_shuffled_chain_is_one_component_after_few_passes(
+    spark, passes, monkeypatch, few_rows
+):
+    monkeypatch.setattr(graphs, "FEW_ROWS", few_rows)
     chain = Random(0).sample(range(1, 501), 500)
     links = [*pairwise(chain), (700, 600), (600, 700), (800, 800)]
     roots = graphs.connected_components(literal_rows(spark, links, "src bigint, dst bigint"))
