@@ -10,13 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.bookings import is_cancelled
-from skyledger.models.features import carrier, clamp, hours_between, with_features
+from skyledger.models.features import carrier, hours_between, signed_log, with_features
 from skyledger.sources.scratch import materialize
 
-# Larger values are taken as these, so that a mistyped date or quantity cannot sway the fit.
-MAX_DAYS_AHEAD = 365
-MAX_PARTY_SIZE = 20
-
 
 def score_cancellations(orders: DataFrame, flights: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from orders dated before `cutoff`, and give each later one its `cancel_probability`.
@@ -29,16 +25,17 @@ def score_cancellations(orders: DataFrame, flights: DataFrame, cutoff: datetime)
     described = orders.join(flights, "flight_id").withColumns(
         {
             "carrier": carrier(),
-            "days_ahead": clamp(days_ahead, 0, MAX_DAYS_AHEAD),
-            "party_size": clamp(F.col("ticket_quantity"), 1, MAX_PARTY_SIZE),
+            "days_ahead": days_ahead,
+            "party_size": F.coalesce("ticket_quantity", F.lit(1)),
             "cancelled": is_cancelled(),
         }
     )
+    log_days_ahead = signed_log(F.col("days_ahead"))
     features = {
         "carrier": F.col("carrier"),
-        "log_days_ahead": F.log1p("days_ahead"),
-        "root_days_ahead": F.sqrt("days_ahead"),
-        "party_size": F.col("party_size"),
+        "log_days_ahead": log_days_ahead,
+        "log_days_ahead_squared": log_days_ahead * log_days_ahead,
+        "log_party_size": signed_log(F.col("party_size")),
     }
     is_past = F.col("order_date") < cutoff
     label = F.col("cancelled").cast("double").alias("label")

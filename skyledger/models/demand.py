@@ -2,21 +2,24 @@
 
 Small airlines have too few orders a day to show a pattern. So the trend and the weekday pattern are
 learned from all airlines together, and each airline gets its recent share of that total.
+Every past day counts, older ones less. On little data, both shrink towards a flat daily mean.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
 
-HISTORY_DAYS = 52 * 7
-# With less history than this the forecast is a plain daily mean.
-MIN_PATTERN_DAYS = 4 * 7
+TREND_HALF_LIFE_DAYS = 365
 SHARE_HALF_LIFE_DAYS = 90
+# The slope counts half with so many days of history, and a weekday's factor with so many orders.
+SLOPE_PRIOR_DAYS = 28
+WEEKDAY_PRIOR_ORDERS = 30
 
 
 def forecast_month(orders: DataFrame, flights: DataFrame, start: date) -> DataFrame:
@@ -34,11 +37,12 @@ def forecast_month(orders: DataFrame, flights: DataFrame, start: date) -> DataFr
     offset = F.date_diff(day, F.lit(start))
     past = daily.where(day < start)
 
-    recency = F.pow(0.5, F.least(-offset, F.lit(HISTORY_DAYS)) / SHARE_HALF_LIFE_DAYS)
+    earliest, latest = (edge or -1 for edge in past.agg(F.min(offset), F.max(offset)).first())
+    recency = F.pow(0.5, (latest - offset) / SHARE_HALF_LIFE_DAYS)
     weights = past.groupBy("airline").agg(F.sum(F.col("orders") * recency).alias("weight"))
     share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
     month = F.sequence(F.lit(start), F.last_day(F.lit(start)))
-    overall = _overall_demand(past.select(offset.alias("offset"), "orders"), offset)
+    overall = _overall_demand(past.select(offset.alias("offset"), "orders"), earliest, offset)
     return (
         weights.withColumn("order_day", F.explode(month))
         .join(daily, ["airline", "order_day"], "left")
@@ -51,24 +55,22 @@ def forecast_month(orders: DataFrame, flights: DataFrame, start: date) -> DataFr
     )
 
 
-def _overall_demand(past: DataFrame, offset: Column) -> Column:
+def _overall_demand(past: DataFrame, earliest: int, offset: Column) -> Column:
     """Expected orders of all airlines `offset` days on: a linear trend times a weekday factor."""
-    (earliest,) = past.agg(F.min("offset")).first()
-    span = min(-(earliest or -1), HISTORY_DAYS)
-    quiet_days = past.sparkSession.range(-span, 0).select("id", F.lit(0))
-    totals = (
-        past.where(F.col("offset") >= -span)
-        .union(quiet_days)
-        .groupBy("offset")
-        .agg(F.sum("orders").alias("orders"))
-    )
-    mean, level, slope = totals.agg(
-        F.avg("orders"), F.regr_intercept("orders", "offset"), F.regr_slope("orders", "offset")
-    ).first()
-    if span < MIN_PATTERN_DAYS or not mean:
-        return F.lit(mean)
+    quiet_days = past.sparkSession.range(earliest, 0).select("id", F.lit(0))
+    totals = past.union(quiet_days).groupBy("offset").agg(F.sum("orders").alias("orders"))
+    x, y = F.col("offset").cast("double"), F.col("orders")
+    weight = F.pow(0.5, -x / TREND_HALF_LIFE_DAYS)
+    moments = [F.sum(weight * term) for term in (1, x, y, x * x, x * y)]
+    by_weekday = np.zeros((7, len(moments)))
+    for weekday, *sums in totals.groupBy(F.pmod("offset", F.lit(7))).agg(*moments).collect():
+        by_weekday[weekday] = sums
 
-    weekdays = totals.groupBy(F.pmod("offset", F.lit(7))).agg(F.avg("orders") / mean)
-    factors = [factor for _, factor in sorted(weekdays.collect())]
+    days, sum_x, sum_y, sum_xx, sum_xy = by_weekday.sum(axis=0).tolist()
+    spread = sum_xx - sum_x**2 / days + SLOPE_PRIOR_DAYS**3 / 12
+    slope = (sum_xy - sum_x * sum_y / days) / spread
+    level = (sum_y - slope * sum_x) / days
+    on_trend = np.maximum(by_weekday[:, :2] @ [level, slope], 0)
+    factors = (by_weekday[:, 2] + WEEKDAY_PRIOR_ORDERS) / (on_trend + WEEKDAY_PRIOR_ORDERS)
     trend = F.greatest(offset * slope + level, F.lit(0.0))
-    return trend * F.get(F.lit(factors), F.pmod(offset, F.lit(7)))
+    return trend * F.get(F.lit(factors.tolist()), F.pmod(offset, F.lit(7)))

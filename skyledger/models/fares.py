@@ -43,7 +43,7 @@ def _features() -> dict[str, Column]:
     # Without a route the time in the air stands in for the distance, if the times make sense.
     length = F.coalesce(
         F.log(F.col("distance") / TYPICAL_KILOMETRES),
-        F.when(hours > 0, F.log(clamp(hours, 0.25, 24) / TYPICAL_HOURS)),
+        F.when(hours > 0, F.log(hours / TYPICAL_HOURS)),
     )
     season = F.dayofyear("departure_time") * (2 * math.pi / 365.25)
     return {

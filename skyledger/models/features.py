@@ -33,5 +33,10 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def signed_log(value: Column) -> Column:
+    """Keeps the order of all values, but lets a mistyped huge one weigh little."""
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
+
+
 def hours_between(start: str, end: str) -> Column:
     return (F.unix_seconds(end) - F.unix_seconds(start)) / 3600

@@ -126,7 +126,7 @@ def test_rows_are_scored_even_without_anything_to_learn_from(spark, tmp_path):
     assert queries.forecast_daily_orders(spark, folder).isEmpty()
 
 
-def test_a_short_history_forecasts_its_daily_mean(spark, tmp_path):
+def test_a_short_history_forecasts_nearly_its_daily_mean(spark, tmp_path):
     days = [-4, -4, 0, 0, 0]
     orders = [
         {"order_id": n, "flight_id": 1, "order_date": at(days=day)} for n, day in enumerate(days)
@@ -135,7 +135,19 @@ def test_a_short_history_forecasts_its_daily_mean(spark, tmp_path):
     forecast = sorted(queries.forecast_daily_orders(spark, folder, START).collect())
     assert [row.order_day for row in forecast] == [START.date() + timedelta(n) for n in range(29)]
     assert [row.actual_orders for row in forecast] == [3] + [0] * 28
-    assert {row.forecast_orders for row in forecast} == {0.5}
+    assert [row.forecast_orders for row in forecast] == pytest.approx([0.5] * 29, abs=0.07)
+
+
+def test_the_oldest_of_three_years_changes_the_forecast(spark, tmp_path):
+    def total_after(daily_at_first):
+        days = [*range(-730, 0)] * 2 + [*range(-1095, -730)] * daily_at_first
+        dates = enumerate(at(days=day) for day in days)
+        orders = [{"order_id": n, "flight_id": 1, "order_date": date} for n, date in dates]
+        folder = write_exports(tmp_path / str(daily_at_first), flight=[{}], flight_order=orders)
+        return queries.forecast_daily_orders(spark, folder, START).toPandas().forecast_orders.sum()
+
+    assert total_after(2) == pytest.approx(2 * 29)
+    assert total_after(1) > 2.1 * 29
 
 
 def test_a_guesser_and_a_stacker_are_suspected_but_a_busy_agency_is_not(spark, tmp_path):
