@@ -40,6 +40,7 @@ def earliest_arrivals(flights: DataFrame, origin: str | None, start: datetime) -
 
     boarded = timetable.where(F.col("departure_city") == origin)
     reached = boarded.select("arrival_city", arrival).where(F.lit(False))
+    has_improved, ready = ~arrival.eqNullSafe(F.col("known")), arrival + SHORTEST_CHANGE
     while True:
         merged = materialize(
             union_all([boarded, reached.withColumn("known", arrival)])
@@ -47,13 +48,14 @@ def earliest_arrivals(flights: DataFrame, origin: str | None, start: datetime) -
             .agg(F.min(arrival).alias("arrival_time"), F.min("known").alias("known"))
         )
         reached = merged.drop("known")
-        improved = merged.where(~arrival.eqNullSafe(F.col("known"))).select(
-            F.col("arrival_city").alias("departure_city"),
-            (arrival + SHORTEST_CHANGE).alias("ready"),
-        )
-        if improved.isEmpty():
+        (soonest,) = merged.where(has_improved).agg(F.min(F.unix_micros(ready))).first()
+        if soonest is None:
             break
-        boarded = timetable.join(improved, "departure_city").where(departure >= F.col("ready"))
+        improved = merged.where(has_improved).select(
+            F.col("arrival_city").alias("departure_city"), ready.alias("ready")
+        )
+        later = timetable.where(departure >= F.timestamp_micros(F.lit(soonest)))
+        boarded = later.join(improved, "departure_city").where(departure >= F.col("ready"))
     return reached.select(
         F.lit(origin).cast("string").alias("origin_city"),
         F.col("arrival_city").alias("city"),
@@ -122,6 +124,6 @@ def _block_events(flights: DataFrame) -> DataFrame:
         (F.unix_micros("arrival_time") + wait).alias("instant"),
     )
     instant = F.col("instant")
-    block_length = micros(LONGEST_CHANGE - SHORTEST_CHANGE) + 1
+    block_length = micros(LONGEST_CHANGE - SHORTEST_CHANGE)
     placed = {"block": instant - F.pmod(instant, F.lit(block_length)), "time": instant * side}
     return union_all([offers, probes]).withColumns(placed).drop("instant")
