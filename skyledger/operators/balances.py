@@ -1,58 +1,118 @@
 """Apply changes to balances one at a time, refusing each that would leave the allowed range.
 
-No aggregate can do this: a refusal, or rounding after every step, makes each result depend on the
-one before. Spark shuffles and sorts the changes, and a short loop walks them in Arrow batches.
-
-A very busy key is cut into slices. All its slices are walked at once from guessed starting
-balances, and the guesses are corrected until every slice starts where the one before it ended. Each
-pass settles at least one more slice, so the result is exact. Balances that drift, sell out or
-dwindle take three to five passes; one that never forgets a refusal takes a pass per slice.
+A refusal, or rounding after every step, makes each result depend on the one before. Still, window
+functions settle nearly everything: sums that never leave the range, and short chains under any
+rule. Only the amounts of the remaining long chains go to Python, which scans them in order.
+
+A very busy key is cut into slices. They are walked at once from guessed starting balances, and the
+guesses are corrected until every slice starts where the one before it ended. If a few passes don't
+achieve that, each further pass walks only slices whose start is certain. So the result is exact,
+and the total work linear.
 """
 
 from __future__ import annotations
 
+import operator
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
 
+from skyledger.operators.merge import union_all
 from skyledger.operators.slicing import Slicing
 from skyledger.session import shuffle_partitions
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_tested
 from skyledger.sources.values import literal_rows
 
-# The loop travels with the job, so executors don't need the library installed.
+# The scan travels with the job, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Cutting a key costs extra passes, which only pays for slices of some length.
 MIN_SLICE_ROWS = 25_000
+SHORT_CHAIN = 16
+# Guessing may cost as much as so many passes over all slices.
+GUESSING_PASSES = 4
 
 Balance = int | None
 SliceId = tuple[int, int]
 
+_NARROW = ["_key", "_slice", "_order", "_start", "_amount"]
+
 
 @dataclass(frozen=True)
 class BalanceRule:
-    """How an amount changes a balance, and which results are allowed. Null in gives null out."""
+    """How an amount changes a balance, and which results are allowed. Null in gives null out.
+
+    `step` has to work on whole numbers and on columns of them.
+    """
 
-    step: Callable[[int, int], int]
+    step: Callable
     low: int
     high: int
     allows_null: bool
 
-
-def less_percentage(cents: int, hundredths_of_percent: int) -> int:
+    @property
+    def is_sum(self) -> bool:
+        return self.step is operator.add and not self.allows_null
+
+    def allows(self, proposed: Column) -> Column:
+        return F.coalesce(proposed.between(self.low, self.high), F.lit(self.allows_null))
+
+    def column_after(self, balance: Column, amount: Column) -> Column:
+        proposed = self.step(balance, amount)
+        return F.when(self.allows(proposed), proposed).otherwise(balance)
+
+    def number_after(self, balance: Balance, amount: Balance) -> Balance:
+        if balance is None or amount is None:
+            return None if self.allows_null else balance
+        proposed = self.step(balance, amount)
+        return proposed if self.low <= proposed <= self.high else balance
+
+
+@dataclass
+class _Slice:
+    """What is known of a slice: the end and extremes of its running sum, and where walks ended."""
+
+    opening: Balance
+    total: int
+    lowest: int
+    highest: int
+    ends: dict[Balance, Balance] = field(default_factory=dict)
+
+    def end(self, start: Balance, rule: BalanceRule) -> tuple[Balance, bool]:
+        """Where it ends and whether that is exact; if not, it is in line with the nearest walks."""
+        if rule.is_sum and start is not None:
+            if rule.low <= start + self.lowest and start + self.highest <= rule.high:
+                return start + self.total, True
+        if start is None or start in self.ends:
+            return self.ends.get(start), True
+        walks = [walk for walk in self.ends.items() if None not in walk]
+        if not walks:
+            return start, False
+        (near_start, near_end), *farther = sorted(walks, key=lambda walk: abs(walk[0] - start))
+        if near_end == near_start:
+            return start, False
+        slope = 1 if rule.is_sum or not near_start else near_end / near_start
+        if farther:
+            far_start, far_end = farther[0]
+            slope = (far_end - near_end) / (far_start - near_start)
+        return min(max(near_end + round(slope * (start - near_start)), rule.low), rule.high), False
+
+
+def less_percentage(cents: int | Column, hundredths_of_percent: int | Column) -> int | Column:
     """A step that takes a percentage off, rounding half away from zero."""
     exact = cents * (10_000 - hundredths_of_percent)
-    magnitude = (abs(exact) + 5_000) // 10_000
-    return magnitude if exact >= 0 else -magnitude
+    if isinstance(exact, int):
+        return (exact + 5_000) // 10_000 if exact >= 0 else -((5_000 - exact) // 10_000)
+    away_from_zero = exact + F.when(exact >= 0, 5_000).otherwise(-5_000)
+    return F.call_function("div", away_from_zero, F.lit(10_000))
 
 
 def balance_slicing(changes: DataFrame, key: str, order: str) -> Slicing:
@@ -73,77 +133,101 @@ def run_balances(
     Adds `balance_before`, `proposed` (the balance that the change asks for), `accepted` and
     `balance_after`. Rows that aren't `active`, or have no key, pass through without being accepted.
     """
-    (key,) = slicing.keys
+    (key,), (order,) = slicing.keys, slicing.order
+    is_active = F.coalesce(F.lit(active), F.lit(False)) & F.col(key).isNotNull()
     steps = slicing.assign(changes).withColumns(
         {
             "_key": F.col(key).cast("bigint"),
+            "_order": order.cast("bigint"),
             "_start": opening.cast("bigint"),
-            "_amount": amount.cast("bigint"),
-            "_active": F.lit(active) & F.col(key).isNotNull(),
+            "_amount": F.when(is_active, amount.cast("bigint")),
+            "_active": is_active,
         }
     )
-    # Not the key itself: after a join on it Spark would skip this shuffle, and then be free to
-    # split or broadcast that join, which scatters a key's rows.
-    lane = F.xxhash64("_key", "_slice")
     if slicing.splits_a_group:
         steps = materialize(steps)
-        steps = _starting_from(steps, _settle_starts(steps, slicing, rule), "left")
-        # A busy key's rows compress so well that Spark would otherwise reunite its slices.
-        spread = steps.repartition(shuffle_partitions(steps.sparkSession), lane)
-    else:
-        spread = steps.repartition(lane)
-    walked = _walked(spread, slicing.order, rule)
-    return walked.drop("_key", "_slice", "_start", "_amount", "_active")
+        steps = _starting_from(steps, _settle_starts(steps, rule), "left")
+
+    is_open = ~F.col("_is_settled")
+    folded, unsettled = materialize_tested(_folded(_spread(steps, slicing), rule), is_open)
+    if unsettled:
+        folded = folded.where(~is_open).unionByName(_scanned(folded.where(is_open), slicing, rule))
+
+    before = F.col("balance_before")
+    proposed = F.when(F.col("_active"), rule.step(before, F.col("_amount")))
+    accepted = F.col("_active") & rule.allows(F.col("proposed"))
+    after = F.when(accepted, F.col("proposed")).otherwise(before)
+    decided = folded.withColumn("proposed", proposed)
+    decided = decided.withColumns({"accepted": accepted, "balance_after": after})
+    return decided.drop(*_NARROW, "_active", "_is_settled")
+
+
+def _up_to(last: int, *tie_breakers: Column) -> WindowSpec:
+    in_order = Window.partitionBy("_key", "_slice").orderBy("_order", *tie_breakers)
+    return in_order.rowsBetween(Window.unboundedPreceding, last)
+
+
+def _spread(steps: DataFrame, slicing: Slicing) -> DataFrame:
+    """A busy key's rows compress so well that Spark would otherwise reunite its slices."""
+    if not slicing.splits_a_group:
+        return steps.repartition("_key", "_slice")
+    return steps.repartition(shuffle_partitions(steps.sparkSession), "_key", "_slice")
+
+
+def _folded(steps: DataFrame, rule: BalanceRule) -> DataFrame:
+    """Add `balance_before`, which is right in the slices where `_is_settled`."""
+    start, amount, whole = F.col("_start"), F.col("_amount"), _up_to(Window.unboundedFollowing)
+    summed = steps.withColumns(
+        {
+            "_chain": F.count_if("_active").over(whole),
+            "_sum": start + F.zeroifnull(F.sum(amount).over(_up_to(Window.currentRow))),
+        }
+    )
+    is_short, is_plain_sum = F.col("_chain") <= SHORT_CHAIN, F.lit(False)
+    if rule.is_sum:
+        is_plain_sum = F.every(amount.isNull() | rule.allows(F.col("_sum"))).over(whole)
+    earlier = F.collect_list(F.when(is_short & F.col("_active"), F.struct(amount))).over(_up_to(-1))
+    known = summed.withColumns({"_is_plain_sum": is_plain_sum, "_earlier": earlier})
+
+    chained = F.aggregate("_earlier._amount", start, rule.column_after)
+    before = F.when(F.col("_is_plain_sum"), F.col("_sum") - F.zeroifnull(amount)).otherwise(chained)
+    results = {"balance_before": before, "_is_settled": is_short | F.col("_is_plain_sum")}
+    return known.withColumns(results).drop("_chain", "_sum", "_is_plain_sum", "_earlier")
+
+
+def _scanned(steps: DataFrame, slicing: Slicing, rule: BalanceRule) -> DataFrame:
+    """Set `balance_before` from a walk of the active rows, whose results are sorted in between."""
+    walked = _walked(_spread(steps.where("_active").select(_NARROW), slicing), rule)
+    results = walked.select("_key", "_slice", "_order", F.struct("_after").alias("_result"))
+    result = F.col("_result")
+    latest = F.last(result, ignorenulls=True).over(_up_to(Window.currentRow, result.isNotNull()))
+    before = F.coalesce(latest, F.struct(F.col("_start").alias("_after")))["_after"]
+    merged = _spread(union_all([steps, results]), slicing).withColumn("balance_before", before)
+    return merged.where(result.isNull()).drop("_result")
+
+
+def _walked(steps: DataFrame, rule: BalanceRule) -> DataFrame:
+    """The balance `_after` each of the steps, which are partitioned with no slice divided."""
+    in_order = steps.select(_NARROW).sortWithinPartitions("_key", "_slice", "_order")
+    ddl = "_key bigint, _slice int, _order bigint, _after bigint"
+    return in_order.mapInArrow(partial(_walk, rule), ddl)
 
 
 def _walk(rule: BalanceRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    step, low, high = rule.step, rule.low, rule.high
     current = balance = None
     for batch in batches:
-        keys, slices, starts, amounts, actives = (
-            _as_list(batch[name]) for name in ("_key", "_slice", "_start", "_amount", "_active")
-        )
-        befores, proposals, verdicts = [], [], []
-        for place, start, amount, active in zip(zip(keys, slices), starts, amounts, actives):
-            if place != current:
-                current, balance = place, start
-            if not active:
-                proposed, accepted = None, False
-            elif balance is None or amount is None:
-                proposed, accepted = None, rule.allows_null
-            else:
-                proposed = step(balance, amount)
-                accepted = low <= proposed <= high
-            befores.append(balance)
-            proposals.append(proposed)
-            verdicts.append(accepted)
-            if accepted:
-                balance = proposed
-        yield (
-            batch.append_column("balance_before", pa.array(befores, pa.int64()))
-            .append_column("proposed", pa.array(proposals, pa.int64()))
-            .append_column("accepted", pa.array(verdicts, pa.bool_()))
-        )
-
-
-def _as_list(values: pa.Array) -> list:
-    """Like `to_pylist`, but several times faster for numbers."""
-    plain = values.cast(pa.int64()).fill_null(0).to_numpy().astype(object)
-    plain[values.is_null().to_numpy(zero_copy_only=False)] = None
-    return plain.tolist()
-
-
-def _walked(steps: DataFrame, order: tuple[Column, ...], rule: BalanceRule) -> DataFrame:
-    """Walk steps that are partitioned such that no slice is divided."""
-    schema = (
-        StructType(list(steps.schema.fields))
-        .add("balance_before", LongType())
-        .add("proposed", LongType())
-        .add("accepted", BooleanType())
-    )
-    in_order = steps.sortWithinPartitions("_key", "_slice", *order)
-    after = F.when(F.col("accepted"), F.col("proposed")).otherwise(F.col("balance_before"))
-    return in_order.mapInArrow(partial(_walk, rule), schema).withColumn("balance_after", after)
+        places = np.column_stack([batch["_key"], batch["_slice"]])
+        firsts = np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1
+        amounts = batch["_amount"].fill_null(0).to_numpy().astype(object)
+        amounts[batch["_amount"].is_null().to_numpy(zero_copy_only=False)] = None
+        afters = []
+        for first, stop in pairwise([0, *firsts.tolist(), len(places)]):
+            if places[first].tolist() != current:
+                current, balance = places[first].tolist(), batch["_start"][first].as_py()
+            _, *chain = accumulate([balance, *amounts[first:stop]], rule.number_after)
+            afters += chain
+            balance = chain[-1]
+        yield batch.select(_NARROW[:3]).append_column("_after", pa.array(afters, pa.int64()))
 
 
 def _starting_from(steps: DataFrame, starts: dict[SliceId, Balance], how: str) -> DataFrame:
@@ -158,46 +242,42 @@ def _starting_from(steps: DataFrame, starts: dict[SliceId, Balance], how: str) -
     return joined.withColumn("_start", start).select(steps.columns)
 
 
-def _settle_starts(steps: DataFrame, slicing: Slicing, rule: BalanceRule) -> dict[SliceId, Balance]:
+def _settle_starts(steps: DataFrame, rule: BalanceRule) -> dict[SliceId, Balance]:
     """The true starting balance of every slice of the busy keys."""
-    (order,) = slicing.order
-    busy = steps.where((F.col("_slice") > 0) & F.col("_key").isNotNull()).select(
-        "_key", "_slice", "_start", "_amount", "_active", order.alias("_order")
-    )
-    ends: dict[SliceId, dict[Balance, Balance]] = defaultdict(dict)
-    openings: dict[int, Balance] = {}
-
-    trial = busy
+    tasks, number = shuffle_partitions(steps.sparkSession), F.col("_slice")
+    cut = steps.where((number > 0) & F.col("_key").isNotNull()).select(*_NARROW, "_active")
+    so_far = F.when(F.col("_amount").isNotNull(), F.sum("_amount").over(_up_to(Window.currentRow)))
+    # Stored slice by slice, so that a pass reads only the slices that it walks.
+    busy = materialize(cut.repartitionById(tasks, number).withColumn("_sum", so_far))
+    sums = map(F.zeroifnull, (F.sum("_amount"), F.min("_sum"), F.max("_sum")))
+    summaries = busy.groupBy("_key", "_slice").agg(F.first("_start"), *sums).collect()
+    slices = {row[:2]: _Slice(*row[2:]) for row in sorted(summaries)}
+
+    budget = GUESSING_PASSES * len(slices)
     while True:
-        spread = trial.repartitionById(len(slicing.cuts), "_slice")
-        walked = _walked(spread, (F.col("_order"),), rule)
-        per_slice = walked.groupBy("_key", "_slice", "_start")
-        for key, number, start, end in per_slice.agg(F.max_by("balance_after", "_order")).collect():
-            ends[key, number][start] = end
-            openings.setdefault(key, start)
-
-        starts, balances = {}, dict(openings)
-        for key, number in sorted(ends):
-            starts[key, number] = balances[key]
-            balances[key] = _likely_end(ends[key, number], balances[key], rule)
-        untried = {place: start for place, start in starts.items() if start not in ends[place]}
+        starts, untried = _chain_slices(slices, rule, guess=True)
+        if len(untried) > budget:
+            starts, untried = _chain_slices(slices, rule, guess=False)
         if not untried:
             return starts
-        trial = _starting_from(busy, untried, "inner")
-
-
-def _likely_end(ends: dict[Balance, Balance], start: Balance, rule: BalanceRule) -> Balance:
-    """Where a slice ends: exact if walked from this start, else in line with the nearest walks."""
-    if start in ends:
-        return ends[start]
-    walks = [walk for walk in ends.items() if None not in walk]
-    if start is None or not walks:
-        return None
-    (near_start, near_end), *farther = sorted(walks, key=lambda walk: abs(walk[0] - start))
-    if near_end == near_start:
-        return start
-    slope = 1
-    if farther:
-        far_start, far_end = farther[0]
-        slope = (far_end - near_end) / (far_start - near_start)
-    return min(max(near_end + round(slope * (start - near_start)), rule.low), rule.high)
+        budget -= len(untried)
+        wanted = busy.where(F.col("_active") & number.isin([at for _, at in untried]))
+        trial = _starting_from(wanted, untried, "inner").repartitionById(tasks, number)
+        last = _walked(trial, rule).groupBy("_key", "_slice").agg(F.max_by("_after", "_order"))
+        ends = untried | {row[:2]: row[2] for row in last.collect()}
+        for place, start in untried.items():
+            slices[place].ends[start] = ends[place]
+
+
+def _chain_slices(
+    slices: dict[SliceId, _Slice], rule: BalanceRule, guess: bool
+) -> tuple[dict[SliceId, Balance], dict[SliceId, Balance]]:
+    """Each slice's likeliest start, and those from which it is worth walking next."""
+    starts, untried, balances, uncertain = {}, {}, {}, set()
+    for (key, number), known in slices.items():
+        start = starts[key, number] = balances.get(key, known.opening)
+        balances[key], is_exact = known.end(start, rule)
+        if not is_exact and (guess or key not in uncertain):
+            untried[key, number] = start
+            uncertain.add(key)
+    return starts, untried

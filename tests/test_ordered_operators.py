@@ -140,6 +140,36 @@ def test_a_busy_key_settles_in_few_passes(spark, tiny_slices, monkeypatch, rule,
     assert len(passes) <= 6
 
 
+@pytest.fixture
+def rows_walked(monkeypatch):
+    """The number of rows that each pass sends to Python."""
+    counts, walk = [], balances._walked
+
+    def counting(steps, rule):
+        counts.append(steps.count())
+        return walk(steps, rule)
+
+    monkeypatch.setattr(balances, "_walked", counting)
+    return counts
+
+
+def test_plain_sums_short_chains_and_inactive_rows_stay_out_of_python(
+    spark, tiny_slices, rows_walked
+):
+    bookings = [(n % 3 and n % 40, -1 if n % 7 else None) for n in range(3_000)]
+    discounts = [(n % 200, [1000, -750, None][n % 3]) for n in range(1_000)] + [(None, 1)] * 50
+    for changes, rule in (bookings, SEATS), (discounts, TOTALS):
+        assert walked_in_spark(spark, changes, rule, 1_005) == walked_in_turn(changes, rule, 1_005)
+    assert not rows_walked
+
+
+def test_extreme_changes_are_walked_only_a_few_times(spark, tiny_slices, rows_walked):
+    random = Random(0)
+    changes = [(1, random.randint(-(2 * 10**9), 2 * 10**9)) for _ in range(20_000)]
+    assert walked_in_spark(spark, changes, SEATS, 150) == walked_in_turn(changes, SEATS, 150)
+    assert sum(rows_walked) <= (balances.GUESSING_PASSES + 2) * len(changes)
+
+
 def test_a_key_stays_together_when_spark_replans_the_join_before_the_walk(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
