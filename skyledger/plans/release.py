@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.conform import MISSING, RETYPED, compare_schema
 from skyledger.operators.merge import latest_per_key
 from skyledger.plans.baseline import row_count
+from skyledger.plans.file_drift import file_drift
 from skyledger.plans.migrations import BASELINE_VERSION, RELEASE, Migration
 from skyledger.plans.steps import RowsInTheWay, Schema
 from skyledger.schema.spec import ColumnSpec, TableSpec
@@ -118,30 +117,11 @@ def find_drift(stored: Snapshot, applied: Sequence[Migration]) -> list[str]:
         elif member != expected[name]:
             findings.append(f"{name} was redeclared")
     tables = [name for name in sorted(actual) if stored.has(name)]
-    for faults in in_parallel(stored.spark, lambda table: _file_drift(stored, table), tables):
+    for faults in in_parallel(stored.spark, lambda table: file_drift(stored, table), tables):
         findings += faults
     return findings
 
 
-def _file_drift(stored: Snapshot, table: str) -> list[str]:
-    """Columns whose files have another type, or lack them although they date from the baseline."""
-    folders = stored.manifest.tables[table].folders
-    if not folders:
-        return []
-    try:
-        files = stored.spark.read.parquet(*folders, mergeSchema=True)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return []
-        raise
-    original = BASELINE[table].names if table in BASELINE else []
-    return [
-        f"{table}.{column} is {kind} in its files"
-        for column, kind in compare_schema(files, stored.spec(table)).items()
-        if kind == RETYPED or (kind == MISSING and column in original)
-    ]
-
-
 def _attempt(env: Environment, migration: Migration) -> bool:
     title = f"{migration.version}: {migration.description}"
     try:
