@@ -13,12 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.plans.repairs import compact
 from skyledger.schema.spec import TableSpec
 from skyledger.sources.environment import ConcurrentWrite, Draft, Environment, Snapshot
 from skyledger.sources.exports import stream_declared
 from skyledger.sources.files import Location
 from skyledger.sources.scratch import scratch_scope
 
+COMPACT_SETTING = "spark.skyledger.batchesPerCompaction"
+DEFAULT_BATCHES_PER_COMPACTION = 24
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,17 +48,21 @@ def start(
     """Start a job on the files at `path`. Without an `interval` it ends once it has read them all.
 
     Each batch's number is published together with its changes. Spark repeats the last batch after a
-    stop, and that number tells whether it already went through.
+    stop, and that number tells whether it already went through. Every so many batches, the tables
+    are compacted first, so that their folders and upserts stay few.
     """
     checkpoint, mark = f"{env.root}/streams/{job.name}", f"last batch of {job.name}"
     env.refresh()
     if mark in env.manifest.marks and not Location(env.spark, checkpoint).exists():
         raise RuntimeError(f"{checkpoint} is gone, so {job.name} cannot tell where it stopped")
     _publish(env, f"prepare {job.name}", job.prepare)
+    period = int(env.spark.conf.get(COMPACT_SETTING, str(DEFAULT_BATCHES_PER_COMPACTION)))
 
     def take_batch(batch: DataFrame, number: int) -> None:
         def apply_once(draft: Draft) -> None:
             if number > draft.manifest.marks.get(mark, -1):
+                if number and number % period == 0:
+                    compact(draft, list(draft.manifest.tables))
                 job.apply(draft, batch)
                 draft.manifest.marks[mark] = number
 

@@ -1,7 +1,8 @@
 """Apply a log of procedure calls to an environment, in one batch or many.
 
 The outcome is that of making each call once, in `seq` order and in its own transaction, whichever
-batch it comes in: a late call rewinds its flight or order and runs the calls after it again.
+batch it comes in: a late call rewinds its flight's seats or its order's total, and runs the calls
+after it again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from skyledger.functions.conversion import OVERFLOW
 from skyledger.operators.merge import union_all
 from skyledger.session import in_parallel
 from skyledger.sources.environment import Draft, Snapshot
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_tested
 from skyledger.writes.journal import APPLIED, CALL_JOURNAL, REJECTED, REJECTED_CALLS, unseen_writes
 from skyledger.writes.procedures import PROCEDURES, Procedure, calls_any
 from skyledger.writes.screening import Visible, new_rows, number_new_rows
@@ -84,22 +85,37 @@ def decide_calls(calls: DataFrame, procedure: Procedure, visible: Visible) -> Da
 
 def _overtaken_calls(own: DataFrame, procedure: Procedure, stored: Snapshot) -> DataFrame | None:
     """The journaled calls whose effect depends on a new call with a lower `seq`, if any."""
-    if not (procedure.updates and stored.has_files(CALL_JOURNAL.name)):
+    if procedure.overwrites or not (procedure.updates and stored.has_files(CALL_JOURNAL.name)):
         return None
     key = stored.spec(procedure.updates.table).key
-    earliest = materialize(own.groupBy(key).agg(F.min("seq").alias("_earliest")))
-    (lowest,) = earliest.agg(F.min("_earliest")).first()
+    earliest = own.groupBy(key).agg(F.min("seq").alias("_earliest"))
     depends_on_order = (F.col("outcome") == APPLIED) | F.col("reason").isin(OVERFLOW, "check")
-    overtaken = materialize(
-        stored.read(CALL_JOURNAL.name)
-        .where(calls_any(procedure) & (F.col("seq") > lowest) & depends_on_order)
+    overtaken, has_rows = materialize_tested(
+        _journaled_after(own, procedure, stored)
+        .where(depends_on_order)
         .join(earliest, key)
         .where(F.col("seq") > F.col("_earliest"))
         .drop("_earliest", "outcome", "reason")
         .withColumnRenamed("new_id", "earlier_id")
         .withColumn("revisited", F.lit(True))
     )
-    return None if overtaken.isEmpty() else overtaken
+    return overtaken if has_rows else None
+
+
+def _journaled_after(own: DataFrame, procedure: Procedure, stored: Snapshot) -> DataFrame:
+    """The procedure's journaled calls above the lowest new `seq`, which skips the older files."""
+    (lowest,) = own.agg(F.min("seq")).first()
+    return stored.read(CALL_JOURNAL.name).where(calls_any(procedure) & (F.col("seq") > lowest))
+
+
+def _not_superseded(own: DataFrame, procedure: Procedure, stored: Snapshot) -> DataFrame:
+    """Leave out late calls whose value a journaled call has overwritten."""
+    if not (procedure.overwrites and stored.has_files(CALL_JOURNAL.name)):
+        return own
+    key = stored.spec(procedure.updates.table).key
+    applied = _journaled_after(own, procedure, stored).where(F.col("outcome") == APPLIED)
+    latest = applied.groupBy(key).agg(F.max("seq")).toDF("_key", "_latest")
+    return own.join(latest, F.expr(f"{key} = _key AND seq < _latest"), "left_anti")
 
 
 def record_calls(draft: Draft, calls: DataFrame, decided: Decided, visible: Visible) -> None:
@@ -156,7 +172,8 @@ def _updated_rows(table: str, decided: Decided, visible: Visible) -> DataFrame:
             column, last = procedure.updates.column, f"_last_{procedure.name}"
             # Wrapped in a struct, which tells "set to null" from "not set".
             value = F.max_by(F.struct("new_value"), "seq").alias(last)
-            last_values.append(own.where(counts).groupBy(key).agg(value))
+            current = _not_superseded(own, procedure, visible.stored)
+            last_values.append(current.where(counts).groupBy(key).agg(value))
             was_set = F.col(last).isNotNull()
             columns[column] = F.when(was_set, F.col(last)["new_value"]).otherwise(F.col(column))
     changes = reduce(lambda left, right: left.join(right, key, "full_outer"), last_values)

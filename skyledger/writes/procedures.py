@@ -33,13 +33,17 @@ class Target(NamedTuple):
 
 @dataclass(frozen=True)
 class Procedure:
-    """What a procedure takes, how its calls are decided, and what the applied ones change."""
+    """What a procedure takes, how its calls are decided, and what the applied ones change.
+
+    One that `overwrites` decides each call regardless of earlier ones, so the highest `seq` wins.
+    """
 
     name: str
     arguments: tuple[str, ...]
     decide: Callable[[DataFrame, Visible], DataFrame]
     updates: Target | None = None
     appends_to: str | None = None
+    overwrites: bool = False
 
 
 def _decide_statuses(calls: DataFrame, visible: Visible) -> DataFrame:
@@ -187,6 +191,7 @@ UPDATE_ORDER_STATUS = Procedure(
     ("order_id", "new_status"),
     _decide_statuses,
     updates=Target("flight_order", "status"),
+    overwrites=True,
 )
 UPDATE_AVAILABLE_SEATS = Procedure(
     "update_available_seats",

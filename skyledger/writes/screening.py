@@ -34,10 +34,11 @@ class Visible:
         self._inserted[spec.name] = new_rows(numbered, spec, after)
 
     def narrow(self, table: str, writes: DataFrame) -> None:
-        """Fetch the stored rows whose key the writes name, so that the table is scanned once."""
+        """Fetch the stored rows whose key the writes name, scanning only their range, once."""
         key = self.stored.spec(table).key
-        named = writes.select(key).distinct()
-        self._narrowed[table] = materialize(self.stored.read(table).join(named, key, "left_semi"))
+        in_range = F.col(key).between(*writes.agg(F.min(key), F.max(key)).first())
+        nearby, named = self.stored.read(table).where(in_range), writes.select(key).distinct()
+        self._narrowed[table] = materialize(nearby.join(named, key, "left_semi"))
 
     def rows(self, table: str) -> DataFrame:
         """The table, or what it was narrowed to, once all inserts of the batch are done."""
@@ -53,14 +54,20 @@ class Visible:
         into: str,
         fetch: Sequence[str] = (),
         by: str | None = None,
+        named_in: DataFrame | None = None,
     ) -> DataFrame:
         """Add the struct `into`, from the row whose key or unique column `by` equals `value`.
 
-        The row may be one that is inserted only after the write; `sees` tells.
+        The row may be one that is inserted only after the write; `sees` tells. A left join
+        would shuffle all keys of a large table. With `named_in`, the writes before any join, the
+        table is first cut down to their values, which Spark broadcasts if they are few.
         """
         by = by or self.stored.spec(table).key
         found = F.struct("_visible_after", *fetch).alias(into)
         targets = self.rows(table).select(F.col(by).alias("_match"), found)
+        if named_in is not None:
+            named = named_in.select(value.alias("_match")).distinct()
+            targets = targets.join(named, "_match", "left_semi")
         return writes.join(targets, value == F.col("_match"), "left").drop("_match")
 
 
@@ -81,7 +88,7 @@ def screen(
 
     Uniqueness comes last, so that a row refused for another reason never displaces a valid one.
     """
-    offered = writes.withColumns(
+    offered = plain = writes.withColumns(
         {
             "new_row": F.struct(*(converted.value.alias(n) for n, converted in values.items())),
             "_misfit": any_of([converted.problem.isNotNull() for converted in values.values()]),
@@ -91,7 +98,7 @@ def screen(
     dangling = []
     for column in spec.foreign_keys:
         parent = f"_parent_by_{column.name}"
-        offered = visible.lookup(offered, column.parent, row[column.name], parent)
+        offered = visible.lookup(offered, column.parent, row[column.name], parent, named_in=plain)
         dangling.append(row[column.name].isNotNull() & ~sees(F.col(parent)))
 
     reason = first_broken(

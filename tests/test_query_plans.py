@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from skyledger.cli import named_queries
-from skyledger.operators.merge import parents_with_children
+from skyledger.operators.conform import convert_columns
+from skyledger.operators.merge import parents_with_children, salted_lookup
 from skyledger.reports import queries as reports
 from skyledger.schema import views
-from skyledger.schema.tables import CUSTOMER_ACCOUNT
+from skyledger.schema.tables import CUSTOMER_ACCOUNT, CUSTOMER_FEEDBACK
+from skyledger.sources.scratch import materialize
+from skyledger.writes.screening import Visible, screen
+from tests.comparing import rows_of
 
 READ_ONLY = [
     name
@@ -101,3 +105,25 @@ def test_a_left_join_to_a_hot_customers_rows_is_split(spark, hot_orders, plan_of
     joined = parents_with_children(customers, hot_orders, "customer_id")
     assert joined.toArrow().num_rows == 300_000 + 3_000 + 5
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_lookup_of_a_root_with_a_third_of_the_nodes_is_spread_evenly(spark, hot_orders, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sizes = spark.range(9_000).toDF("customer_id").withColumn("size", F.lit(1))
+    joined = salted_lookup(hot_orders, sizes, "customer_id", "order_id")
+    per_task = dict(rows_of(joined.groupBy(F.spark_partition_id()).sum("size"))).values()
+    assert sum(per_task) == 300_000 and max(per_task) < 60_000
+
+
+def test_a_small_batch_shuffles_no_more_of_a_large_parent_than_it_names(
+    spark, env, set_conf, plan_of
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "20k")
+    blanks = {column.name: F.lit(None) for column in CUSTOMER_ACCOUNT.value_columns}
+    with env.change("store") as draft:
+        draft.append(CUSTOMER_ACCOUNT, spark.range(500_000).toDF("customer_id").withColumns(blanks))
+    batch = materialize(spark.range(-1, 3, 1, 1).selectExpr("id AS seq", "id AS customer_id"))
+    values = convert_columns(batch, CUSTOMER_FEEDBACK.without_columns("feedback_id"), F.now())
+    screened = screen(batch, CUSTOMER_FEEDBACK, values, Visible(env))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*Filter.*\n)?.*Scan", plan_of(screened))
+    assert screened.where("reason = 'foreign_key'").count() == 1

@@ -11,7 +11,7 @@ from skyledger.sources.exports import Exports
 from skyledger.sources.files import Location
 from skyledger.sources.trial import trial_environment
 from skyledger.streaming import expected
-from skyledger.streaming.follow import catch_up, start
+from skyledger.streaming.follow import COMPACT_SETTING, catch_up, start
 from skyledger.streaming.jobs import STREAM_JOBS
 from skyledger.writes import expected as batch_expected
 from tests.building import at, call, deliver, fill
@@ -123,6 +123,16 @@ def test_a_summary_follows_its_table_through_a_repair(env, tmp_path):
     assert summary_after(2, rating=2) == [(1, 2, 3.5)]
 
 
+def test_folders_and_upserts_stay_few_over_many_batches(env, tmp_path, set_conf):
+    set_conf(COMPACT_SETTING, 6)
+    for seq in reversed(range(30)):
+        change = call(seq, "update_order_status", order_id=1, new_status=f"at {seq}")
+        inbox = deliver(tmp_path / "inbox", "procedure_calls", [change])
+    statuses = catch_up(STREAM_JOBS["order_status"], fill(env, flight_order=[{}]), inbox, 1)
+    assert rows_of(statuses) == [(1, "at 29", 29)]
+    assert max(len(table.folders + table.patches) for table in env.manifest.tables.values()) <= 7
+
+
 def test_two_streams_can_share_an_environment(spark, env, messy):
     log, jobs = f"{messy}/procedure_calls.parquet", ["call_ingest", "call_rates"]
     queries = [start(STREAM_JOBS[name], env, log) for name in jobs]
