@@ -38,11 +38,10 @@ def in_date_order(orders: DataFrame) -> DataFrame:
 
 def flight_history(orders: DataFrame, flights: DataFrame, customer_id: int | None) -> DataFrame:
     """One customer's orders with their flights, numbered oldest first by `history_position`."""
-    # Written out, so that all orders are searched once and a short history is seen to be small.
-    own = materialize(orders.where(F.col("customer_id") == F.lit(customer_id)))
-    slicing = Slicing.sample(own, [], oldest_first())
-    booked = own.join(flights, "flight_id").select(*HISTORY_COLUMNS)
-    return row_numbers(booked, slicing, "history_position")
+    own = orders.where(F.col("customer_id") == F.lit(customer_id))
+    # Written out, so that orders and flights are searched only once.
+    booked = materialize(own.join(flights, "flight_id").select(*HISTORY_COLUMNS))
+    return row_numbers(booked, Slicing.sample(booked, [], oldest_first()), "history_position")
 
 
 def flight_histories(customers: DataFrame, orders: DataFrame, flights: DataFrame) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.operators.merge import latest_per_key, union_all
+from skyledger.operators.slicing import SMALLEST_BIGINT
 from skyledger.reports import customers, flights, orders, promotions
 from skyledger.schema import views
 from skyledger.schema.calendar import AS_OF, UPCOMING_UNTIL
@@ -88,9 +91,16 @@ def overlapping_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loyalty_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer's loyalty program, as earned by spend, and points."""
-    tables = read_tables(spark, folder, "customer_account", "flight_order")
-    return customers.loyalty_points(*tables, loyalty_programs(spark))
+    """Every customer's loyalty program, as earned by spend, and points.
+
+    Multipliers are the newest ones stored, or the standing ones for programs that aren't stored.
+    """
+    source = open_tables(spark, folder)
+    programs = loyalty_programs(spark).withColumn("rank", F.lit(SMALLEST_BIGINT))
+    if source.has("loyalty_program"):
+        stored = source.read("loyalty_program").withColumnRenamed("program_id", "rank")
+        programs = latest_per_key(union_all([programs, stored]), ["program_name"], "rank")
+    return customers.loyalty_points(*source.read_all("customer_account", "flight_order"), programs)
 
 
 def flight_load_factor(spark: SparkSession, folder: str) -> DataFrame:

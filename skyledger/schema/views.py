@@ -63,15 +63,32 @@ FLIGHT_MAINTENANCE_STATUS = Definition(
     """,
 )
 
+# Orders are numbered within their day, or their range of ids if undated, and only those buckets'
+# counts are summed across the history. So a travel agency's orders never meet in one task.
 CUSTOMER_FLIGHT_HISTORY = Definition(
     "get_customer_flight_history",
     "sales",
     "order_id",
     """
-    SELECT order_id, airline, departure_city, arrival_city, order_date, status, total_amount
-    FROM {flight_order} JOIN {flight} USING (flight_id)
-    WHERE customer_id = p_customer_id
-    ORDER BY order_date NULLS LAST, order_id
+    WITH booked AS (
+        SELECT *, coalesce(unix_date(date(order_date)), 2147483647) AS order_day,
+               if(order_date IS NULL, shiftright(order_id, 20), 0) AS id_range
+        FROM {flight_order} JOIN {flight} USING (flight_id)
+        WHERE customer_id = p_customer_id
+    ),
+    buckets AS (
+        SELECT order_day, id_range,
+               sum(count(*)) OVER (PARTITION BY customer_id ORDER BY order_day, id_range)
+                   - count(*) AS earlier
+        FROM booked
+        GROUP BY customer_id, order_day, id_range
+    )
+    SELECT order_id, airline, departure_city, arrival_city, order_date, status, total_amount,
+           earlier + row_number() OVER (
+               PARTITION BY order_day, id_range ORDER BY order_date, order_id
+           ) AS history_position
+    FROM booked JOIN buckets USING (order_day, id_range)
+    ORDER BY history_position
     """,
     parameters="p_customer_id BIGINT",
 )
