@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
 
+from skyledger.functions.text import quote
 from skyledger.schema.spec import Definition, TableSpec
-from skyledger.sources.environment import Environment, StoredTable
-from skyledger.sources.exports import Exports
 from skyledger.sources.files import Location
 
+if TYPE_CHECKING:
+    from skyledger.sources.environment import Environment, Manifest, StoredTable
+    from skyledger.sources.exports import Exports
+
 
 def register_in_session(source: Exports | Environment, *definitions: Definition) -> None:
     """Register views and functions, and the tables they read, under their plain names."""
@@ -35,52 +39,130 @@ def catalog_name(env: Environment, member: TableSpec | Definition) -> str:
 
 
 def register_in_catalog(env: Environment) -> None:
-    """Point the catalog's databases, tables, views and functions at the current version.
+    """Put the environment's tables, views and functions in the catalog, without copying any rows.
 
-    Tables become external tables over the environment's folders. A table with upserts has no such
-    form, so compact it first.
+    From then on, every version that a job with this catalog publishes shows under those names. Of
+    two environments with the same name, only the first can be registered.
     """
-    spark, manifest = env.spark, env.manifest
-    patched = sorted(name for name, stored in manifest.tables.items() if stored.patches)
-    if patched:
-        raise ValueError(f"compact these tables before registering them: {', '.join(patched)}")
-
-    specs = [stored.spec for stored in manifest.tables.values()]
-    for namespace in {member.namespace for member in (*specs, *manifest.definitions.values())}:
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {_database(env, namespace)} "
+    _register(env, env.manifest.tables.values(), env.manifest.definitions.values())
+
+
+def follow_in_catalog(env: Environment, earlier: Manifest) -> None:
+    """If the environment is registered, show what has changed since the earlier version."""
+    now = env.manifest
+    if not any(_owns(env, name) for name in {member.namespace for member in _members(earlier)}):
+        return
+    tables = [new for name, new in now.tables.items() if new != earlier.tables.get(name)]
+    defined = [new for new in now.definitions.values() if new not in earlier.definitions.values()]
+    _register(env, tables, defined)
+    for member in _members(earlier):
+        if member.name not in now.tables and member.name not in now.definitions:
+            _drop(env, member)
+
+
+def _members(manifest: Manifest) -> list[TableSpec | Definition]:
+    return [*(stored.spec for stored in manifest.tables.values()), *manifest.definitions.values()]
+
+
+def _owns(env: Environment, namespace: str) -> bool:
+    catalog, database = env.spark.catalog, _database(env, namespace)
+    if not catalog.databaseExists(database):
+        return False
+    return catalog.getDatabase(database).description == env.root
+
+
+def _register(
+    env: Environment, tables: Iterable[StoredTable], definitions: Iterable[Definition]
+) -> None:
+    for namespace in {member.namespace for member in _members(env.manifest)}:
+        database = _database(env, namespace)
+        env.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {_text(env.root)} "
             f"LOCATION {_text(f'{env.root}/{namespace}')}"
         )
-    for stored in manifest.tables.values():
+        if not _owns(env, namespace):
+            raise ValueError(f"the database {database} doesn't belong to {env.root}")
+    for stored in tables:
         _register_table(env, stored)
-    tables = {spec.name: catalog_name(env, spec) for spec in specs}
-    for definition in manifest.definitions.values():
-        _define(spark, definition, catalog_name(env, definition), tables)
+    names = {name: catalog_name(env, stored.spec) for name, stored in env.manifest.tables.items()}
+    for definition in definitions:
+        _define(env.spark, definition, catalog_name(env, definition), names)
 
 
 def _register_table(env: Environment, stored: StoredTable) -> None:
-    spark, name = env.spark, catalog_name(env, stored.spec)
-    location = _text(_one_location(env, stored))
-    if spark.catalog.tableExists(name):
-        # Dropping an external table leaves its files alone; any other kind isn't ours to drop.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
+    """A new table in one place is an external table. Any other is a view over such tables.
+
+    Those parts are named after the version, because each session caches a table's files by name.
+    """
+    spark, spec, name = env.spark, stored.spec, catalog_name(env, stored.spec)
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if kind not in (None, "EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} exists and is not an external table")
+    locations = _locations(env, spec, stored.folders)
+    if not (kind or stored.patches or locations[1:]):
+        _external_table(spark, name, spec.ddl, locations[0])
+        return
+
+    prefix, columns = f"{name}__v{env.manifest.version}_", ", ".join(map(quote, spec.names))
+    query = " UNION ALL ".join(
+        f"SELECT {columns} FROM {_external_table(spark, f'{prefix}{number}', spec.ddl, location)}"
+        for number, location in enumerate(locations)
+    )
+    if stored.patches:
+        (location,) = _locations(env, spec, stored.patches)
+        patches = _external_table(spark, f"{prefix}patches", stored.patch_ddl, location)
+        keys = ", ".join(map(quote, spec.keys))
+        latest = f"SELECT max_by(struct({columns}, _deleted), _patch) AS latest FROM {patches}"
+        query = f"""
+            SELECT {columns} FROM ({query}) LEFT ANTI JOIN {patches} USING ({keys})
+            UNION ALL
+            SELECT {columns} FROM (SELECT latest.* FROM ({latest} GROUP BY {keys}))
+            WHERE NOT _deleted
+        """
+    if kind == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({stored.spec.ddl}) USING parquet LOCATION {location}")
-
-
-def _one_location(env: Environment, stored: StoredTable) -> str:
-    """A catalog table has one location, so several folders become one glob."""
-    if len(stored.folders) == 1:
-        return stored.folders[0]
-    home = env.table_folder(stored.spec)
-    if not stored.folders:
-        Location(env.spark, f"{home}/empty").make_folder()
-        return f"{home}/empty"
-    if not all(folder.startswith(f"{home}/") for folder in stored.folders):
-        raise ValueError(f"{stored.spec.name} lies in several places; compact it first")
-    names = ",".join(folder.removeprefix(f"{home}/") for folder in stored.folders)
-    return f"{home}/{{{names}}}"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    _drop_parts(env, spec, keeping=prefix)
+
+
+def _external_table(spark: SparkSession, name: str, ddl: str, location: str) -> str:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION {_text(location)}")
+    return name
+
+
+def _locations(env: Environment, spec: TableSpec, folders: list[str]) -> list[str]:
+    """A catalog table has one location, so the folders in a table's own home become one glob."""
+    home = f"{env.table_folder(spec)}/"
+    if not folders:
+        Location(env.spark, f"{home}empty").make_folder()
+        return [f"{home}empty"]
+    own = [folder.removeprefix(home) for folder in folders if folder.startswith(home)]
+    if len(own) < 2:
+        return folders
+    attached = [folder for folder in folders if not folder.startswith(home)]
+    return [*attached, f"{home}{{{','.join(own)}}}"]
+
+
+def _drop(env: Environment, member: TableSpec | Definition) -> None:
+    if isinstance(member, Definition) and not member.is_view:
+        env.spark.sql(f"DROP FUNCTION IF EXISTS {catalog_name(env, member)}")
+    else:
+        _drop_relation(env.spark, catalog_name(env, member))
+        _drop_parts(env, member)
+
+
+def _drop_parts(env: Environment, member: TableSpec | Definition, keeping: str = "?") -> None:
+    database = _database(env, member.namespace)
+    for part in env.spark.sql(f"SHOW TABLES IN {database} LIKE '{member.name}__v*'").collect():
+        if not (name := f"{database}.{part.tableName}").startswith(keeping):
+            _drop_relation(env.spark, name)
+
+
+def _drop_relation(spark: SparkSession, name: str) -> None:
+    """Dropping a view or an external table leaves all files alone; any other kind stays."""
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+    if keyword := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(kind):
+        spark.sql(f"DROP {keyword} {name}")
 
 
 def _define(

@@ -3,7 +3,9 @@
 Jobs here change several tables at once, which plain Parquet cannot do atomically. So Spark only
 ever writes new folders, and a small numbered manifest says which folders make up each table.
 Writing the next manifest publishes a job's whole work; a job that stops earlier changed nothing.
-Of two jobs that start from the same version, the one that finishes second is refused.
+
+Of two jobs that start from the same version, the one that finishes second is refused. Between
+applications that is certain only on HDFS. On any other store, let one application write at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.merge import latest_per_key, overlay
 from skyledger.schema.spec import Definition, TableSpec
 from skyledger.session import configure, side_by_side
+from skyledger.sources.catalog import follow_in_catalog
 from skyledger.sources.files import Location
 from skyledger.sources.values import literal_rows
 
@@ -41,6 +44,10 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
+    @property
+    def patch_ddl(self) -> str:
+        return f"{self.spec.ddl}, _deleted boolean, _patch int"
+
 
 @dataclass
 class Manifest:
@@ -112,6 +119,19 @@ class Snapshot:
         later = stored.folders[stored.folders.index(bookmark) + 1 :]
         return self._appended(StoredTable(stored.spec, later))
 
+    def parts(self, table: str) -> dict[str, list[str]]:
+        """What a table consists of now, for `keys_written_since`."""
+        stored = self._stored(table)
+        return {"folders": list(stored.folders), "patches": list(stored.patches)}
+
+    def keys_written_since(self, table: str, parts: dict[str, list[str]]) -> DataFrame | None:
+        """At least the keys added, changed or deleted since; None if it may have been rewritten."""
+        stored, seen = self._stored(table), {*parts["folders"], *parts["patches"]}
+        if not parts["folders"] or not set(parts["folders"]) <= set(stored.folders):
+            return None
+        later = [folder for folder in stored.folders + stored.patches if folder not in seen]
+        return self._scan(stored.spec.ddl, later).select(stored.spec.keys)
+
     def largest_key(self, table: str) -> int:
         """The largest key in the table's files, deleted rows included; 0 if there is none."""
         stored = self._stored(table)
@@ -141,7 +161,7 @@ class Snapshot:
         return rows.select(spec.names)
 
     def _patched(self, stored: StoredTable) -> DataFrame:
-        changes = self._scan(f"{stored.spec.ddl}, _deleted boolean, _patch int", stored.patches)
+        changes = self._scan(stored.patch_ddl, stored.patches)
         if len(stored.patches) == 1:
             return changes
         return latest_per_key(changes, stored.spec.keys, "_patch")
@@ -284,6 +304,7 @@ class Environment(Snapshot):
         except FileExistsError as clash:
             raise ConcurrentWrite(f"{self.root} already has version {manifest.version}") from clash
         self.manifest = manifest
+        follow_in_catalog(self, base)
 
     def _load(self, path: str) -> None:
         self.manifest = Manifest.from_json(Location(self.spark, path).read_text())

@@ -14,11 +14,11 @@ from skyledger.sources.scratch import new_scratch_path
 def trial_environment(
     exports: Exports, *tables: str, schema: Mapping[str, TableSpec] = DECLARED
 ) -> Environment:
-    """A new environment in shared scratch storage that starts from the named exports.
+    """A uniquely named environment in shared scratch storage that starts from the named exports.
 
     The exports are checked against their declared types, but neither copied nor changed.
     """
-    env = Environment(exports.spark, f"{new_scratch_path(exports.spark, 'environment')}/trial")
+    env = Environment(exports.spark, new_scratch_path(exports.spark, "trial"))
     exports.read_all(*tables)
     with env.change(f"attach {exports.folder}") as draft:
         for table in tables:

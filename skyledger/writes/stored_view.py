@@ -1,20 +1,17 @@
-"""A stored copy of the customer orders view, refreshed from status calls instead of rebuilt."""
+"""A stored copy of the customer orders view, refreshed row by row instead of rebuilt."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.conversion import convert
-from skyledger.operators.merge import latest_per_key
 from skyledger.schema.spec import TableSpec
 from skyledger.schema.tables import CUSTOMER_ACCOUNT, FLIGHT_ORDER
 from skyledger.schema.views import CUSTOMER_ORDERS
 from skyledger.sources.environment import Draft
 from skyledger.sources.scratch import materialize
 from skyledger.writes.calls import apply_calls
-from skyledger.writes.journal import APPLIED, CALL_JOURNAL
-from skyledger.writes.procedures import UPDATE_ORDER_STATUS, calls_any
+from skyledger.writes.procedures import UPDATE_ORDER_STATUS
 
 CUSTOMER_ORDERS_COPY = TableSpec(
     "customer_orders_copy",
@@ -26,27 +23,44 @@ CUSTOMER_ORDERS_COPY = TableSpec(
     ),
 )
 
+_SEEN_MARK = f"read for {CUSTOMER_ORDERS_COPY.name}"
+
 
 def store_customer_orders(draft: Draft) -> None:
     """Write the view as a table."""
     draft.replace(CUSTOMER_ORDERS_COPY, draft.evaluate(CUSTOMER_ORDERS))
+    _mark_seen(draft)
 
 
 def refresh_customer_orders(draft: Draft, log: DataFrame) -> DataFrame:
-    """Apply status calls to the orders and the copy together, writing only rows that change.
+    """Apply status calls to the orders, and make the copy equal the view by writing what differs.
 
-    Returns those rows of the copy, with their `old_status` and `new_status`.
+    That includes whatever other jobs have written since the last refresh. Returns the rows of the
+    copy whose status changed, with their `old_status` and `new_status`.
     """
     apply_calls(draft, log, only=[UPDATE_ORDER_STATUS])
-    applied = draft.read(CALL_JOURNAL.name).where(
-        calls_any(UPDATE_ORDER_STATUS)
-        & (F.col("outcome") == APPLIED)
-        & (F.col("seq") >= log.select(F.min("seq")).scalar())
-    )
-    stored_status = convert(F.col("new_status"), "string", FLIGHT_ORDER.column("status")).value
-    calls = applied.select("order_id", "seq", stored_status.alias("new_status"))
-    copy = draft.read(CUSTOMER_ORDERS_COPY.name).withColumnRenamed("status", "old_status")
-    called = copy.join(latest_per_key(calls, ["order_id"], "seq"), "order_id")
-    changed = materialize(called.where(~F.col("old_status").eqNullSafe(F.col("new_status"))))
-    draft.upsert(CUSTOMER_ORDERS_COPY, changed.withColumnRenamed("new_status", "status"))
-    return changed
+    versions = [draft.read(CUSTOMER_ORDERS_COPY.name), draft.evaluate(CUSTOMER_ORDERS)]
+    if (written := _orders_written(draft)) is not None:
+        versions = [rows.join(written, "order_id", "left_semi") for rows in versions]
+    values = F.struct(*(column.name for column in CUSTOMER_ORDERS_COPY.value_columns))
+    copy, view = (rows.select("order_id", values) for rows in versions)
+    both = copy.toDF("order_id", "old").join(view.toDF("order_id", "new"), "order_id", "full_outer")
+    changed = materialize(both.where("NOT old <=> new")).select("*", "new.*")
+    draft.upsert(CUSTOMER_ORDERS_COPY, changed, deleted=F.col("new").isNull())
+    _mark_seen(draft)
+
+    restated = changed.where("old IS NOT NULL AND new IS NOT NULL AND NOT old.status <=> status")
+    statuses = {"old_status": F.col("old.status"), "new_status": F.col("status")}
+    return restated.withColumns(statuses).drop("old", "new", "status")
+
+
+def _mark_seen(draft: Draft) -> None:
+    draft.manifest.marks[_SEEN_MARK] = {name: draft.parts(name) for name in CUSTOMER_ORDERS.tables}
+
+
+def _orders_written(draft: Draft) -> DataFrame | None:
+    """The ids of the orders that the copy may be wrong about; None if that could be any."""
+    seen = draft.manifest.marks.get(_SEEN_MARK, {})
+    if seen.get(CUSTOMER_ACCOUNT.name) != draft.parts(CUSTOMER_ACCOUNT.name):
+        return None
+    return draft.keys_written_since(FLIGHT_ORDER.name, seen[FLIGHT_ORDER.name])

@@ -12,16 +12,18 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.plans.repairs import compact
+from skyledger.reports.queries import get_customer_flight_history
 from skyledger.schema import views
 from skyledger.schema.spec import ColumnSpec, TableSpec
 from skyledger.schema.tables import FLIGHT_ORDER
 from skyledger.sources import environment
-from skyledger.sources.catalog import register_in_catalog, register_in_session
+from skyledger.sources.catalog import catalog_name, register_in_catalog, register_in_session
 from skyledger.sources.environment import ConcurrentWrite, Environment
 from skyledger.sources.exports import Exports, SchemaMismatch
 from skyledger.sources.files import Location
 from skyledger.sources.jdbc import session_database
 from skyledger.sources.scratch import materialize, scratch_scope
+from skyledger.sources.trial import trial_environment
 from skyledger.sources.values import literal_rows
 from tests.building import at, fill, frame
 from tests.comparing import rows_of
@@ -129,18 +131,16 @@ def test_table_functions(spark, bookings, invocation, ids):
     assert [row[0] for row in spark.sql(f"SELECT * FROM {invocation}").collect()] == ids
 
 
-def test_the_catalog_shows_the_version_that_was_last_registered(spark, bookings):
+def test_the_catalog_follows_appends_upserts_and_drops(spark, bookings, tmp_path):
     with bookings.change("define") as draft:
         draft.create(NOTES)
         draft.define(views.CUSTOMER_ORDERS)
         draft.define(views.CUSTOMER_FLIGHT_HISTORY)
     register_in_catalog(bookings)
     order = frame(spark, "flight_order", [{"order_id": 9, "customer_id": 7}])
-    with bookings.change("one more order") as draft:
-        draft.append(FLIGHT_ORDER, order)
     assert spark.table("test_sales.customer_orders_view").count() == 4
-
-    register_in_catalog(bookings)
+    with Environment(spark.newSession(), bookings.root).change("one more order") as draft:
+        draft.append(FLIGHT_ORDER, order)
     assert spark.table("test_sales.customer_orders_view").count() == 5
     assert spark.table("test_sales.notes").isEmpty()
     spark.sql("USE test_sales")
@@ -150,6 +150,39 @@ def test_the_catalog_shows_the_version_that_was_last_registered(spark, bookings)
     finally:
         spark.sql("USE default")
 
+    bookings.refresh()
+    for status in ("first", "second"):
+        with bookings.change("edit") as draft:
+            draft.upsert(FLIGHT_ORDER, order.withColumn("status", F.lit(status)))
+            draft.delete(FLIGHT_ORDER, frame(spark, "flight_order", [{"order_id": 1}]))
+            draft.drop(NOTES.name)
+            draft.drop(views.CUSTOMER_FLIGHT_HISTORY.name)
+    assert rows_of(spark.table("test_sales.flight_order")) == rows_of(bookings.read("flight_order"))
+    assert spark.table("test_sales.customer_orders_view").where("status = 'second'").count() == 1
+    assert not spark.catalog.tableExists("test_sales.notes")
+    assert not spark.catalog.functionExists("test_sales.get_customer_flight_history")
+    assert spark.sql("SHOW TABLES IN test_sales LIKE 'flight_order_*'").count() == 2
+    with pytest.raises(ValueError, match="doesn't belong"):
+        register_in_catalog(fill(Environment(spark, f"{tmp_path}/other/test"), flight_order=[]))
+
+
+def test_two_trial_environments_have_their_own_catalog_names(spark, sample, messy):
+    trials = [trial_environment(Exports(spark, folder), "flight") for folder in (sample, messy)]
+    for trial in trials:
+        register_in_catalog(trial)
+    for trial in trials:
+        registered = spark.table(catalog_name(trial, trial.spec("flight")))
+        assert registered.count() == trial.read("flight").count()
+
+
+@pytest.mark.parametrize("customer", [7, 25, None])
+def test_the_flight_history_is_the_same_in_sql(spark, messy, capsys, customer):
+    in_python = get_customer_flight_history(spark, messy, customer)
+    in_sql = spark.sql(f"SELECT * FROM get_customer_flight_history({customer or 'NULL'})")
+    assert (in_sql.dtypes, rows_of(in_sql)) == (in_python.dtypes, rows_of(in_python))
+    in_sql.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
 
 @pytest.fixture(scope="module")
 def database(spark):

@@ -260,3 +260,25 @@ def test_the_refreshed_copy_equals_the_view_of_the_updated_orders(spark, messy):
         refresh_customer_orders(draft, exports.read("procedure_calls"))
     view = env.evaluate(CUSTOMER_ORDERS).select(CUSTOMER_ORDERS_COPY.names)
     assert rows_of(env.read(CUSTOMER_ORDERS_COPY.name)) == rows_of(view)
+
+
+def test_the_stored_view_takes_in_what_other_jobs_wrote(spark, env):
+    def refresh(*calls):
+        with env.change("refresh") as draft:
+            refresh_customer_orders(draft, frame(spark, "procedure_calls", list(calls)))
+        view = env.evaluate(CUSTOMER_ORDERS).select(CUSTOMER_ORDERS_COPY.names)
+        assert rows_of(env.read(CUSTOMER_ORDERS_COPY.name)) == rows_of(view)
+
+    def status(seq, order_id):
+        return call(seq, "update_order_status", order_id=order_id, new_status=f"at {seq}")
+
+    orders = [{"order_id": n, "customer_id": 1} for n in range(4)]
+    with fill(env, customer_account=[{}], flight_order=orders[:3]).change("store") as draft:
+        store_customer_orders(draft)
+    make_calls(env, status(1, 1))
+    with env.change("add one order and delete another") as draft:
+        draft.append(draft.spec("flight_order"), frame(spark, "flight_order", orders[3:]))
+        draft.delete(draft.spec("flight_order"), frame(spark, "flight_order", orders[:1]))
+    refresh(status(2, 2))
+    fill(env, customer_account=[{"first_name": "renamed"}])
+    refresh()
