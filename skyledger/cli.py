@@ -52,6 +52,7 @@ QUERY_MODULES = (
 
 REPAIRS = {
     "quarantine": lambda draft: repairs.set_aside_broken_rows(draft, DECLARED.values()),
+    "duplicate-accounts": repairs.merge_duplicate_accounts,
     "join-dates": repairs.fill_join_dates,
     "maintenance-statuses": repairs.respell_maintenance_statuses,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from skyledger.schema.expected import lower, read_as, union
 from skyledger.schema.tables import EXPORTED, STORED_TABLES
-from skyledger.writes.expected import INSERT_PROMOTIONS
+from skyledger.writes import expected as writes
 
 # The drifted orders in the declared types, with a flag for each value that was lost on the way.
 CONVERTED_DRIFTED_ORDERS = f"""(
@@ -78,7 +78,7 @@ CREATE_TABLES = union(
 
 CREATE_PROMOTIONS_TABLE = f"""
 FROM promotions UNION ALL
-SELECT * EXCLUDE (seq, reason) FROM ({INSERT_PROMOTIONS}) WHERE reason IS NULL
+SELECT * EXCLUDE (seq, reason) FROM ({writes.INSERT_PROMOTIONS}) WHERE reason IS NULL
 """
 
 ADD_JOIN_DATE_COLUMN = "SELECT *, NULL::DATE AS join_date FROM customer_account"
@@ -263,3 +263,32 @@ FROM order_audit_log LEFT JOIN numbered USING (order_id)
 """
 
 COPY_ORDERS_THROUGH_DATABASE = "SELECT * FROM flight_order"
+
+_MOVED_ROWS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {EXPORTED[table].key} AS row_id,
+               customer_id AS old_customer_id, survivor AS new_customer_id
+        FROM {table} JOIN removed USING (customer_id)"""
+    for table in ("customer_account", "flight_order", "customer_feedback", "loyalty_membership")
+)
+
+MERGE_DUPLICATE_CUSTOMERS = f"""
+WITH removed AS (
+    SELECT customer_id, min(customer_id) OVER (PARTITION BY {lower("trim(email, ' ')")}) AS survivor
+    FROM customer_account WHERE trim(email, ' ') != '' QUALIFY customer_id != survivor
+) {_MOVED_ROWS}
+"""
+
+VIEWS_FOLLOW_WRITES = f"""
+SELECT 'customer_orders_view' AS view_name, order_id AS row_id, status, totals.total_amount
+FROM ({writes.UPDATE_ORDER_STATUS}) JOIN customer_account USING (customer_id)
+JOIN ({writes.APPLY_DISCOUNT}) totals USING (order_id)
+UNION ALL BY NAME
+SELECT 'customer_feedback_summary' AS view_name, customer_id AS row_id,
+       avg(rating) AS average_rating, count(feedback_id) AS feedback_count
+FROM customer_account LEFT JOIN ({writes.RECORD_FEEDBACK}) USING (customer_id) GROUP BY ALL
+UNION ALL BY NAME
+SELECT 'flight_maintenance_status' AS view_name, flight_id AS row_id,
+       count(log_id) AS maintenance_count,
+       count(*) FILTER (maintenance_status = 'completed') AS completed_maintenance
+FROM flight LEFT JOIN ({writes.ADD_MAINTENANCE_LOG}) USING (flight_id) GROUP BY ALL
+"""

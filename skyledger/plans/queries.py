@@ -19,6 +19,7 @@ from skyledger.schema.tables import (
     BASELINE,
     CUSTOMER_ACCOUNT,
     DECLARED,
+    EXPORTED,
     FLIGHT,
     FLIGHT_ORDER,
     LINKED_TABLES,
@@ -26,13 +27,14 @@ from skyledger.schema.tables import (
     PROMOTIONS,
     SEATS_POSITIVE,
 )
-from skyledger.schema.views import CUSTOMER_ORDERS
+from skyledger.schema.views import BASELINE_DEFINITIONS, CUSTOMER_ORDERS
 from skyledger.sources.catalog import catalog_name, register_in_catalog
 from skyledger.sources.environment import Environment
 from skyledger.sources.exports import Exports, require_declared
 from skyledger.sources.jdbc import Database, session_database
 from skyledger.sources.scratch import new_scratch_path, scratch_scope
 from skyledger.sources.trial import trial_environment
+from skyledger.writes.calls import apply_calls
 from skyledger.writes.inserts import run_inserts
 
 DRIFTED_ORDERS = "drifted_orders"
@@ -52,6 +54,26 @@ def deploy_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return take_stock(env).drop("column_count")
 
 
+def views_follow_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the views for SQL users, apply all calls, and read the views by name afterwards."""
+    exports = Exports(spark, folder)
+    env, views = trial_environment(exports), [d for d in BASELINE_DEFINITIONS if d.is_view]
+    schema = BASELINE | {FLIGHT.name: DECLARED[FLIGHT.name]}
+    load_exports(env, exports, [schema[table] for table in LINKED_TABLES], views)
+    register_in_catalog(env)
+    with scratch_scope(spark), env.change("apply calls") as draft:
+        apply_calls(draft, exports.read("procedure_calls"))
+    return union_all(
+        spark.table(catalog_name(env, view)).withColumns(
+            {"view_name": F.lit(view.name), "row_id": F.col(view.key)}
+        )
+        for view in views
+    ).select(
+        *("view_name", "row_id", "status", "total_amount", "average_rating", "feedback_count"),
+        *("maintenance_count", "completed_maintenance"),
+    )
+
+
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create and load all ten tables, and list each catalog column with its number of values."""
     exports = Exports(spark, folder)
@@ -82,7 +104,7 @@ def create_promotions_table(spark: SparkSession, folder: str) -> DataFrame:
     exports = Exports(spark, folder)
     env = trial_environment(exports)
     load_exports(env, exports, [PROMOTIONS], definitions=())
-    with env.change("insert promotions") as draft:
+    with scratch_scope(spark), env.change("insert promotions") as draft:
         run_inserts(draft, exports.read("insert_statements"), only=[PROMOTIONS.name])
     register_in_catalog(env)
     promotions = spark.table(catalog_name(env, PROMOTIONS))
@@ -232,6 +254,14 @@ def normalize_maintenance_status(spark: SparkSession, folder: str) -> DataFrame:
     return repaired.select("log_id", "flight_id", "old_status", "maintenance_status")
 
 
+def merge_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts removed and the rows moved by merging accounts that share an email."""
+    tables = (CUSTOMER_ACCOUNT.name, *repairs.TABLES_BY_CUSTOMER)
+    env = trial_environment(Exports(spark, folder), *tables, schema=EXPORTED)
+    with env.change("merge duplicate accounts") as draft:
+        return repairs.merge_duplicate_accounts(draft)
+
+
 def rekey_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Reload orders and audit rows under generated keys, and list old and new ids."""
     exports = Exports(spark, folder)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.text import is_spelling_of
+from skyledger.functions.text import ascii_lower, is_spelling_of
 from skyledger.operators.constraints import any_of, breaks, first_broken, with_parent_flag
 from skyledger.operators.identity import assign_identity
-from skyledger.operators.merge import union_all
+from skyledger.operators.merge import salted_lookup, union_all
 from skyledger.schema.spec import ColumnSpec, TableSpec, parents_first
-from skyledger.schema.tables import JOIN_DATE
+from skyledger.schema.tables import CUSTOMER_ACCOUNT, JOIN_DATE
 from skyledger.sources.environment import Draft, Snapshot
 
 # The spellings that the maintenance view counts and the maintenance procedure writes.
@@ -30,6 +31,13 @@ ID_MAP = TableSpec(
     key_size=2,
 )
 
+MERGED_ACCOUNTS = TableSpec(
+    "merged_accounts",
+    "operations",
+    (*CUSTOMER_ACCOUNT.columns, ColumnSpec("survivor_id", "bigint", required=True)),
+)
+TABLES_BY_CUSTOMER = ("flight_order", "customer_feedback", "loyalty_membership")
+
 
 def quarantine_spec(spec: TableSpec) -> TableSpec:
     """Where a table's broken rows go, whole and with their `reason`."""
@@ -125,6 +133,43 @@ def respell_maintenance_statuses(draft: Draft) -> DataFrame:
     return repaired
 
 
+def merge_duplicate_accounts(draft: Draft) -> DataFrame:
+    """Merge accounts whose emails differ only in outer spaces or ASCII case into the lowest id.
+
+    The others go to `merged_accounts` with their `survivor_id`, and their orders, reviews and
+    memberships move to the survivor. Blank emails match nothing. Returns each removed or moved
+    row's `table_name`, `row_id`, `old_customer_id` and `new_customer_id`.
+    """
+    stored, customer_id = draft.snapshot(), F.col("customer_id")
+    spec = stored.spec(CUSTOMER_ACCOUNT.name)
+    folded = stored.read(spec.name).withColumn("_email", ascii_lower(F.trim("email")))
+    accounts = folded.where("_email != ''")
+    lowest = accounts.groupBy("_email").agg(F.min(customer_id).alias("survivor_id"), F.count("*"))
+    survivors = lowest.toDF("_email", "survivor_id", "_accounts").where("_accounts > 1")
+    matched = salted_lookup(accounts, survivors, "_email", "customer_id")
+    archive = reduce(TableSpec.with_column, spec.columns, MERGED_ACCOUNTS)
+    draft.append(archive, matched.where(customer_id != F.col("survivor_id")))
+    draft.alter(archive)
+
+    bookmark = stored.bookmark(archive.name) if stored.has(archive.name) else None
+    removed = draft.appended_since(archive.name, bookmark) if bookmark else draft.read(archive.name)
+    moves = removed.select(customer_id, "survivor_id")
+    draft.delete(spec, moves)
+    affected = {spec: moves}
+    for child in (stored.spec(table) for table in TABLES_BY_CUSTOMER if stored.has(table)):
+        affected[child] = stored.read(child.name).join(moves, "customer_id")
+        draft.upsert(child, affected[child].withColumn("customer_id", F.col("survivor_id")))
+    return union_all(
+        rows.select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("row_id"),
+            customer_id.alias("old_customer_id"),
+            F.col("survivor_id").alias("new_customer_id"),
+        )
+        for table, rows in affected.items()
+    )
+
+
 def reload_with_new_keys(
     draft: Draft, sources: Mapping[TableSpec, DataFrame]
 ) -> dict[TableSpec, DataFrame]:

@@ -143,6 +143,18 @@ PROMOTIONS = TableSpec(
     ),
 )
 
+# Kept outside the database, so no rule covers it.
+LOYALTY_MEMBERSHIP = TableSpec(
+    "loyalty_membership",
+    "operations",
+    (
+        ColumnSpec("membership_id", "bigint", required=True),
+        ColumnSpec("customer_id", "bigint"),
+        ColumnSpec("program_name", "string"),
+        ColumnSpec("valid_from", "date", required=True),
+    ),
+)
+
 # In both logs `seq` is the order in which writes take effect, and rows with one `seq` are copies.
 PROCEDURE_CALLS = TableSpec(
     "procedure_calls",
@@ -200,7 +212,7 @@ DECLARED = BASELINE | _by_name(
 )
 
 # What a folder of exports can hold.
-EXPORTED = BASELINE | _by_name(PROMOTIONS, PROCEDURE_CALLS, INSERT_STATEMENTS)
+EXPORTED = BASELINE | _by_name(PROMOTIONS, LOYALTY_MEMBERSHIP, PROCEDURE_CALLS, INSERT_STATEMENTS)
 
 # The tables that exports carry. Loyalty programs are seeded instead.
 STORED_TABLES = tuple(name for name in DECLARED if name != LOYALTY_PROGRAM.name)

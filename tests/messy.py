@@ -216,6 +216,10 @@ def messy_tables(seed: int = 1) -> dict[str, list[Row]]:
         "customer_account": [make.customer(customer_id) for customer_id in IDS["customer_id"]],
         "flight": [make.flight(flight_id) for flight_id in IDS["flight_id"]],
         "flight_order": orders,
+        "loyalty_membership": [
+            {"membership_id": n, "customer_id": customer_id}
+            for n, customer_id in enumerate([*IDS["customer_id"], None, 999] * 2)
+        ],
         "order_audit_log": [make.audit_entry(3 * n) for n in range(200)],
         "drifted_orders": [make.drifted_order(n, make.pick(orders)) for n in range(300)],
         "procedure_calls": make.delivered([make.call(seq) for seq in range(-50, 2950, 5)]),

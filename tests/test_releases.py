@@ -114,6 +114,8 @@ def test_a_drifted_environment_is_left_untouched(env, messy):
         "flight_order.order_date is retyped in its files",
         "flight_order.total_amount is retyped in its files",
         "flight_order.ticket_quantity is missing in its files",
+        "flight_order.row_no is extra in its files",
+        "flight_order.booking_channel is extra in its files",
     ]
     before = env.manifest.version
     with pytest.raises(release.SchemaDrift):
@@ -121,6 +123,39 @@ def test_a_drifted_environment_is_left_untouched(env, messy):
     assert env.manifest.version == before
 
 
+@pytest.mark.parametrize(
+    ("columns", "finding"),
+    [
+        (["*", "'web' AS booking_channel"], "booking_channel is extra"),
+        (["* EXCEPT (ticket_quantity)"], "ticket_quantity is missing"),
+        (["* EXCEPT (order_date, status)"], "order_date is missing.*status is missing"),
+        (["* EXCEPT (order_date)", "'today' AS order_date"], "disagree on a column's type"),
+    ],
+)
+def test_one_drifted_file_among_sound_ones_stops_a_release(env, columns, finding):
+    (folder,) = baseline(env).manifest.tables["flight_order"].folders
+    env.read("flight_order").selectExpr(*columns).write.parquet(folder, mode="append")
+    before = env.manifest.version
+    with pytest.raises(release.SchemaDrift, match=finding):
+        release.deploy(env)
+    assert Environment(env.spark, env.root).manifest.version == before
+
+
+def test_merging_accounts_moves_their_rows_once(env):
+    # The emails are made up for the test.
+    emails = {1: "a@x", 2: " A@X", 3: "É@x", 4: "é@x", 5: "", 6: " "}
+    accounts = [{"customer_id": number, "email": email} for number, email in emails.items()]
+    orders = [{"order_id": 10 + n, "customer_id": of} for n, of in enumerate([1, 2, None, 99])]
+    with fill(env, customer_account=accounts, flight_order=orders).change("merge") as draft:
+        moves = repairs.merge_duplicate_accounts(draft)
+    assert rows_of(moves) == [("customer_account", 2, 2, 1), ("flight_order", 11, 2, 1)]
+    with env.change("merge again") as draft:
+        assert repairs.merge_duplicate_accounts(draft).isEmpty()
+    assert rows_of(env.read("merged_accounts").select("email", "survivor_id")) == [(" A@X", 1)]
+    assert env.read("customer_account").count() == 5
+    assert rows_of(env.read("flight_order").select("customer_id")) == [(1,), (1,), (99,), (None,)]
+
+
 def test_rows_from_before_and_after_a_new_column_read_as_one_table(spark, env):
     ddl = "seq bigint, first_name string, last_name string, email string, join_date string"
     newcomer = literal_rows(spark, [(1, "A", "B", "new", "2024-02-02")], ddl)
