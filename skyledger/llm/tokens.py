@@ -34,8 +34,8 @@ def read_tokenizer(path: str) -> str:
 class DocumentEncoder:
     """Turns texts into their ids followed by an end id, as little-endian 32-bit numbers.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. For those, each
-    distinct word is encoded only once per task.
+    A tokenizer that drops white space and splits off punctuation gives a word the same ids wherever
+    it stands. For those, each distinct word is encoded only once per task.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -45,21 +45,28 @@ class DocumentEncoder:
         self.end = np.array([end_id], ID_TYPE).tobytes()
         self.known: dict[bytes, bytes] = {}
         self.divider = self._ids(DIVIDER)
-        probe = " One  two,\tthree\r\n4 \v5\f'six' "
-        by_word = np.concatenate([self._ids(word) for word in probe.split()])
-        self.drops_spaces = len(self.divider) == 1 and np.array_equal(self._ids(probe), by_word)
+        self.goes_by_word = self._can_go_by_word()
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        if self.drops_spaces:
+        if self.goes_by_word:
             encoded = self._by_word(texts)
         else:
             encoded = pa.array([self._ids(text).tobytes() for text in texts.to_pylist()])
         return [pc.binary_join_element_wise(encoded, self.end, b"")]
 
+    def _can_go_by_word(self) -> bool:
+        splitter = self.tokenizer.pre_tokenizer
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str("a. b,c")] if splitter else []
+        if pieces != list("a.b,c") or len(self.divider) != 1:
+            return False
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([" One.  two,\tthree\r\n4 \v5\f'six'", *added])
+        return self._by_word(pa.array([probe]))[0].as_py() == self._ids(probe).tobytes()
+
     def _by_word(self, texts: pa.Array) -> pa.Array:
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        indices, distinct = split_words(texts)
+        indices, distinct = split_words(_with_stops_detached(texts))
         words = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self.known.get, words), object, len(words))
         new = np.flatnonzero([ids is None for ids in encoded])
@@ -81,3 +88,13 @@ class DocumentEncoder:
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
+
+
+def _with_stops_detached(texts: pa.Array) -> pa.Array:
+    """Put a space between a to z and a full stop or comma, which leaves fewer distinct words."""
+    raw = Ragged.of_bytes(texts)
+    stops = np.flatnonzero((raw.values == ord(".")) | (raw.values == ord(",")))
+    before = raw.values[stops - 1]
+    stops = stops[(before >= ord("a")) & (before <= ord("z"))]
+    offsets = raw.offsets + np.searchsorted(stops, raw.offsets)
+    return Ragged(np.insert(raw.values, stops, ord(" ")), offsets).to_binary().view(pa.string())
