@@ -24,9 +24,10 @@ from skyledger.llm.frames import with_computed
 from skyledger.llm.ragged import Ragged, code_points
 from skyledger.llm.tokens import read_tokenizer
 from skyledger.llm.transducer import Transducer, compile_transducer
-from skyledger.sources.scratch import ship_file
+from skyledger.sources.scratch import materialize, scratch_scope, ship_file
 
 MAX_WORD_BYTES = 48
+SHORTLIST = 100.0
 
 
 @dataclass(frozen=True)
@@ -45,15 +46,19 @@ def build_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 100_0
     model = BytePairModel.parse(read_tokenizer(tokenizer_path))
     counter = partial(_Counter, list(model.added_ids))
     tallies = with_computed(docs.select("text"), counter, "words array<binary>, counts array<long>")
-    frequent = (
-        tallies.select(F.inline(F.arrays_zip("words", "counts")))
-        .where(F.length("words") <= MAX_WORD_BYTES)
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(lexicon_words)
-    )
-    entries = {word: model.merge(word) for word in frequent.toArrow()["word"].to_pylist()}
+    with scratch_scope(docs.sparkSession):
+        counts = materialize(
+            tallies.select(F.inline(F.arrays_zip("words", "counts")))
+            .where(F.length("words") <= MAX_WORD_BYTES)
+            .groupBy(F.col("words").alias("word"))
+            .agg(F.sum("counts").alias("count"))
+            .where("count > 1")
+        )
+        total = counts.agg(F.sum("count")).scalar()
+        # No more than SHORTLIST times the lexicon can be this frequent, which bounds the top-k.
+        shortlist = counts.where(F.col("count") * SHORTLIST * lexicon_words >= total)
+        frequent = shortlist.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()
+    entries = {word: model.merge(word) for word in frequent["word"].to_pylist()}
     entries |= {token.encode(): [token_id] for token, token_id in model.added_ids.items()}
     return Codec(model, ship_file(docs.sparkSession, "lexicon", compile_transducer(entries)))
 
