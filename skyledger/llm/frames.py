@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.times import LARGEST_BIGINT
 from skyledger.session import configure, prefer_setting
 from skyledger.sources.scratch import materialize_result
 
-LARGEST_BIGINT = 2**63 - 1
-
 # Python sees texts in chunks of at most so many rows and bytes, or one longer text on its own.
 CHUNK_ROWS = 2_048
 CHUNK_BYTES = 2**20

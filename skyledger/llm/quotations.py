@@ -12,7 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import LARGEST_BIGINT, bind, run_in_steps, text_or_empty
+from skyledger.functions.times import LARGEST_BIGINT
+from skyledger.llm.frames import bind, run_in_steps, text_or_empty
 from skyledger.operators.merge import salted_lookup, union_all
 from skyledger.operators.running import Span, greatest, row_numbers, running
 from skyledger.operators.slicing import Slicing
