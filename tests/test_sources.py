@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.plans.repairs import compact
-from skyledger.reports.queries import get_customer_flight_history
+from skyledger.reports.queries import get_customer_flight_history, loyalty_points
 from skyledger.schema import views
 from skyledger.schema.spec import ColumnSpec, TableSpec
 from skyledger.schema.tables import FLIGHT_ORDER
@@ -161,7 +161,8 @@ def test_the_catalog_follows_appends_upserts_and_drops(spark, bookings, tmp_path
     assert spark.table("test_sales.customer_orders_view").where("status = 'second'").count() == 1
     assert not spark.catalog.tableExists("test_sales.notes")
     assert not spark.catalog.functionExists("test_sales.get_customer_flight_history")
-    assert spark.sql("SHOW TABLES IN test_sales LIKE 'flight_order_*'").count() == 2
+    parts = spark.sql("SHOW TABLES IN test_sales LIKE 'flight_order_*'").where("NOT isTemporary")
+    assert parts.count() == 2
     with pytest.raises(ValueError, match="doesn't belong"):
         register_in_catalog(fill(Environment(spark, f"{tmp_path}/other/test"), flight_order=[]))
 
@@ -184,6 +185,13 @@ def test_the_flight_history_is_the_same_in_sql(spark, messy, capsys, customer):
     assert "SinglePartition" not in capsys.readouterr().out
 
 
+def test_loyalty_points_use_an_environments_own_multipliers(spark, env):
+    silver = {"program_name": "Silver", "points_multiplier": Decimal("3.00")}
+    orders = [{"customer_id": 1, "status": "Confirmed", "total_amount": Decimal("10.50")}]
+    fill(env, customer_account=[{}], flight_order=orders, loyalty_program=[silver])
+    assert rows_of(loyalty_points(spark, env.root).select("base_points", "points")) == [(10, 30)]
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """An embedded database that only this process sees."""
