@@ -1,10 +1,13 @@
-"""A convolutional network over word embeddings with max pooling (Kim, 2014), in NumPy."""
+"""A convolutional network over word embeddings with max pooling (Kim, 2014), in NumPy.
+
+Each filter is max-pooled over every passage of a text. The output layer sees the highest of those
+peaks, which finds one phrase anywhere, and their mean, which tells a stray match from a habit.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -12,8 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from skyledger.llm.ragged import Ragged
 from skyledger.llm.training import Adam, sigmoid
 
-# Windows are multiplied in blocks of so many, so a very long text needs little extra memory.
-BLOCK = 8_192
+PASSAGE_WORDS = 64
+# Passages are multiplied in blocks of so many, so a very long text needs little extra memory.
+BLOCK_PASSAGES = 128
 BATCH_ROWS = 32
 MIN_STEPS = 300
 
@@ -23,6 +27,7 @@ class Network:
     """Texts are rows of indices into `embeddings`, where 0 is the zero vector of unknown words.
 
     Each row of `filters` spans the widest window, and a narrower filter is zero beyond its width.
+    `output` weighs first the filters' highest peaks and then their mean peaks.
     """
 
     embeddings: np.ndarray
@@ -32,35 +37,35 @@ class Network:
     output_bias: np.ndarray
 
     def logits(self, texts: Ragged) -> np.ndarray:
-        windows = self._windows(texts)
-        pooled = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
-        for start in range(0, len(windows.values), BLOCK):
-            responses = self._responses(windows.values[start : start + BLOCK])
-            bounds = np.clip(windows.offsets - start, 0, responses.shape[1])
-            rows = np.flatnonzero(np.diff(bounds))
-            peaks = np.maximum.reduceat(responses, bounds[rows], axis=1)
-            pooled[rows] = np.maximum(pooled[rows], peaks.T)
-        hidden = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
-        return hidden @ self.output + self.output_bias
-
-    def strongest_windows(self, texts: Ragged) -> np.ndarray:
-        """Per text and filter, the words of the window that max pooling picks."""
-        windows = self._windows(texts)
-        responses = self._responses(windows.values)
-        places = [a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(windows.offsets)]
-        return windows.values[np.array(places)]
-
-    def _windows(self, texts: Ragged) -> Ragged:
-        """The window from each word on. Padding gives even an empty text one, and parts texts."""
+        peaks, _ = self.passage_peaks(texts)
+        return _pooled(peaks) @ self.output + self.output_bias
+
+    def passage_peaks(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
+        """Per passage and filter, the highest activation and the words of its window."""
+        passages = self._passages(texts)
+        count, _, width = passages.values.shape
+        peaks = np.empty((count, len(self.filters)))
+        words = np.empty((*peaks.shape, width), np.int32)
+        for start in range(0, count, BLOCK_PASSAGES):
+            block = slice(start, start + BLOCK_PASSAGES)
+            windows = passages.values[block]
+            inputs = self.embeddings.take(windows, axis=0).reshape(len(windows), PASSAGE_WORDS, -1)
+            responses = self.filters @ inputs.transpose(0, 2, 1)
+            places = responses.argmax(axis=2, keepdims=True)
+            peaks[block] = np.take_along_axis(responses, places, axis=2)[:, :, 0]
+            words[block] = np.take_along_axis(windows, places, axis=1)
+        return passages.holding(np.maximum(peaks + self.filter_bias, 0)), words
+
+    def _passages(self, texts: Ragged) -> Ragged:
+        """Per passage, the window from each word on. Padding gives even an empty text a passage."""
         width = self.filters.shape[1] // self.embeddings.shape[1]
-        padding = 2 * width - 1
-        offsets = texts.offsets + padding * np.arange(len(texts) + 1)
-        padded = np.zeros(offsets[-1] + width, np.int32)
-        padded[np.arange(len(texts.values)) + padding * texts.owners + width - 1] = texts.values
-        return Ragged(sliding_window_view(padded, width)[:-1], offsets)
-
-    def _responses(self, windows: np.ndarray) -> np.ndarray:
-        return self.filters @ self.embeddings.take(windows, axis=0).reshape(len(windows), -1).T
+        counts = (texts.sizes + 2 * width - 2) // PASSAGE_WORDS + 1
+        starts = PASSAGE_WORDS * (np.cumsum(counts) - counts) + width - 1
+        padded = np.zeros(PASSAGE_WORDS * counts.sum() + width, np.int32)
+        shifts = np.repeat(starts - texts.offsets[:-1], texts.sizes)
+        padded[np.arange(len(texts.values)) + shifts] = texts.values
+        windows = sliding_window_view(padded, width)[:-1]
+        return Ragged.of_sizes(windows.reshape(-1, PASSAGE_WORDS, width), counts)
 
 
 def train_network(
@@ -88,25 +93,44 @@ def train_network(
     embeddings[:, 0], embeddings[0] = evidence, 0
     filters[:, ::dimensions] += random.uniform(0.2, 1, (len(spans), max(widths)))
     filters *= within_width
-    net = Network(embeddings, filters, noise(len(spans)), noise(len(spans)) + 0.05, noise(1))
+    net = Network(embeddings, filters, noise(len(spans)), noise(2 * len(spans)) + 0.05, noise(1))
     dense = [Adam(part, 0.02) for part in (filters, net.filter_bias, net.output, net.output_bias)]
     sparse = Adam(embeddings, 0.002)
 
     for _ in range(max(MIN_STEPS, epochs * len(texts) // BATCH_ROWS)):
         batch = random.choice(len(texts), min(BATCH_ROWS, len(texts)), replace=False)
-        words = net.strongest_windows(texts.take(batch))
-        inputs = embeddings[words].reshape(len(batch), *filters.shape)
-        hidden = np.maximum(np.sum(inputs * filters, axis=2) + net.filter_bias, 0)
-        errors = (sigmoid(hidden @ net.output + net.output_bias) - labels[batch]) / len(batch)
-
-        to_hidden = (np.outer(errors, net.output) * (hidden > 0))[:, :, None]
-        rows, places = np.unique(words.ravel(), return_inverse=True)
-        to_rows = np.zeros((len(rows), dimensions))
-        np.add.at(to_rows, places, (to_hidden * filters).reshape(-1, dimensions))
-        to_filters = np.sum(to_hidden * inputs, axis=0) * within_width
-        gradients = to_filters, to_hidden.sum(axis=(0, 2)), errors @ hidden, errors.sum()
-
-        sparse.step(to_rows[rows > 0], rows[rows > 0])
-        for optimizer, gradient in zip(dense, gradients):
+        rows, slopes = gradients(net, texts.take(batch), labels[batch])
+        sparse.step(slopes.embeddings[rows > 0], rows[rows > 0])
+        parts = slopes.filters * within_width, slopes.filter_bias, slopes.output, slopes.output_bias
+        for optimizer, gradient in zip(dense, parts):
             optimizer.step(gradient)
     return net
+
+
+def gradients(net: Network, texts: Ragged, labels: np.ndarray) -> tuple[np.ndarray, Network]:
+    """The embedding rows in use, and the mean log loss's gradient for them and all other layers."""
+    peaks, words = net.passage_peaks(texts)
+    pooled, owners = _pooled(peaks), peaks.owners
+    errors = (sigmoid(pooled @ net.output + net.output_bias) - labels) / len(texts)
+
+    of_highest, of_mean = np.split(net.output, 2)
+    is_highest = peaks.holding(1.0 * (peaks.values == pooled[owners, : len(of_highest)]))
+    weights = of_highest * is_highest.values / is_highest.sums()[owners]
+    weights += of_mean / peaks.sizes[owners, None]
+    to_peaks = (errors[owners, None] * weights * (peaks.values > 0)).astype(net.filters.dtype)
+
+    inputs = net.embeddings.take(words, axis=0).reshape(len(words), *net.filters.shape)
+    to_words = (to_peaks[:, :, None] * net.filters).reshape(words.size, -1)
+    rows, places = np.unique(words.ravel(), return_inverse=True)
+    return rows, Network(
+        embeddings=np.column_stack([np.bincount(places, dimension) for dimension in to_words.T]),
+        filters=np.einsum("pf,pfi->fi", to_peaks, inputs),
+        filter_bias=to_peaks.sum(axis=0),
+        output=errors @ pooled,
+        output_bias=errors.sum(keepdims=True),
+    )
+
+
+def _pooled(peaks: Ragged) -> np.ndarray:
+    highest = np.maximum.reduceat(peaks.values, peaks.offsets[:-1])
+    return np.hstack([highest, peaks.sums() / peaks.sizes[:, None]])

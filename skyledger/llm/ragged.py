@@ -81,7 +81,8 @@ class Ragged:
         return Ragged(taken.values, taken.offsets[self.offsets])
 
     def sums(self) -> np.ndarray:
-        totals, filled = np.zeros(len(self), self.values.dtype), self.sizes > 0
+        totals = np.zeros((len(self), *self.values.shape[1:]), self.values.dtype)
+        filled = self.sizes > 0
         totals[filled] = np.add.reduceat(self.values, self.offsets[:-1][filled])
         return totals
 
@@ -105,8 +106,12 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
 def word_hashes(texts: pa.Array) -> Ragged:
     """A 64-bit hash of each word."""
     indices, words = split_words(texts)
-    hashes = map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    return indices.holding(np.fromiter(hashes, np.uint64, len(words))[indices.values])
+    return indices.holding(string_hashes(words)[indices.values])
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    hashes = map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(strings))
 
 
 def code_points(texts: pa.Array) -> Ragged:

@@ -2,6 +2,9 @@
 
 The score depends on the text alone. A document's language only chooses the threshold from which
 it is rejected, because the classifier is surer in languages for which it has more examples.
+
+Where words inflect, no single form of an insult may be frequent enough to learn. So a word is also
+hashed by its first few letters, and takes the embedding of whichever form tells the most.
 """
 
 from __future__ import annotations
@@ -17,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.convolution import Network, train_network
-from skyledger.llm.frames import chunk_ranges, with_computed
-from skyledger.llm.ragged import Ragged, mix, word_hashes
+from skyledger.llm.frames import with_computed
+from skyledger.llm.ragged import Ragged, code_points, mix, split_words, string_hashes
 from skyledger.llm.training import (
     SampleBound,
     calibration_rows,
@@ -29,11 +32,12 @@ from skyledger.llm.training import (
 )
 
 DEFAULT_THRESHOLD = 0.7
+STEM_LETTERS = range(4, 9)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Words hash to 2**32 buckets, of which those in the sorted `buckets` have an embedding."""
+    """Words and stems hash to 32 bits. The `buckets`, most telling first, have an embedding."""
 
     buckets: np.ndarray
     network: Network | None
@@ -44,7 +48,7 @@ class ToxicityModel:
     def predict(self, texts: pa.Array) -> tuple[np.ndarray]:
         if self.network is None:
             return (np.zeros(len(texts)),)
-        logits = self.network.logits(_embedding_rows(_word_buckets(texts), self.buckets))
+        logits = _damped_logits(self.network, _embedding_rows(*_hashed_words(texts), self.buckets))
         return (sigmoid(self.scale * logits + self.shift),)
 
 
@@ -88,28 +92,53 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _fit(settings: tuple, sample: pa.Table) -> tuple | None:
     if len(sample["label"].unique()) < 2:
         return None
-    texts = sample["text"].combine_chunks()
-    words = Ragged.stack([_word_buckets(texts[chunk]) for chunk in chunk_ranges(texts)])
-    originals = _originals(words, sample["label"].to_numpy())
+    words, forms = _hashed_words(sample["text"].combine_chunks())
+    originals = _originals(words.holding(forms[0][words.values]), sample["label"].to_numpy())
     sample = sample.drop_columns("text").take(originals)
     toxic = sample["label"].to_numpy()
     is_spare = calibration_rows(toxic)
 
-    fitted = words.take(originals[~is_spare])
-    buckets, evidence = _word_evidence(fitted, toxic[~is_spare])
-    network = train_network(_embedding_rows(fitted, buckets), toxic[~is_spare], evidence, *settings)
-    logits = network.logits(_embedding_rows(words.take(originals[is_spare]), buckets))
+    buckets, evidence = _vocabulary(words.take(originals[~is_spare]), forms, toxic[~is_spare])
+    texts = _embedding_rows(words, forms, buckets)
+    network = train_network(texts.take(originals[~is_spare]), toxic[~is_spare], evidence, *settings)
+    logits = _damped_logits(network, texts.take(originals[is_spare]))
     return buckets, astuple(network), *_calibration(logits, sample.filter(is_spare))
 
 
-def _word_buckets(texts: pa.Array) -> Ragged:
-    words = word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
-    return words.holding(words.values.astype(np.uint32))
+def _hashed_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The words as columns of a table of buckets, whose rows go from whole words to short stems."""
+    cleaned = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
+    words, distinct = split_words(cleaned)
+    letters = code_points(distinct)
+    hashes, stems = np.zeros(len(letters), np.uint64), []
+    for length in range(1, max(STEM_LETTERS) + 1):
+        reaching = np.flatnonzero(letters.sizes >= length)
+        hashes[reaching] += letters.values[letters.offsets[reaching] + length - 1]
+        hashes = mix(hashes)
+        if length in STEM_LETTERS:
+            stems.append(hashes.astype(np.uint32))
+    return words, np.array([string_hashes(distinct).astype(np.uint32), *reversed(stems)])
+
 
+def _embedding_rows(words: Ragged, forms: np.ndarray, buckets: np.ndarray) -> Ragged:
+    """Per word, the place from 1 of the first bucket that holds one of its forms, or else 0."""
+    places = pc.index_in(pa.array(forms.ravel()), value_set=pa.array(buckets))
+    first = places.fill_null(len(buckets)).to_numpy().reshape(forms.shape).min(axis=0)
+    return words.holding(np.where(first < len(buckets), first + 1, 0)[words.values])
 
-def _embedding_rows(words: Ragged, buckets: np.ndarray) -> Ragged:
-    places = pc.index_in(pa.array(words.values), value_set=pa.array(buckets))
-    return words.holding(places.fill_null(-1).to_numpy() + 1)
+
+def _vocabulary(words: Ragged, forms: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The buckets that get an embedding, and per embedding row how much it speaks for toxic.
+
+    Of equally telling forms the longest goes first. Each is then judged anew by just the words
+    that it was left with, so a harmless word isn't blamed for an insult that starts like it.
+    """
+    found = [_word_evidence(words.holding(form[words.values]), toxic) for form in forms]
+    buckets, evidence = map(np.concatenate, zip(*found))
+    ranked = buckets[np.argsort(-evidence, kind="stable")]
+    rows = _embedding_rows(words, forms, ranked)
+    taken, evidence = _word_evidence(rows.where(rows.values > 0), toxic)
+    return ranked[taken - 1], np.concatenate([[0], evidence])
 
 
 def _originals(words: Ragged, labels: np.ndarray) -> np.ndarray:
@@ -128,7 +157,7 @@ def _originals(words: Ragged, labels: np.ndarray) -> np.ndarray:
 
 
 def _word_evidence(words: Ragged, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that at least two texts have, and per embedding row how much it speaks for toxic.
+    """The buckets that at least two texts have, and how much each speaks for toxic.
 
     That is the log odds ratio less one standard error, so that rare words count for little.
     """
@@ -140,7 +169,12 @@ def _word_evidence(words: Ragged, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
     share = toxic.mean()
     ratio = np.log((in_toxic + share) / share) - np.log((in_clean + 1 - share) / (1 - share))
     evidence = np.maximum(ratio - (in_toxic + share) ** -0.5, 0)
-    return buckets[counts > 1], np.concatenate([[0], evidence])
+    return buckets[counts > 1].astype(np.uint32), evidence
+
+
+def _damped_logits(network: Network, texts: Ragged) -> np.ndarray:
+    """Undamped, a few blatant or mislabelled texts would flatten the calibration for all others."""
+    return np.arcsinh(network.logits(texts))
 
 
 def _calibration(logits: np.ndarray, spare: pa.Table) -> tuple[float, float, dict[str, float]]:

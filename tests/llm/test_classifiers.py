@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,7 @@ def test_toxic_held_out_documents_are_found(spark, large, docs, labels):
     # The other languages have only a few dozen toxic examples each to learn from.
     assert share(held_out.where("toxic = 1 AND lang = 'en'"), "predicted = 1") > 0.9
     assert share(held_out.where("toxic = 1"), "rejected") > 0.75
+    assert share(held_out.where("toxic = 1"), "predicted = 1") > 0.8
     assert share(held_out.where("toxic = 0"), "predicted = 1 OR rejected") < 0.01
 
 
@@ -101,6 +104,31 @@ def test_insults_at_the_end_of_a_very_long_text_are_found(spark, docs, labels):
     assert model.thresholds.keys() == {"de", "en", "es", "fr"}
 
 
+def test_an_insult_is_found_with_an_ending_that_no_example_has(spark):
+    random = Random(0)
+
+    def word(letters):
+        return "".join(random.choices("aeioulmnrst", k=letters))
+
+    def text(*extra):
+        return " ".join([*random.choices(harmless, k=40), *extra])
+
+    # The insult "grobz" and all other words are made up for the test.
+    harmless = [word(6) for _ in range(200)] + ["grobian"]
+    rows = [(at, text(f"grobz{word(4)}") if at % 4 == 0 else text()) for at in range(400)]
+    labels = literal_rows(spark, [(at, 1, int(at % 4 == 0)) for at, _ in rows], LABELS)
+    new = [(1, text("grobzyx")), (2, text("grobian"))]
+    examples, new = (documents(spark, some).withColumn("lang", F.lit("xx")) for some in (rows, new))
+    scored = toxicity.score_toxicity(new, toxicity.fit_toxicity(examples, labels))
+    assert rows_of(scored.select("doc_id", "rejected")) == [(1, True), (2, False)]
+
+
+def test_texts_without_words_teach_and_score_alike(spark):
+    blank = documents(spark, [(1, None), (2, ""), (5, "?!")]).withColumn("lang", F.lit("xx"))
+    scored = toxicity.score_toxicity(blank, toxicity.fit_toxicity(blank, odd_labels(spark)))
+    assert scored.where("score BETWEEN 0 AND 1").select(F.round("score", 9)).distinct().count() == 1
+
+
 def test_each_language_has_its_own_toxicity_threshold(spark):
     odd = odd_documents(spark, "score", "rejected")
     model = toxicity.fit_toxicity(odd, odd_labels(spark))
