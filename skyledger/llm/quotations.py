@@ -3,6 +3,8 @@
 A quoted line starts with one `>` per level of nesting. Quoted passages are normalized, hashed and
 joined to the message that first wrote them, which tells what each message answers. Conversations
 are then read depth first, so that every reply follows the message that it answers.
+
+Messages are parsed where they are read, so of their quotes only hashes are stored or shuffled.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from skyledger.operators.running import Span, greatest, row_numbers, running
 from skyledger.operators.slicing import Slicing
 from skyledger.sources.scratch import materialize, materialize_counted
 
-QUOTE_MARKS = r"^[ \t>]*"
+QUOTE_MARK = r"\G[ \t]*>"
 QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 # A line such as "On Monday, Sam wrote:" directly before a quote.
-ATTRIBUTION = r"(?md)^[ \t>]*+.{0,200}\b(?:wrote|writes|said):[ \t\r]*\n(?=\s*>)"
-SENTENCE_BREAK = r"[.!?]\s|\n\r?\n"
+ATTRIBUTION = r"(?md)^(?=[^:\n]*+:)[ \t>]*+.{0,200}\b(?:wrote|writes|said):[ \t\r]*\n(?=\s*>)"
+SENTENCE_END = r"[.!?](?=\s)"
 
 # How much of a quote has to come from one message. Wrapping it anew leaves about a half.
 MIN_MATCHED_SHARE = 0.25
@@ -70,83 +72,98 @@ def format_chats(threaded: DataFrame, messages_per_part: int = 256) -> DataFrame
 
 
 def _threaded(messages: DataFrame) -> DataFrame:
-    numbered = materialize(_numbered(messages))
-    sources = _sources(materialize(_passages(numbered)))
-    replies = materialize(numbered.select(_MESSAGE).join(sources, _MESSAGE, "left"))
-    text = F.col("text")
-    own = F.btrim(F.regexp_replace(_unattributed(text), QUOTED_LINE, ""), F.lit("\r\n"))
+    parsed = materialize(_parsed(messages))
+    numbers = materialize(_numbers(parsed))
+    sources = _sources(parsed.join(numbers, "row"))
+    replies = materialize(numbers.join(sources, _MESSAGE, "left"))
+    placed = replies.join(_depth_first(replies.select(*_MESSAGE, "parent")), _MESSAGE)
+    return parsed.join(placed, "row").select(
+        *("conv_id", "position", "depth", "turn", "role", "quoted_turns"),
+        F.get("quoted_turns", 0).alias("reply_to"),
+        "text",
+    )
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each `row` with its own `text`, the hashes of what it `wrote`, and what it `quotes`."""
+    whole, body = F.col("whole"), F.col("body")
+    unattributed = F.when(whole.contains(":"), F.regexp_replace(whole, ATTRIBUTION, ""))
+    unquoted = F.btrim(F.regexp_replace(body, QUOTED_LINE, ""), F.lit("\r\n"))
     return (
-        numbered.join(replies, _MESSAGE)
-        .join(_depth_first(replies.drop("quoted_turns")), _MESSAGE)
+        messages.select("conv_id", "turn", "role", text_or_empty().alias("whole"))
+        .withColumn("body", unattributed.otherwise(whole))
+        .withColumn("text", F.when(body.rlike(QUOTED_LINE), unquoted).otherwise(whole))
         .select(
-            *("conv_id", "position", "depth", "turn", "role", "quoted_turns"),
-            F.get("quoted_turns", 0).alias("reply_to"),
-            F.when(text.rlike(QUOTED_LINE), own).otherwise(text).alias("text"),
+            *("conv_id", "turn", "role", "text"),
+            F.monotonically_increasing_id().alias("row"),
+            F.xxhash64("role", whole).alias("lot"),
+            F.transform(_passages(F.col("text")), lambda one: F.xxhash64(one)).alias("wrote"),
+            _quotes(body).alias("quotes"),
         )
     )
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """Distinct messages with a never-null `conversation`, and their `number` in it from 1."""
-    conversation, turn = (F.coalesce(name, F.lit(LARGEST_BIGINT)) for name in ("conv_id", "turn"))
-    distinct = materialize(
-        messages.select("conv_id", "turn", "role", text_or_empty().alias("text"))
-        .distinct()
-        .withColumns({"conversation": conversation, "lot": F.xxhash64("role", "text")})
-    )
-    slicing = Slicing.sample(distinct, ["conversation"], [turn, "lot"])
-    return row_numbers(distinct, slicing, "number").drop("lot")
+def _passages(text: Column) -> Column:
+    """The distinct lines and sentences of a text, with only their letters and digits.
 
+    Lines match in texts without punctuation, and sentences however a quote was wrapped.
+    """
+    line_end, sentence_end = F.lit("\n"), F.lit("\f")
 
-def _unattributed(text: Column) -> Column:
-    return F.when(text.contains(":"), F.regexp_replace(text, ATTRIBUTION, "")).otherwise(text)
+    def cut(normal: Column) -> Column:
+        lines = F.replace(normal, sentence_end)
+        sentences = F.replace(F.replace(normal, F.lit("\n\n"), sentence_end), line_end)
+        both = F.array_union(F.split(lines, line_end), F.split(sentences, sentence_end))
+        return F.array_remove(both, "")
 
+    marked = F.replace(F.regexp_replace(F.lower(text), SENTENCE_END, sentence_end), F.lit(" "))
+    return bind(F.regexp_replace(marked, r"[^\p{L}\p{N}\n\f]+", ""), cut)
 
-def _passages(numbered: DataFrame) -> DataFrame:
-    """The hashed lines and sentences of each message at each `level`, where 0 is its own text.
 
-    Lines match in texts without punctuation, and sentences however a quote was wrapped.
-    """
+def _quotes(text: Column) -> Column:
+    """The `level` of nesting, from 1, and the `hash` and `chars` of each quoted passage."""
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, QUOTE_MARKS, 0), F.lit(">"))
-        words = F.regexp_replace(line, QUOTE_MARKS, "")
-        return F.struct(level.alias("level"), words.alias("words"))
+    def with_level(line: Column) -> Column:
+        return F.struct(F.regexp_count(line, F.lit(QUOTE_MARK)).alias("level"), line.alias("line"))
 
-    def by_level(parsed: Column) -> Column:
-        def gather(level: Column) -> Column:
-            lines = F.filter(parsed, lambda line: line["level"] == level)["words"]
-            return F.struct(level.alias("level"), lines.alias("lines"))
+    def by_level(lines: Column) -> Column:
+        def at(level: Column) -> Column:
+            def hashed(passage: Column) -> Column:
+                sized = F.xxhash64(passage).alias("hash"), F.length(passage).alias("chars")
+                return F.struct(level.alias("level"), *sized)
 
-        return F.transform(F.array_distinct(parsed["level"]), gather)
+            quote = F.array_join(F.filter(lines, lambda line: line["level"] == level)["line"], "")
+            return F.transform(_passages(quote), hashed)
 
-    parsed = F.transform(F.split(_unattributed(F.col("text")), "\n"), parse)
-    sentences = F.split(F.array_join("lines", "\n"), SENTENCE_BREAK)
-    normal = F.regexp_replace(F.lower("words"), r"[^\p{L}\p{N}]+", "")
-    return (
-        numbered.select(*_MESSAGE, "turn", F.inline(bind(parsed, by_level)))
-        .withColumn("words", F.explode(F.concat("lines", sentences)))
-        .withColumn("words", normal)
-        .select(
-            *("number", "turn", "level"),
-            F.struct("conversation", F.xxhash64("words").alias("hash")).alias("passage"),
-            F.length("words").alias("chars"),
-        )
-    )
+        return F.flatten(F.transform(F.array_distinct(lines["level"]), at))
+
+    quoted_lines = F.regexp_extract_all(text, F.lit(QUOTED_LINE), 0)
+    return bind(F.transform(quoted_lines, with_level), by_level)
+
+
+def _numbers(parsed: DataFrame) -> DataFrame:
+    """One `row` per message, with a never-null `conversation` and its `number` in it from 1."""
+    conversation, turn = (F.coalesce(name, F.lit(LARGEST_BIGINT)) for name in ("conv_id", "turn"))
+    copies = parsed.groupBy(conversation.alias("conversation"), turn.alias("turn"), "lot")
+    distinct = materialize(copies.agg(F.min("row").alias("row")))
+    slicing = Slicing.sample(distinct, ["conversation"], ["turn", "lot"])
+    return row_numbers(distinct, slicing, "number").select("row", *_MESSAGE)
 
 
-def _sources(passages: DataFrame) -> DataFrame:
+def _sources(numbered: DataFrame) -> DataFrame:
     """Per message with a known quote, its `quoted_turns` and the number of its `parent`."""
-    passages = passages.where("chars > 0")
+    passage = F.xxhash64("conversation", "hash").alias("passage")
     originals = (
-        passages.where("level = 0")
-        .groupBy("passage")
+        numbered.withColumn("hash", F.explode("wrote"))
+        .groupBy(passage)
         .agg(F.min("number").alias("source"), F.min("turn").alias("turn"))
     )
-    quoted = salted_lookup(passages.where("level > 0").drop("turn"), originals, "passage", "number")
+    quotes = numbered.select(*_MESSAGE, F.inline("quotes"))
+    quotes = quotes.select(*_MESSAGE, "level", "chars", passage)
+    quoted = salted_lookup(quotes, originals, "passage", "number")
     claim = F.struct("chars", "source", "turn")
     per_level = (
-        quoted.groupBy("passage.conversation", "number", "level", "source", "turn")
+        quoted.groupBy(*_MESSAGE, "level", "source", "turn")
         .agg(F.sum("chars").alias("chars"))
         .groupBy(*_MESSAGE, "level")
         .agg(
