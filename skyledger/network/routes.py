@@ -27,8 +27,11 @@ def round_trip_groups(routes: DataFrame) -> DataFrame:
     """Each `city` with the first city and the size of the group that allows round trips with it."""
     cities = routes.select(F.explode(F.array(*CITY_PAIR)).alias("city")).distinct()
     roots = strong_components(routes.select(CITY_PAIR).toDF("src", "dst"))
-    grouped = with_roots(cities, "city", roots)
-    groups = grouped.groupBy("root").agg(
-        F.min("city").alias("group_city"), F.count("*").alias("group_size")
+    # A root is not listed among the nodes of its own group.
+    others = roots.groupBy("root").agg(F.min("node").alias("first"), F.count("*").alias("others"))
+    grouped = with_roots(cities, "city", roots).join(materialize(others), "root", "left")
+    return grouped.select(
+        "city",
+        F.least("root", "first").alias("group_city"),
+        (F.zeroifnull("others") + 1).alias("group_size"),
     )
-    return grouped.join(materialize(groups), "root").drop("root")

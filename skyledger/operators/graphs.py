@@ -47,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def strong_components(links: DataFrame) -> DataFrame:
     """Map each `node` to a `root` shared by exactly the nodes that it reaches and is reached from.
 
-    Nodes that are their own root may be left out. Two-way links are collapsed first, and nodes that
+    Nodes that are their own root are left out. Two-way links are collapsed first, and nodes that
     cannot be both entered and left are trimmed. Of the rest, a node belongs to the one that ranks
     first among both its ancestors and its descendants; links between nodes that disagree on those
     two cannot lie on a cycle and are dropped.
@@ -121,10 +121,12 @@ def _strong_components(links: DataFrame) -> DataFrame:
                 remaining, left = materialize_tested(_trimmed(remaining))
         if not left:
             break
-        sides = _first_relatives(remaining)
         is_settled = F.col("sides.ancestor") == F.col("sides.descendant")
+        sides, left = materialize_tested(_first_relatives(remaining), ~is_settled)
         settled = sides.where(is_settled).select("node", F.col("sides.ancestor").alias("root"))
         forests.append(settled.where("node != root"))
+        if not left:
+            break
         unsettled = sides.where(~is_settled)
         remaining, left = materialize_tested(
             remaining.join(unsettled.toDF("src", "sides"), "src")
@@ -144,29 +146,36 @@ def _trimmed(links: DataFrame) -> DataFrame:
 def _first_relatives(links: DataFrame) -> DataFrame:
     """Per `node`, the struct `sides` of its first-ranked ancestor and descendant, itself included.
 
-    Ranking by hash keeps any numbering of a chain from slowing the spread of labels.
+    Ranking by hash keeps any numbering of a chain from slowing the spread of labels. Besides its
+    neighbours, a node hears from the node that it is labelled with, and from a `far` relative that
+    is twice as far away with each pass.
     """
     flows = union_all(
         links.select(F.lit(down).alias("down"), F.col(a).alias("source"), F.col(b).alias("node"))
         for down, a, b in ((True, "src", "dst"), (False, "dst", "src"))
     )
-    ranked = F.struct(F.xxhash64("node").alias("rank"), "node")
-    labels = (
-        flows.select("node")
-        .distinct()
-        .select(F.explode(F.lit([True, False])).alias("down"), "node", ranked.alias("label"))
-    )
-    changed = True
+    node, source = F.col("node"), F.col("source")
+    own, other = (F.struct(F.xxhash64(at).alias("rank"), at.alias("node")) for at in (node, source))
+    ends = [
+        flows.select("down", node, F.least(own, other).alias("label"), source.alias("far")),
+        flows.select("down", source.alias("node"), other.alias("label")),
+    ]
+    lowest = F.min("label").alias("label"), F.min("far").alias("far")
+    labels, changed = materialize(union_all(ends).groupBy("down", "node").agg(*lowest)), True
     while changed:
-        # A node also hears from the node that it is labelled with, however far away that is.
-        shortcuts = labels.select("down", F.col("label.node").alias("source"), "node")
-        heard = flows.unionByName(shortcuts).join(
-            labels.withColumnRenamed("node", "source"), ["down", "source"]
+        shortcuts = [
+            labels.selectExpr("down", "label.node AS source", "node"),
+            labels.selectExpr("down", "far AS source", "node", "true AS leaps"),
+        ]
+        heard = (
+            union_all([flows, *shortcuts])
+            .join(labels.withColumnRenamed("node", "source"), ["down", "source"])
+            .withColumn("far", F.when(F.col("leaps"), F.col("far")))
         )
         merged, changed = materialize_tested(
-            union_all([heard, labels.withColumn("old", F.col("label"))])
+            union_all([heard, labels.drop("far").withColumn("old", F.col("label"))])
             .groupBy("down", "node")
-            .agg(F.min("label").alias("label"), F.min("old").alias("old")),
+            .agg(*lowest, F.min("old").alias("old")),
             F.col("label") != F.col("old"),
         )
         labels = merged.drop("old")
@@ -175,7 +184,7 @@ def _first_relatives(links: DataFrame) -> DataFrame:
         F.min(F.when(down, relative)).alias("ancestor"),
         F.min(F.when(~down, relative)).alias("descendant"),
     )
-    return materialize(labels.groupBy("node").agg(sides.alias("sides")))
+    return labels.groupBy("node").agg(sides.alias("sides"))
 
 
 def _high_and_low() -> tuple[Column, Column]:

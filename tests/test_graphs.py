@@ -49,6 +49,26 @@ def test_one_way_rings_stay_apart_although_linked_in_a_row(spark, passes):
     assert len(passes) < 60
 
 
+def test_the_passes_around_a_one_way_ring_grow_with_the_logarithm_of_its_length(spark, passes):
+    ring = Random(0).sample(range(2**11), 2**11)
+    links = literal_rows(spark, list(pairwise([*ring, ring[0]])), "src bigint, dst bigint")
+    assert list(groups(graphs.strong_components(links)).values()) == [set(ring)]
+    assert len(passes) < 25
+
+
+def test_strong_components_equal_mutual_reachability_in_a_random_graph(spark):
+    random, nodes = Random(3), range(60)
+    links = [(a, (a + random.randint(-3, 4)) % 70) for a in nodes for _ in range(2)]
+    reach = {node: {node} for link in links for node in link}
+    for _ in nodes:
+        for a, b in links:
+            reach[a] |= reach[b]
+    mutual = {frozenset(b for b in reach[a] if a in reach[b]) for a in reach}
+    roots = graphs.strong_components(literal_rows(spark, links, "src bigint, dst bigint"))
+    assert set(map(frozenset, groups(roots).values())) == {one for one in mutual if len(one) > 1}
+    assert roots.where("node = root").isEmpty()
+
+
 @pytest.mark.parametrize("length", [3, 2**55])
 def test_shortest_paths_along_a_chain_prefer_fewer_legs(spark, passes, length):
     links = [(a, b, length) for a, b in pairwise(range(31))] + [(0, 2, 2 * length)]
