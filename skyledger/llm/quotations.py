@@ -19,7 +19,7 @@ from skyledger.llm.frames import bind, run_in_steps, text_or_empty
 from skyledger.operators.merge import salted_lookup, union_all
 from skyledger.operators.running import Span, greatest, row_numbers, running
 from skyledger.operators.slicing import Slicing
-from skyledger.sources.scratch import materialize, materialize_counted
+from skyledger.sources.scratch import materialize, materialize_counted, materialize_tested
 
 QUOTE_MARK = r"\G[ \t]*>"
 QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
@@ -29,6 +29,8 @@ SENTENCE_END = r"[.!?](?=\s)"
 
 # How much of a quote has to come from one message. Wrapping it anew leaves about a half.
 MIN_MATCHED_SHARE = 0.25
+# A conversation of up to so many messages is ordered within one row.
+SHORT_CONVERSATION = 128
 
 _MESSAGE = ["conversation", "number"]
 
@@ -75,9 +77,13 @@ def _threaded(messages: DataFrame) -> DataFrame:
     parsed = materialize(_parsed(messages))
     numbers = materialize(_numbers(parsed))
     sources = _sources(parsed.join(numbers, "row"))
-    replies = materialize(numbers.join(sources, _MESSAGE, "left"))
-    placed = replies.join(_depth_first(replies.select(*_MESSAGE, "parent")), _MESSAGE)
-    return parsed.join(placed, "row").select(
+    is_beyond = F.col("number") > SHORT_CONVERSATION
+    replies, has_long = materialize_tested(numbers.join(sources, _MESSAGE, "left"), is_beyond)
+    trees = replies.select(*_MESSAGE, "parent")
+    places = _places_in_short(trees)
+    if has_long:
+        places = places.unionByName(_places_in_long(materialize(_long_conversations(trees))))
+    return parsed.join(replies.join(places, _MESSAGE), "row").select(
         *("conv_id", "position", "depth", "turn", "role", "quoted_turns"),
         F.get("quoted_turns", 0).alias("reply_to"),
         "text",
@@ -178,7 +184,39 @@ def _sources(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _depth_first(replies: DataFrame) -> DataFrame:
+def _places_in_short(replies: DataFrame) -> DataFrame:
+    """Each message's `position` and `depth`, from sorting the paths that lead down to them."""
+
+    def extend(paths: Column, message: Column) -> Column:
+        above = F.coalesce(F.get(paths, (message["parent"] - 1).cast("int")), F.array())
+        return F.array_append(paths, F.array_append(above, message["number"]))
+
+    messages = F.sort_array(F.collect_list(F.struct("number", "parent"))).alias("messages")
+    paths = F.aggregate("messages", F.array().cast("array<array<bigint>>"), extend)
+    return (
+        replies.where(F.col("number") <= SHORT_CONVERSATION + 1)
+        .groupBy("conversation")
+        .agg(messages)
+        .where(F.size("messages") <= SHORT_CONVERSATION)
+        .select("conversation", F.posexplode(F.sort_array(paths)).alias("position", "path"))
+        .selectExpr(
+            "conversation",
+            "element_at(path, -1) AS number",
+            "bigint(position) AS position",
+            "size(path) - 1L AS depth",
+        )
+    )
+
+
+def _long_conversations(replies: DataFrame) -> DataFrame:
+    """Only a conversation's first messages have to look up if it is long, so no key is hot."""
+    is_beyond = F.col("number") > SHORT_CONVERSATION
+    long = replies.where(F.col("number") == SHORT_CONVERSATION + 1).select("conversation")
+    openings = replies.where(~is_beyond).join(long, "conversation", "left_semi")
+    return replies.where(is_beyond).unionByName(openings)
+
+
+def _places_in_long(replies: DataFrame) -> DataFrame:
     """Each message's `position` and `depth`, without ever gathering a conversation.
 
     A walk around the tree enters message n at step n and leaves it at step -n, and every step knows

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from random import Random
 
-from skyledger.llm.quotations import format_chats, link_replies
+from skyledger.llm.quotations import SHORT_CONVERSATION, format_chats, link_replies
 from skyledger.sources.values import literal_rows
 from tests.comparing import rows_of
 from tests.llm.texts import LONG_TEXT, in_order, prose, with_clashing_columns
@@ -17,6 +17,16 @@ def messages(spark, rows):
     return literal_rows(spark, rows, "conv_id bigint, turn bigint, role string, text string")
 
 
+def depth_first(children):
+    """The position, turn and depth of each message, where threads start at the children of -1."""
+    places, waiting = [], [(turn, 0) for turn in reversed(children[-1])]
+    while waiting:
+        turn, depth = waiting.pop()
+        places.append((len(places), turn, depth))
+        waiting += [(child, depth + 1) for child in reversed(children[turn])]
+    return places
+
+
 def test_nested_partial_and_rewrapped_quotes_put_replies_in_order(spark):
     rows = [
         (1, 0, "user", QUESTION),
@@ -55,13 +65,20 @@ def test_one_huge_conversation_with_a_long_chain_and_a_much_quoted_message(spark
         choices = [turn - 1] if turn < 400 else [0, random.randrange(turn), -1]
         children[parent := random.choice(choices)].append(turn)
         rows.append((1, turn, "user", f"> {prose(parent + 1, 1)}\n{prose(turn + 1, 1)}"))
-    expected, waiting = [], [(turn, 0) for turn in reversed(children[-1])]
-    while waiting:
-        turn, depth = waiting.pop()
-        expected.append((len(expected), turn, depth))
-        waiting += [(child, depth + 1) for child in reversed(children[turn])]
     threaded = link_replies(messages(spark, rows))
-    assert rows_of(threaded.select("position", "turn", "depth")) == expected
+    assert rows_of(threaded.select("position", "turn", "depth")) == depth_first(children)
+
+
+def test_conversations_on_both_sides_of_the_short_length_are_ordered_alike(spark):
+    random, rows, expected = Random(1), [], []
+    for size in (1, SHORT_CONVERSATION - 1, SHORT_CONVERSATION, SHORT_CONVERSATION + 1):
+        children = defaultdict(list)
+        for turn in range(size):
+            children[parent := random.randrange(-1, turn)].append(turn)
+            rows.append((size, turn, "user", f"> {prose(parent + 1, 1)}\n{prose(turn + 1, 1)}"))
+        expected += [(size, *place) for place in depth_first(children)]
+    threaded = link_replies(messages(spark, rows))
+    assert rows_of(threaded.select("conv_id", "position", "turn", "depth")) == expected
 
 
 def test_odd_rows_have_their_documented_results(spark):
