@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.convolution import Network, train_network
-from skyledger.llm.frames import with_computed
+from skyledger.llm.frames import chunk_ranges, with_computed
 from skyledger.llm.ragged import Ragged, code_points, mix, split_words, string_hashes
 from skyledger.llm.training import (
     SampleBound,
@@ -92,7 +92,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _fit(settings: tuple, sample: pa.Table) -> tuple | None:
     if len(sample["label"].unique()) < 2:
         return None
-    words, forms = _hashed_words(sample["text"].combine_chunks())
+    words, forms = _hashed_in_chunks(sample["text"].combine_chunks())
     originals = _originals(words.holding(forms[0][words.values]), sample["label"].to_numpy())
     sample = sample.drop_columns("text").take(originals)
     toxic = sample["label"].to_numpy()
@@ -120,6 +120,17 @@ def _hashed_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return words, np.array([string_hashes(distinct).astype(np.uint32), *reversed(stems)])
 
 
+def _hashed_in_chunks(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Like `_hashed_words`, with the working memory of one chunk."""
+    parts, tables, columns = [], [], 0
+    for chunk in chunk_ranges(texts):
+        words, forms = _hashed_words(texts[chunk])
+        parts.append(words.holding(words.values + columns))
+        tables.append(forms)
+        columns += forms.shape[1]
+    return Ragged.stack(parts), np.hstack(tables)
+
+
 def _embedding_rows(words: Ragged, forms: np.ndarray, buckets: np.ndarray) -> Ragged:
     """Per word, the place from 1 of the first bucket that holds one of its forms, or else 0."""
     places = pc.index_in(pa.array(forms.ravel()), value_set=pa.array(buckets))

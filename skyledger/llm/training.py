@@ -62,6 +62,8 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], tuple | None]) -> t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if filled := [batch for batch in batches if batch.num_rows]:
             parameters = fit(pa.Table.from_batches(filled).sort_by("priority"))
+            # The Python worker lives on, and would keep the fit's memory through later jobs.
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch({"parameters": [pickle.dumps(parameters)]})
 
     fitted = sample.coalesce(1).mapInArrow(run, "parameters binary").collect()
