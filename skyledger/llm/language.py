@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.frames import chunk_ranges, with_computed
 from skyledger.llm.ragged import Ragged, code_points, gram_presence
 from skyledger.llm.training import SampleBound, fit_in_task, sample_examples
+from skyledger.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 2, 3, 4)
@@ -62,8 +63,9 @@ def fit_languages(
     Rows with a null `lang` or without a letter teach nothing. If there are no others, the model
     answers `und` for every text.
     """
-    sample = sample_examples(examples.select("doc_id", "text", F.col("lang").alias("label")), bound)
-    fitted = fit_in_task(sample, partial(_fit, landmarks, ridge))
+    labelled = examples.select("doc_id", "text", F.col("lang").alias("label"))
+    with scratch_scope(examples.sparkSession):
+        fitted = fit_in_task(sample_examples(labelled, bound), partial(_fit, landmarks, ridge))
     return LanguageModel(*(fitted or (np.array([], str), np.zeros((0, 0), np.float32))))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import text_or_empty
+from skyledger.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ def sample_examples(examples: DataFrame, bound: SampleBound) -> DataFrame:
     """Draw about equally many rows per `label`. Rows with a null label are never drawn.
 
     The draw goes by a hash of `doc_id`, so it doesn't depend on partitioning. The added `weight`
-    says how many rows of its class a row stands for.
+    says how many rows of its class a row stands for. The drawn rows lie in scratch storage.
     """
     return _within(_draw(examples, bound), bound)
 
@@ -135,11 +136,19 @@ def _draw(examples: DataFrame, bound: SampleBound) -> DataFrame:
 
 
 def _within(drawn: DataFrame, bound: SampleBound) -> DataFrame:
-    size, order = F.octet_length("text"), ["priority", "text", "label"]
-    usable = drawn.withColumn("text", F.make_valid_utf8(text_or_empty()))
-    first = usable.where(size <= bound.text_bytes // 16).orderBy(*order).limit(bound.rows)
+    """Choose the first rows by their sizes alone, so that no task gathers more than the bound."""
+    size, order = F.col("_bytes"), ["priority", "_content", "label"]
+    usable = materialize(
+        drawn.withColumn("text", F.make_valid_utf8(text_or_empty()))
+        .withColumns({"_bytes": F.octet_length("text"), "_content": F.xxhash64("text")})
+        .where(size <= bound.text_bytes // 16)
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+    first = usable.select("_row", "class_size", size, *order).orderBy(*order).limit(bound.rows)
     # The windows see no more rows than the bound.
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = first.withColumn("fits", F.sum(size).over(so_far) <= bound.text_bytes).where("fits")
     weight = F.col("class_size") / F.count("*").over(Window.partitionBy("label"))
-    return within.withColumn("weight", weight).drop("class_size", "fits")
+    chosen = F.broadcast(within.select("_row", weight.alias("weight")))
+    gathered = usable.join(chosen, "_row").repartition(1).sortWithinPartitions(*order)
+    return gathered.drop("_row", "_bytes", "_content", "class_size")

@@ -52,6 +52,15 @@ def test_a_sample_is_balanced_bounded_and_independent_of_partitioning(spark):
     assert training.sample_examples(rows, training.SampleBound(400, 1_000)).count() == 100
 
 
+def test_long_texts_are_chosen_by_their_sizes_before_any_is_gathered(spark, capsys):
+    rows = spark.range(2_000).selectExpr("id AS doc_id", "repeat('x', 10000) AS text", "1 AS label")
+    sample = training.sample_examples(rows, training.SampleBound(1_000, 200_000))
+    sample.explain()
+    (first_rows,) = (line for line in capsys.readouterr().out.splitlines() if "TakeOrdered" in line)
+    assert "text" not in first_rows
+    assert rows_of(sample.select(F.length("text"), "weight")) == [(10_000, 100)] * 20
+
+
 def test_calibration_recovers_the_true_probabilities():
     random = np.random.default_rng(0)
     logits = random.normal(0, 6, 20_000)
