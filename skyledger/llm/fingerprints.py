@@ -5,7 +5,8 @@ the eighth of all paragraphs that have a low hash. Since that depends on content
 position, an edit changes only the branches above it, and leaves all later sections as they were.
 
 A tree is a struct of the `root` hash, the `sections` (hash, first paragraph and size), and the
-`paragraphs`' hashes and `chars`. All hashes are SHA-256 in hex.
+`paragraphs`' hashes and `chars`. Those hashes are SHA-256 in hex. Under each paragraph lie short
+hashes of its `phrases`, which tell how much is left of a paragraph that differs.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import bind
 
-HASH_DIGITS = 64
 LOW_HASHES_BELOW = "2"
+# A phrase ends with its punctuation, or after 48 characters without any.
+PHRASE = r"\P{P}{1,48}\p{P}{0,15}|\p{P}{1,15}"
+# The low bits of a phrase's hash hold its number of characters.
+PHRASE_CHARS_MASK = 63
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
@@ -34,29 +38,27 @@ def merkle_tree(text: Column) -> Column:
     def over_paragraphs(paragraphs: Column) -> Column:
         hashes = F.transform(paragraphs, lambda paragraph: _hash("paragraph", paragraph))
         chars = F.transform(paragraphs, lambda paragraph: F.length(paragraph))
-        return bind(F.struct(hashes.alias("paragraphs"), chars.alias("chars")), _over_leaves)
+        phrases = F.transform(paragraphs, _phrase_hashes)
+        leaves = hashes.alias("paragraphs"), chars.alias("chars"), phrases.alias("phrases")
+        return bind(F.struct(*leaves), _over_leaves)
 
     return bind(F.split(F.coalesce(text, F.lit("")), "\n"), over_paragraphs)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1, the share of characters in distinct paragraphs that both trees have.
+    """From 0 to 1, the share of characters in distinct phrases that both trees have.
 
     Differing roots count as one more character, so only equal texts reach 1.
     """
 
-    def chars_in(leaves: Column) -> Column:
-        def add(total: Column, leaf: Column) -> Column:
-            return total + F.substr(leaf, F.lit(HASH_DIGITS + 1)).cast("double")
+    def chars_in(phrases: Column) -> Column:
+        def add(total: Column, phrase: Column) -> Column:
+            return total + phrase.bitwiseAND(PHRASE_CHARS_MASK)
 
-        return F.aggregate(leaves, F.lit(0.0), add)
+        return F.aggregate(phrases, F.expr("0L"), add)
 
-    # Sets of strings are compared by hashing, but sets of structs pair by pair.
-    leaves = [
-        F.zip_with(side["paragraphs"], side["chars"], lambda leaf, chars: F.concat(leaf, chars))
-        for side in (tree, other)
-    ]
-    share = chars_in(F.array_intersect(*leaves)) / (chars_in(F.array_union(*leaves)) + 1)
+    both = [F.flatten(side["phrases"]) for side in (tree, other)]
+    share = chars_in(F.array_intersect(*both)) / (chars_in(F.array_union(*both)) + 1)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(share)
 
 
@@ -97,6 +99,13 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level} "), content), 256)
 
 
+def _phrase_hashes(paragraph: Column) -> Column:
+    def hashed(phrase: Column) -> Column:
+        return F.xxhash64(phrase).bitwiseAND(~PHRASE_CHARS_MASK).bitwiseOR(F.length(phrase))
+
+    return F.transform(F.regexp_extract_all(paragraph, F.lit(PHRASE), 0), hashed)
+
+
 def _over_leaves(leaves: Column) -> Column:
     hashes, chars = leaves["paragraphs"], leaves["chars"]
 
@@ -115,8 +124,8 @@ def _over_leaves(leaves: Column) -> Column:
 
     def over_sections(sections: Column) -> Column:
         root = _hash("root", F.array_join(sections["hash"], ""))
-        fields = {"root": root, "sections": sections, "paragraphs": hashes, "chars": chars}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        below = (leaves[name].alias(name) for name in ("paragraphs", "chars", "phrases"))
+        return F.struct(root.alias("root"), sections.alias("sections"), *below)
 
     ends = F.filter(F.sequence(F.lit(1), F.size(hashes)), is_end)
     return bind(bind(ends, between), over_sections)

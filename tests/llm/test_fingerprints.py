@@ -5,6 +5,7 @@ from __future__ import annotations
 from hashlib import sha256
 from itertools import zip_longest
 from random import Random
+from unicodedata import category
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,18 @@ def root_of(text):
     return hashed("root", "".join(hashed("section", leaves) for leaves in sections if leaves))
 
 
+def phrases_of(text):
+    phrases = set()
+    for rest in text.split("\n"):
+        while rest:
+            marks = "".join(category(char)[0] for char in rest[:63])
+            letters = min(len(marks.partition("P")[0]), 48)
+            end = letters + min(len(marks[letters:]) - len(marks[letters:].lstrip("P")), 15)
+            phrases.add(rest[:end])
+            rest = rest[end:]
+    return phrases
+
+
 def test_roots_are_equal_exactly_for_equal_texts(spark):
     rows = [*ODD_ROWS, (20, "a\nb"), (21, "b\na"), (22, "a\n\nb"), (23, "a\nb\n"), (24, "ab")]
     docs = with_clashing_columns(documents(spark, rows), "tree", "fingerprint")
@@ -39,6 +52,7 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 def test_comparing_trees_agrees_with_comparing_paragraphs(spark):
     random = Random(0)
     pairs = [("", ""), ("", "\n"), ("a\nb", "b\na"), (LONG_TEXT, LONG_TEXT[:-1])]
+    pairs += [("🙂" * 100 + "?" * 40, "🙂" * 48 + "?" * 15), ("一。二，三\r", "一。四，三\r")]
     for seed in range(200):
         edited = prose(seed, seed % 40, 2).split("\n")
         at = random.randint(0, len(edited))
@@ -51,11 +65,20 @@ def test_comparing_trees_agrees_with_comparing_paragraphs(spark):
     for a, b, likeness, first in compared.collect():
         one, other = a.split("\n"), b.split("\n")
         differing = [at for at, (x, y) in enumerate(zip_longest(one, other)) if x != y]
-        shared, either = (sum(map(len, part)) for part in ({*one} & {*other}, {*one, *other}))
+        ours, theirs = phrases_of(a), phrases_of(b)
+        shared, either = (sum(map(len, part)) for part in (ours & theirs, ours | theirs))
         assert first == min(differing, default=None)
         assert likeness == pytest.approx(1 if a == b else shared / (either + 1))
 
 
+def test_a_single_paragraph_stays_like_itself_after_a_small_edit(spark):
+    text, unrelated = (prose(seed, 30).replace("\n", ". ") for seed in (1, 2))
+    trees = [fingerprints.merkle_tree(F.lit(t)) for t in (text, f"Now {text}", unrelated)]
+    likenesses = (fingerprints.likeness(trees[0], other) for other in trees[1:])
+    edited, other = spark.range(1).select(*likenesses).first()
+    assert 0.9 < edited < 1 and other < 0.05
+
+
 def test_an_insertion_leaves_the_later_sections_alone(spark):
     docs = documents(spark, [(1, prose(1, 400)), (2, "A new start\n" + prose(1, 400))])
     (before,), (after,) = fingerprints.fingerprint(docs).select("tree.sections.hash").collect()
