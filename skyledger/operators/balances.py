@@ -2,7 +2,8 @@
 
 A refusal, or rounding after every step, makes each result depend on the one before. Still, window
 functions settle nearly everything: sums that never leave the range, and short chains under any
-rule. Only the amounts of the remaining long chains go to Python, which scans them in order.
+rule. Only the amounts of the remaining long chains go to Python, where NumPy advances all chains
+of a batch together, a step at a time. The few that outlast the others are finished one by one.
 
 A very busy key is cut into slices. They are walked at once from guessed starting balances, and the
 guesses are corrected until every slice starts where the one before it ended. If a few passes don't
@@ -17,7 +18,7 @@ import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +40,23 @@ MIN_SLICE_ROWS = 25_000
 SHORT_CHAIN = 16
 # Guessing may cost as much as so many passes over all slices.
 GUESSING_PASSES = 4
+# With fewer chains, a step on arrays costs more than their steps on plain numbers.
+MIN_CHAINS_IN_STEP = 64
 
 Balance = int | None
+Numbers = int | np.ndarray | Column
 SliceId = tuple[int, int]
 
 _NARROW = ["_key", "_slice", "_order", "_start", "_amount"]
+# Stands for null during a walk, so that its arrays hold plain integers.
+_NULL = -(2**63)
 
 
 @dataclass(frozen=True)
 class BalanceRule:
     """How an amount changes a balance, and which results are allowed. Null in gives null out.
 
-    `step` has to work on whole numbers and on columns of them.
+    `step` has to work on whole numbers, and on arrays and columns of them.
     """
 
     step: Callable
@@ -69,9 +75,15 @@ class BalanceRule:
         proposed = self.step(balance, amount)
         return F.when(self.allows(proposed), proposed).otherwise(balance)
 
-    def number_after(self, balance: Balance, amount: Balance) -> Balance:
-        if balance is None or amount is None:
-            return None if self.allows_null else balance
+    def array_after(self, balances: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        proposed = self.step(balances, amounts)
+        after = np.where((self.low <= proposed) & (proposed <= self.high), proposed, balances)
+        has_null = np.minimum(balances, amounts) == _NULL
+        return np.where(has_null, _NULL if self.allows_null else balances, after)
+
+    def number_after(self, balance: int, amount: int) -> int:
+        if balance == _NULL or amount == _NULL:
+            return _NULL if self.allows_null else balance
         proposed = self.step(balance, amount)
         return proposed if self.low <= proposed <= self.high else balance
 
@@ -106,11 +118,13 @@ class _Slice:
         return min(max(near_end + round(slope * (start - near_start)), rule.low), rule.high), False
 
 
-def less_percentage(cents: int | Column, hundredths_of_percent: int | Column) -> int | Column:
+def less_percentage(cents: Numbers, hundredths_of_percent: Numbers) -> Numbers:
     """A step that takes a percentage off, rounding half away from zero."""
     exact = cents * (10_000 - hundredths_of_percent)
     if isinstance(exact, int):
         return (exact + 5_000) // 10_000 if exact >= 0 else -((5_000 - exact) // 10_000)
+    if isinstance(exact, np.ndarray):
+        return np.sign(exact) * ((np.abs(exact) + 5_000) // 10_000)
     away_from_zero = exact + F.when(exact >= 0, 5_000).otherwise(-5_000)
     return F.call_function("div", away_from_zero, F.lit(10_000))
 
@@ -217,17 +231,29 @@ def _walk(rule: BalanceRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     current = balance = None
     for batch in batches:
         places = np.column_stack([batch["_key"], batch["_slice"]])
-        firsts = np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1
-        amounts = batch["_amount"].fill_null(0).to_numpy().astype(object)
-        amounts[batch["_amount"].is_null().to_numpy(zero_copy_only=False)] = None
-        afters = []
-        for first, stop in pairwise([0, *firsts.tolist(), len(places)]):
-            if places[first].tolist() != current:
-                current, balance = places[first].tolist(), batch["_start"][first].as_py()
-            _, *chain = accumulate([balance, *amounts[first:stop]], rule.number_after)
-            afters += chain
-            balance = chain[-1]
-        yield batch.select(_NARROW[:3]).append_column("_after", pa.array(afters, pa.int64()))
+        firsts = np.flatnonzero(np.append(True, (places[1:] != places[:-1]).any(axis=1)))
+        starts = batch["_start"].fill_null(_NULL).to_numpy()[firsts]
+        if places[0].tolist() == current:
+            starts[0] = balance
+        afters = _walk_chains(rule, batch["_amount"].fill_null(_NULL).to_numpy(), firsts, starts)
+        current, balance = places[-1].tolist(), afters[-1]
+        after = pa.array(afters, mask=afters == _NULL)
+        yield batch.select(_NARROW[:3]).append_column("_after", after)
+
+
+def _walk_chains(
+    rule: BalanceRule, amounts: np.ndarray, rows: np.ndarray, balances: np.ndarray
+) -> np.ndarray:
+    """The balance after each amount, in consecutive chains that start at these rows."""
+    afters, stops = np.empty_like(amounts), np.append(rows[1:], len(amounts))
+    while len(rows) >= MIN_CHAINS_IN_STEP:
+        afters[rows] = balances = rule.array_after(balances, amounts[rows])
+        goes_on = rows + 1 < stops
+        rows, stops, balances = rows[goes_on] + 1, stops[goes_on], balances[goes_on]
+    for row, stop, balance in zip(rows, stops, balances.tolist()):
+        rest = accumulate(amounts[row:stop].tolist(), rule.number_after, initial=balance)
+        afters[row:stop] = np.fromiter(rest, np.int64)[1:]
+    return afters
 
 
 def _starting_from(steps: DataFrame, starts: dict[SliceId, Balance], how: str) -> DataFrame:

@@ -140,6 +140,20 @@ def test_a_busy_key_settles_in_few_passes(spark, tiny_slices, monkeypatch, rule,
     assert len(passes) <= 6
 
 
+@pytest.mark.parametrize(
+    ("rule", "opening", "amounts"),
+    [
+        pytest.param(SEATS, 9, [-5, -2, 1, 3] * 9 + [None, 2**31 - 5], id="seats"),
+        pytest.param(TOTALS, -(10**9) - 5, [5000, 1000, -9999] * 30 + [None], id="totals"),
+    ],
+)
+def test_many_long_chains_of_unequal_lengths_equal_a_loop(spark, set_conf, rule, opening, amounts):
+    set_conf("spark.sql.shuffle.partitions", 1)
+    random = Random(0)
+    changes = [(int(random.triangular(0, 600)), random.choice(amounts)) for _ in range(24_000)]
+    assert walked_in_spark(spark, changes, rule, opening) == walked_in_turn(changes, rule, opening)
+
+
 @pytest.fixture
 def rows_walked(monkeypatch):
     """The number of rows that each pass sends to Python."""
