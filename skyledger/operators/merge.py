@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +14,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import quote
 from skyledger.session import shuffle_partitions
 
+# Keys that agree in all but their low bits form a cluster, of which only so many are collected.
+KEY_CLUSTER_BITS = 16
+MAX_KEY_CLUSTERS = 4_096
+MAX_KEY_RANGES = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
@@ -52,6 +60,25 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return dealt.join(answers, [key, "_lot"], "left").drop("_lot")
 
 
+def in_key_ranges(rows: DataFrame, key: str) -> Column:
+    """A filter that Parquet can prune by, and that passes at least the rows' whole-number keys.
+
+    Their range is parted at its widest gaps, so that a few stray keys don't make a scan read
+    everything in between.
+    """
+    keys, ends = rows.select(key).dropna(), (F.min(key), F.max(key))
+    clusters = keys.groupBy(F.shiftright(key, KEY_CLUSTER_BITS)).agg(*ends)
+    spans = sorted(cluster[1:] for cluster in clusters.take(MAX_KEY_CLUSTERS + 1))
+    if not spans:
+        return F.lit(False)
+    if len(spans) > MAX_KEY_CLUSTERS:
+        spans = keys.agg(*ends).collect()
+    gaps = [(below, above) for (_, below), (above, _) in pairwise(spans)]
+    widest = sorted(nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]]
+    return reduce(or_, map(F.col(key).between, edges[::2], edges[1::2]))
+
+
 def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str], deleted: str) -> DataFrame:
     """Replace, add or, where `deleted` is true, remove whole rows. One change per key."""
     untouched = rows.join(changes.select(*keys), list(keys), "left_anti")

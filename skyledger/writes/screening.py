@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.conversion import Converted
 from skyledger.operators.constraints import any_of, breaks, first_broken
 from skyledger.operators.identity import assign_identity
-from skyledger.operators.merge import union_all
+from skyledger.operators.merge import in_key_ranges, union_all
 from skyledger.schema.spec import TableSpec
 from skyledger.sources.environment import Snapshot
 from skyledger.sources.scratch import materialize
@@ -34,9 +34,9 @@ class Visible:
         self._inserted[spec.name] = new_rows(numbered, spec, after)
 
     def narrow(self, table: str, writes: DataFrame) -> None:
-        """Fetch the stored rows whose key the writes name, scanning only their range, once."""
+        """Fetch the stored rows whose key the writes name, scanning only their ranges, once."""
         key = self.stored.spec(table).key
-        in_range = F.col(key).between(*writes.agg(F.min(key), F.max(key)).first())
+        in_range = in_key_ranges(writes, key)
         nearby, named = self.stored.read(table).where(in_range), writes.select(key).distinct()
         self._narrowed[table] = materialize(nearby.join(named, key, "left_semi"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from skyledger.operators.merge import diff_rows, merge_columns, same_rows
+from skyledger.operators.merge import diff_rows, in_key_ranges, merge_columns, same_rows
 from skyledger.sources.values import literal_rows
 from tests.comparing import rows_of
 
@@ -34,6 +34,21 @@ def test_a_row_of_nulls_differs_from_no_row(spark):
     ]
 
 
+@pytest.mark.parametrize("count", [0, 1, 100, 5_000])
+def test_key_ranges_pass_every_key_however_scattered(spark, count):
+    keys = spark.range(count).selectExpr("explode(array(xxhash64(id), NULL)) AS id")
+    assert keys.where(in_key_ranges(keys, "id")).count() == count
+
+
+def test_stray_keys_do_not_widen_the_ranges_that_reach_the_scan(spark, tmp_path, capsys):
+    spark.range(1_000_000).write.parquet(path := str(tmp_path / "table"))
+    keys = literal_rows(spark, [(-(2**63),), (7,), (900_000,), (900_009,), (2**63 - 1,)], "id long")
+    nearby = spark.read.parquet(path).where(in_key_ranges(keys, "id"))
+    nearby.explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
+    assert nearby.count() == 11
+
+
 def test_merging_overwrites_with_null_and_keeps_absent_columns(spark):
     stored = literal_rows(spark, [(1, 1, 1), (2, 2, 2)], DDL)
     incoming = literal_rows(spark, [(2, None), (3, 3)], "id int, a int")
