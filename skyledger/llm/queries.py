@@ -95,7 +95,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line."""
+    """Each document without the lines within two edits, or 5% of their length, of earlier ones."""
     return lines.dedup_lines(read(spark, folder).select("doc_id", "text"))
 
 
