@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import ascii_lower
 from skyledger.llm.frames import bind, text_or_empty
+from skyledger.operators.merge import union_all
 from skyledger.sources.scratch import materialize, materialize_counted, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = ("host", "path", "query")
 URL_PATTERN = "://([^/?#]*)([^?#]*)([^#]*)"
+# FP-growth lists combinations of all sizes, so their number doubles with each token of a basket.
+SHORT_BASKET = 10
 
 
 class ListedRule(NamedTuple):
@@ -51,14 +54,13 @@ def mine_rules(
     min_examples: int = 10,
     min_confidence: float = 0.8,
     max_tokens: int = 3,
-    tokens_per_url: int = 10,
 ) -> list[MinedRule]:
     """Mine rules, surest first, from all distinct `url`s with a boolean `unwanted`.
 
     A rule has to fit the share `min_support` of the unwanted URLs, and `min_examples` of them.
-    FP-growth proposes combinations of each unwanted URL's most telling `tokens_per_url`, which with
-    `min_support` bounds their number. They are then counted on all tokens of all examples, and a
-    rule that only adds tokens to another is dropped.
+    FP-growth proposes the combinations of up to `max_tokens`, or a search size by size if any URL
+    has too many frequent tokens for it. Both see all tokens. The combinations are then counted on
+    all examples, and a rule that only adds tokens to another is dropped.
 
     Null URLs and labels are ignored, and a URL with conflicting labels is unwanted.
     """
@@ -72,7 +74,7 @@ def mine_rules(
             F.col("unwanted"),
         )
         least = max(min_examples, math.ceil(min_support * unwanted))
-        proposed = _frequent_combinations(labelled, least, max_tokens, tokens_per_url)
+        proposed = _proposed_combinations(labelled, least, min_confidence, max_tokens)
         matches = F.explode(_matches(F.col("tokens"), proposed)).alias("number")
         counted = (
             labelled.select(matches, "unwanted")
@@ -124,25 +126,59 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(*map(of_part, URL_PARTS)))
 
 
-def _frequent_combinations(
-    labelled: DataFrame, least: int, max_tokens: int, tokens_per_url: int
+def _proposed_combinations(
+    labelled: DataFrame, least: int, min_confidence: float, max_tokens: int
 ) -> list[tuple[str, ...]]:
+    """Combinations that `least` unwanted URLs have, with all the minimal sure ones among them."""
     occurrences = labelled.select("example", "unwanted", F.explode("tokens").alias("token"))
-    hits, rate = F.count_if("unwanted"), F.avg(F.col("unwanted").cast("int"))
-    tokens = occurrences.groupBy("token").agg(hits.alias("hits"), rate.alias("rate"))
-    most_telling = F.sort_array(F.collect_list(F.struct("rate", "token")), asc=False)["token"]
+    tokens = occurrences.where("unwanted").groupBy("token").count()
+    frequent = materialize(tokens.where(F.col("count") >= least))
     baskets, count = materialize_counted(
-        occurrences.where("unwanted")
-        .join(materialize(tokens.where(F.col("hits") >= least)), "token")
-        .groupBy("example")
-        .agg(F.slice(most_telling, 1, tokens_per_url).alias("items"))
+        occurrences.join(frequent, "token")
+        .groupBy("example", "unwanted")
+        .agg(F.collect_list("token").alias("items"))
+        .drop("example"),
+        F.col("unwanted"),
     )
     if not count:
         return []
-    itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(baskets).freqItemsets
-    found = itemsets.where(F.size("items") <= max_tokens).collect()
-    rarity = {items[0]: (frequency, items[0]) for items, frequency in found if len(items) == 1}
-    return [tuple(sorted(items, key=rarity.get)) for items, _ in found]
+    unwanted = baskets.where("unwanted")
+    if unwanted.where(F.size("items") > SHORT_BASKET).isEmpty():
+        itemsets = FPGrowth(minSupport=(least - 0.5) / count).fit(unwanted).freqItemsets
+    else:
+        itemsets = _sure_by_size(baskets, least, min_confidence, max_tokens)
+    found = itemsets.where(F.size("items") <= max_tokens).select("items").collect()
+    rarity = {token: (hits, token) for token, hits in frequent.collect()}
+    return [tuple(sorted(items, key=rarity.get)) for (items,) in found]
+
+
+def _sure_by_size(
+    baskets: DataFrame, least: int, min_confidence: float, max_tokens: int
+) -> DataFrame:
+    """Grow the `items` of sure combinations token by token (Agrawal and Srikant, 1994).
+
+    One stops growing once it is rare or sure, or if its last token ruled out no URL, because no
+    minimal rule can contain it then.
+    """
+    counts = F.count_if("unwanted").alias("hits"), F.count("*").alias("fits")
+    alike = baskets.groupBy(F.sort_array("items").alias("rest")).agg(*counts)
+    growing = materialize(alike).withColumns(
+        {"items": F.array().cast("array<string>"), "fitted": F.lit(None).cast("bigint")}
+    )
+    is_sure, sure = F.col("hits") / F.col("fits") >= min_confidence, []
+    for _ in range(max_tokens):
+        grown = growing.select("*", F.posexplode("rest").alias("at", "token"))
+        grown = grown.withColumn("items", F.array_append("items", F.col("token")))
+        counted = materialize(
+            grown.groupBy("items", "fitted")
+            .agg(F.sum("hits").alias("hits"), F.sum("fits").alias("fits"))
+            .where(f"hits >= {least} AND NOT fits <=> fitted")
+        )
+        sure.append(counted.where(is_sure).select("items"))
+        unsure = counted.where(~is_sure).select("items", F.col("fits").alias("fitted"))
+        grown = grown.withColumn("rest", F.expr("slice(rest, at + 2, size(rest))"))
+        growing = grown.select("items", "rest", "hits", "fits").join(unsure, "items")
+    return union_all(sure)
 
 
 def _matches(tokens: Column, rules: Sequence[tuple[str, ...]]) -> Column:

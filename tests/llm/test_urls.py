@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from random import Random
 
 import pytest
 
@@ -72,7 +73,29 @@ def test_mining_finds_the_planted_rules_and_no_longer_ones(spark):
 def test_many_urls_with_one_long_path_do_not_multiply_the_combinations(spark):
     path = "/".join(a + b for a, b in product("abcdefgh", repeat=2))
     rows = [(f"https://spam.example.com/{path}/{at}", True) for at in range(50)]
-    assert len(urls.mine_rules(literal_rows(spark, rows, "url string, unwanted boolean"))) == 10
+    assert len(urls.mine_rules(literal_rows(spark, rows, "url string, unwanted boolean"))) == 67
+
+
+def test_a_pair_is_found_among_twenty_tokens_that_each_tell_more(spark):
+    path = "/".join(a + b for a, b in product("abcd", "vwxyz"))
+    kinds = [(f"{path}/free/pills", True, 30), (path, False, 10)]
+    for token in ("free", "pills"):
+        kinds += [(f"{path}/{token}", False, 20), (token, False, 60)]
+    rows = [(f"x://a/{kind}/{at}", bad) for kind, bad, count in kinds for at in range(count)]
+    rules = urls.mine_rules(literal_rows(spark, rows, "url string, unwanted boolean"))
+    assert rules == [urls.MinedRule(("path:free", "path:pills"), 30, 1.0)]
+
+
+def test_growing_by_size_finds_the_same_rules_as_fp_growth(spark, monkeypatch):
+    random, rows = Random(0), []
+    for at in range(1_000):
+        path = random.sample("abcdefghijkl", random.randint(1, 7))
+        unwanted = {*"abc"} <= {*path} or {*"de"} <= {*path} or random.random() < 0.5
+        rows.append((f"x://site/{'/'.join(path)}/{at}", unwanted))
+    examples = literal_rows(spark, rows, "url string, unwanted boolean")
+    rules = urls.mine_rules(examples)
+    monkeypatch.setattr(urls, "SHORT_BASKET", 0)
+    assert urls.mine_rules(examples) == rules and {len(rule.tokens) for rule in rules} == {2, 3}
 
 
 @pytest.mark.parametrize("size", [600, 0])
