@@ -33,6 +33,8 @@ MIN_MATCHED_SHARE = 0.25
 SHORT_CONVERSATION = 128
 
 _MESSAGE = ["conversation", "number"]
+# Sets a whole text apart from a line or sentence that reads the same.
+_WHOLE_MARK = "="
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -44,6 +46,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     Quotes match whatever their case, punctuation and line wrapping, but only earlier messages of
     the same conversation, and of equal ones the first. A message that matches none starts a thread.
+    A quote of a whole message goes to that one, and any other to whoever first wrote most of it.
     A null text is empty, null turns come last, and null `conv_id`s form one conversation. Repeated
     rows count once, and different messages with one turn go by their hashes.
     """
@@ -110,7 +113,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _passages(text: Column) -> Column:
-    """The distinct lines and sentences of a text, with only their letters and digits.
+    """A text's distinct lines and sentences, and its whole, with only their letters and digits.
 
     Lines match in texts without punctuation, and sentences however a quote was wrapped.
     """
@@ -120,14 +123,18 @@ def _passages(text: Column) -> Column:
         lines = F.replace(normal, sentence_end)
         sentences = F.replace(F.replace(normal, F.lit("\n\n"), sentence_end), line_end)
         both = F.array_union(F.split(lines, line_end), F.split(sentences, sentence_end))
-        return F.array_remove(both, "")
+        whole = F.concat(F.lit(_WHOLE_MARK), F.replace(lines, line_end))
+        return F.array_remove(F.array_remove(F.array_append(both, whole), ""), _WHOLE_MARK)
 
     marked = F.replace(F.regexp_replace(F.lower(text), SENTENCE_END, sentence_end), F.lit(" "))
     return bind(F.regexp_replace(marked, r"[^\p{L}\p{N}\n\f]+", ""), cut)
 
 
 def _quotes(text: Column) -> Column:
-    """The `level` of nesting, from 1, and the `hash` and `chars` of each quoted passage."""
+    """The `level` of nesting, from 1, and the `hash` and `chars` of each quoted passage.
+
+    A level's whole text has null `chars`, since its lines and sentences count them already.
+    """
 
     def with_level(line: Column) -> Column:
         return F.struct(F.regexp_count(line, F.lit(QUOTE_MARK)).alias("level"), line.alias("line"))
@@ -135,7 +142,8 @@ def _quotes(text: Column) -> Column:
     def by_level(lines: Column) -> Column:
         def at(level: Column) -> Column:
             def hashed(passage: Column) -> Column:
-                sized = F.xxhash64(passage).alias("hash"), F.length(passage).alias("chars")
+                chars = F.when(~passage.startswith(_WHOLE_MARK), F.length(passage))
+                sized = F.xxhash64(passage).alias("hash"), chars.alias("chars")
                 return F.struct(level.alias("level"), *sized)
 
             quote = F.array_join(F.filter(lines, lambda line: line["level"] == level)["line"], "")
@@ -167,16 +175,16 @@ def _sources(numbered: DataFrame) -> DataFrame:
     quotes = numbered.select(*_MESSAGE, F.inline("quotes"))
     quotes = quotes.select(*_MESSAGE, "level", "chars", passage)
     quoted = salted_lookup(quotes, originals, "passage", "number")
-    claim = F.struct("chars", "source", "turn")
+    claim = F.struct("is_whole", "chars", "source", "turn")
     per_level = (
         quoted.groupBy(*_MESSAGE, "level", "source", "turn")
-        .agg(F.sum("chars").alias("chars"))
+        .agg(F.sum("chars").alias("chars"), F.max(F.isnull("chars")).alias("is_whole"))
         .groupBy(*_MESSAGE, "level")
         .agg(
             F.sum("chars").alias("quoted"),
             F.max(F.when(F.col("source") < F.col("number"), claim)).alias("best"),
         )
-        .where(F.col("best.chars") >= MIN_MATCHED_SHARE * F.col("quoted"))
+        .where(f"best.is_whole OR best.chars >= {MIN_MATCHED_SHARE} * quoted")
     )
     levels = F.sort_array(F.collect_list(F.struct("level", "best.source", "best.turn")))
     return per_level.groupBy(*_MESSAGE).agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from random import Random
+from textwrap import wrap
 
 from skyledger.llm.quotations import SHORT_CONVERSATION, format_chats, link_replies
 from skyledger.sources.values import literal_rows
@@ -58,6 +59,23 @@ def test_nested_partial_and_rewrapped_quotes_put_replies_in_order(spark):
     ]
 
 
+def test_a_whole_quote_goes_to_its_message_though_others_wrote_its_sentences_first(spark):
+    def rewrapped(text):
+        return "".join(f"> {line}\n" for line in wrap(text, 25)) + "Noted."
+
+    sentences = [f"{prose(seed, 1)}." for seed in range(6)]
+    shared, gathered = sentences[0], " ".join(sentences)
+    chats = [
+        [f"{shared} A.", f"{shared} B.", rewrapped(f"{shared} B.")],
+        [*sentences, gathered, rewrapped(gathered)],
+        [f"{shared} A.", rewrapped(shared), shared],
+    ]
+    rows = [(at, *turn) for at, chat in enumerate(chats) for turn in enumerate(chat)]
+    threaded = link_replies(messages(spark, [(at, turn, "user", text) for at, turn, text in rows]))
+    replies = threaded.where("text = 'Noted.'").select("conv_id", "reply_to")
+    assert rows_of(replies) == [(0, 1), (1, 6), (2, 0)]
+
+
 def test_one_huge_conversation_with_a_long_chain_and_a_much_quoted_message(spark, tiny_slices):
     random = Random(0)
     rows, children = [], defaultdict(list)
