@@ -10,13 +10,13 @@ hashed by its first few letters, and takes the embedding of whichever form tells
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass, field
+from dataclasses import astuple, dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.convolution import Network, train_network
@@ -24,6 +24,7 @@ from skyledger.llm.frames import chunk_ranges, with_computed
 from skyledger.llm.ragged import Ragged, code_points, mix, split_words, string_hashes
 from skyledger.llm.training import (
     SampleBound,
+    binary_labels,
     calibration_rows,
     fit_in_task,
     platt_scaling,
@@ -64,17 +65,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn `labels.toxic` from a sample, within `bound`, of the labelled documents.
 
-    A fifth of the sample is left out of the fit. It turns scores into probabilities, and gives each
-    value of `docs.lang` the threshold that makes the fewest mistakes. Null labels are ignored, and
-    without examples of both kinds every text scores 0.
+    A fifth of the sample is left out of the fit, and turns scores into probabilities. That fifth
+    and all labelled documents outside the sample give each value of `docs.lang` the threshold that
+    makes the fewest mistakes. Null labels are ignored, and without examples of both kinds every
+    text scores 0.
     """
+    docs = docs.select("doc_id", "text", "lang", F.xxhash64("doc_id").alias("key"))
     with scratch_scope(docs.sparkSession):
-        sample = sample_labelled(docs.select("doc_id", "text", "lang"), labels, "toxic", bound)
+        sample = sample_labelled(docs.drop("lang"), labels, "toxic", bound)
         fitted = fit_in_task(sample, partial(_fit, (widths, filters_per_width, dimensions, epochs)))
     if fitted is None:
         return ToxicityModel(np.zeros(0, np.uint32), None)
-    buckets, layers, *calibration = fitted
-    return ToxicityModel(buckets, Network(*layers), *calibration)
+    buckets, layers, used_keys, *calibration = fitted
+    model = ToxicityModel(buckets, Network(*layers), *calibration)
+    # Scoring before the join keeps the texts out of any shuffle.
+    scored = score_toxicity(docs, model).join(binary_labels(labels, "toxic"), "doc_id")
+    return replace(model, thresholds=_thresholds(scored, used_keys))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -96,15 +102,16 @@ def _fit(settings: tuple, sample: pa.Table) -> tuple | None:
         return None
     words, forms = _hashed_in_chunks(sample["text"].combine_chunks())
     originals = _originals(words.holding(forms[0][words.values]), sample["label"].to_numpy())
-    sample = sample.drop_columns("text").take(originals)
-    toxic = sample["label"].to_numpy()
+    toxic, weights = (sample[name].to_numpy()[originals] for name in ("label", "weight"))
     is_spare = calibration_rows(toxic)
 
     buckets, evidence = _vocabulary(words.take(originals[~is_spare]), forms, toxic[~is_spare])
     texts = _embedding_rows(words, forms, buckets)
     network = train_network(texts.take(originals[~is_spare]), toxic[~is_spare], evidence, *settings)
     logits = _damped_logits(network, texts.take(originals[is_spare]))
-    return buckets, astuple(network), *_calibration(logits, sample.filter(is_spare))
+    scale, shift = platt_scaling(logits, toxic[is_spare], weights[is_spare])
+    used_keys = np.delete(sample["key"].to_numpy(), originals[is_spare]).tolist()
+    return buckets, astuple(network), used_keys, scale, shift
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -190,15 +197,32 @@ def _damped_logits(network: Network, texts: Ragged) -> np.ndarray:
     return np.arcsinh(network.logits(texts))
 
 
-def _calibration(logits: np.ndarray, spare: pa.Table) -> tuple[float, float, dict[str, float]]:
-    toxic, weights = spare["label"].to_numpy(), spare["weight"].to_numpy()
-    scale, shift = platt_scaling(logits, toxic, weights)
-    candidates = np.arange(10, 96) / 100
-    is_wrong = (sigmoid(scale * logits + shift) >= candidates[:, None]) != toxic
-    languages, thresholds = spare["lang"].to_numpy(), {}
-    for language in sorted(set(languages) - {None}):
-        own = weights * (languages == language)
-        # Moving the threshold by a quarter has to save the weight of one average row.
-        reluctance = 4 * own[own > 0].mean() * np.abs(candidates - DEFAULT_THRESHOLD)
-        thresholds[language] = float(candidates[np.argmin(is_wrong @ own + reluctance)])
-    return scale, shift, thresholds
+def _thresholds(scored: DataFrame, used_keys: Sequence[int]) -> dict[str, float]:
+    """Each language's threshold, from a histogram of the scores that the fit has not seen.
+
+    The fit takes more of the rarer label, so the unseen rows are weighted to stand for all.
+    """
+    is_used = F.expr(f"key IN ({', '.join(f'{key}L' for key in used_keys)})")
+    percent = F.when(~is_used, F.floor(100 * F.col("score"))).alias("percent")
+    unseen, kind = F.when(F.col("percent").isNotNull(), F.col("count")), ["lang", "label"]
+    in_all, in_unseen = (F.sum(rows).over(Window.partitionBy(kind)) for rows in ("count", unseen))
+    histograms = (
+        scored.where("lang IS NOT NULL")
+        .groupBy(*kind, percent)
+        .count()
+        .withColumn("weight", F.col("count") * in_all / in_unseen)
+        .where("percent IS NOT NULL")
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("label", "percent", "count", "weight"))))
+    )
+    return {lang: _best_threshold(*np.array(bins).T) for lang, bins in sorted(histograms.collect())}
+
+
+def _best_threshold(
+    toxic: np.ndarray, percents: np.ndarray, counts: np.ndarray, weights: np.ndarray
+) -> float:
+    candidates = np.arange(10, 96)
+    is_wrong = (percents >= candidates[:, None]) != toxic
+    # Moving the threshold by a quarter has to save the weight of one average row.
+    reluctance = 4 * weights.sum() / counts.sum() * np.abs(candidates / 100 - DEFAULT_THRESHOLD)
+    return float(candidates[np.argmin(is_wrong @ weights + reluctance)] / 100)

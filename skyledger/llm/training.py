@@ -43,17 +43,19 @@ def sample_labelled(
 
     Other values, and labels of unknown documents, are ignored. Of conflicting labels, 1 wins.
     """
-    known = (
-        labels.where(F.col(column).cast("int").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(F.col(column).cast("int")).alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    )
+    ids = docs.select("doc_id").distinct()
+    known = binary_labels(labels, column).join(ids, "doc_id", "left_semi")
     # Drawing before the join keeps the texts out of any shuffle; the limit bounds the broadcast.
     drawn = _draw(known, bound).orderBy("priority", "doc_id").limit(bound.rows)
     return _within(docs.join(F.broadcast(drawn), "doc_id"), bound)
 
 
+def binary_labels(labels: DataFrame, column: str) -> DataFrame:
+    """One `label` for each `doc_id` with a 0 or 1 in the column. Of conflicting ones, 1 wins."""
+    label = F.col(column).cast("int")
+    return labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+
+
 def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], tuple | None]) -> tuple | None:
     """Run `fit` on a bounded sample in an executor, and fetch only the parameters that it returns.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -149,6 +150,25 @@ def test_each_language_has_its_own_toxicity_threshold(spark):
     assert rows_of(verdicts.distinct()) == [("xx", 0, 0, True), (None, 0, 0.7, False)]
 
 
+def test_rare_languages_get_their_thresholds_from_labels_outside_the_sample(spark):
+    random = Random(0)
+
+    def text(word):
+        filler = ["".join(random.choices(ascii_lowercase, k=8)) for _ in range(12)]
+        return " ".join([*filler, word])
+
+    # Made up for the test: "grobz" always offends, and "zank" mostly only in the rare languages.
+    rare = [f"rare{number}" for number in range(10)]
+    common = [("grobz", 1), ("hello", 0), ("zank", 1), ("zank", 0), ("zank", 0)]
+    kinds = [("en", *kind) for kind in common] * 2_000 + [(lang, "zank", 1) for lang in rare] * 12
+    rows = [(at, text(word), lang, toxic) for at, (lang, word, toxic) in enumerate(kinds)]
+    examples = literal_rows(spark, rows, "doc_id bigint, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(examples, examples, training.SampleBound(rows=600))
+    new = [(text("zank"), lang) for lang in ("en", *rare)]
+    scored = toxicity.score_toxicity(literal_rows(spark, new, "text string, lang string"), model)
+    assert rows_of(scored.where("rejected").select("lang")) == [(lang,) for lang in rare]
+
+
 def test_held_out_labels_and_other_columns_change_no_prediction(spark, small, tmp_path):
     docs, labels = queries.read(spark, small), queries.read(spark, small, "labels")
     folder = write_tables(
