@@ -3,6 +3,9 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+
+from skyledger.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -14,3 +17,16 @@ def small(data_dir: Path) -> str:
 def large(data_dir: Path) -> str:
     """Enough labelled documents for the classifiers to be held to their accuracy."""
     return str(data_dir / "sf0.1")
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of the intermediate results that a test has written so far."""
+    plans, write = [], scratch._written
+
+    def recording(rows: DataFrame, path: str) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_written", recording)
+    return plans
