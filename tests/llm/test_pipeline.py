@@ -43,6 +43,13 @@ def test_each_stage_drops_what_was_planted_for_it(spark, large):
     assert ids_of(corpus_pipeline.pack(spark, docs, large)) == ids_of(docs)
 
 
+def test_the_line_stage_broadcasts_nothing(spark, sample, written_plans):
+    rows = [(at, "so " * 400 + end) for at, end in enumerate(["it is", "it was", "!" * 90])]
+    kept = materialize(corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), sample))
+    assert ids_of(kept) == {0, 2}
+    assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
+
+
 def test_the_whole_pipeline_fills_its_sequences(spark, sample):
     fills = rows_of(corpus_pipeline.run(spark, sample).groupBy("sequence_id").agg(F.sum("length")))
     assert max(fill for _, fill in fills) <= 2_048
