@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ import corpus_pipeline
 from skyledger.llm import fingerprints, queries, quotations
 from skyledger.sources.scratch import materialize
 from tests.comparing import rows_of
-from tests.llm.texts import ODD_ROWS, documents, with_clashing_columns, write_tables
+from tests.llm.texts import ODD_ROWS, documents, with_clashing_columns, words, write_tables
 
 
 def ids_of(rows):
@@ -50,6 +51,14 @@ def test_the_line_stage_broadcasts_nothing(spark, sample, written_plans):
     assert written_plans and not any("BroadcastExchange" in plan for plan in written_plans)
 
 
+def test_the_line_stage_plans_two_comparisons_however_it_splits(spark, sample, written_plans):
+    random = Random(0)
+    template = "Follow this link to read everything that was ever written about the subject of "
+    docs = documents(spark, [(at, template + " ".join(words(random, 8))) for at in range(600)])
+    assert corpus_pipeline.drop_repeated_lines(spark, docs, sample).count() == 600
+    assert sum("levenshtein" in plan for plan in written_plans) == 2
+
+
 def test_the_whole_pipeline_fills_its_sequences(spark, sample):
     fills = rows_of(corpus_pipeline.run(spark, sample).groupBy("sequence_id").agg(F.sum("length")))
     assert max(fill for _, fill in fills) <= 2_048
