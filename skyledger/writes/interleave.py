@@ -26,6 +26,9 @@ from skyledger.writes.journal import APPLIED, CALL_JOURNAL, REJECTED, STATEMENT_
 from skyledger.writes.procedures import PROCEDURES
 from skyledger.writes.screening import number_new_rows
 
+# Spark sorts by the first key alone, and fetches whole rows to break its ties, so `seq` leads.
+_WRITE = ["seq", "is_call"]
+
 
 def merge_timelines(statements: DataFrame, calls: DataFrame) -> DataFrame:
     """Order the distinct writes of both logs.
@@ -94,7 +97,7 @@ def _number_together(
     both = union_all(
         [inserts.withColumn("is_call", F.lit(False)), calls.withColumn("is_call", F.lit(True))]
     )
-    placed = materialize(both.join(timeline, ["is_call", "seq"]))
+    placed = materialize(both.join(timeline.select(*_WRITE, "position"), _WRITE))
     numbered = number_new_rows(placed, stored, table, order="position")
     return (
         numbered.where(~F.col("is_call")).select(*inserts.columns, "new_id"),
@@ -115,7 +118,7 @@ def timeline_with_fates(stored: Snapshot, timeline: DataFrame) -> DataFrame:
         {"is_call": F.lit(True), "target": F.col("procedure_name")}
     )
     log_name = F.when(F.col("is_call"), "procedure_calls").otherwise("insert_statements")
-    return timeline.join(union_all([inserts, calls]), ["is_call", "seq"]).select(
+    return timeline.join(union_all([inserts, calls]), _WRITE).select(
         F.col("position").alias("write_no"),
         log_name.alias("log_name"),
         "seq",
