@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from skyledger.llm import fingerprints, queries, quotations
+from skyledger.session import release_heap
+from skyledger.sources import scratch
 from skyledger.sources.scratch import materialize
 from tests.comparing import rows_of
 from tests.llm.texts import ODD_ROWS, documents, with_clashing_columns, words, write_tables
@@ -59,6 +62,26 @@ def test_the_line_stage_plans_two_comparisons_however_it_splits(spark, sample, w
     assert sum("levenshtein" in plan for plan in written_plans) == 2
 
 
+def test_the_line_stage_releases_the_heap_after_its_steps(spark, monkeypatch, written_plans):
+    released = []
+    monkeypatch.setattr(scratch, "release_heap", released.append)
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents(spark, [(0, "so"), (1, "so")]), "")
+    steps = len(written_plans)
+    assert ids_of(materialize(kept)) == {0}
+    assert len(released) == steps > 0
+
+
+@pytest.mark.parametrize(
+    ("master", "heap", "collections"), [("yarn", 600, 1), ("yarn", 400, 0), ("local[2]", 600, 0)]
+)
+def test_only_a_grown_heap_without_tasks_is_collected(master, heap, collections):
+    session = Mock(**{"sparkContext.master": master})
+    runtime = session._jvm.java.lang.Runtime.getRuntime()
+    runtime.totalMemory.return_value, runtime.maxMemory.return_value = heap, 1_000
+    release_heap(session)
+    assert runtime.gc.call_count == collections
+
+
 def test_the_whole_pipeline_fills_its_sequences(spark, sample):
     fills = rows_of(corpus_pipeline.run(spark, sample).groupBy("sequence_id").agg(F.sum("length")))
     assert max(fill for _, fill in fills) <= 2_048
