@@ -30,3 +30,16 @@ def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
 
     monkeypatch.setattr(scratch, "_written", recording)
     return plans
+
+
+@pytest.fixture
+def written_tables(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """The intermediate results themselves. They can be read for as long as their scope lasts."""
+    tables, write = [], scratch._written
+
+    def recording(rows: DataFrame, path: str) -> DataFrame:
+        tables.append(write(rows, path))
+        return tables[-1]
+
+    monkeypatch.setattr(scratch, "_written", recording)
+    return tables
